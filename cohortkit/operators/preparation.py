@@ -73,9 +73,15 @@ class Preparation:
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str) -> Preparation:
-        scales = sorted(folder.read_table(f"{name}/scales.parquet").collect())
-        encoding = OneHotEncoding.of(folder.read_table(f"{name}/categories.parquet"))
-        return cls(tuple(Scale(*values) for _, *values in scales), encoding)
+        folder.require(f"{name}/scales.parquet")
+        return cls(load_scales(folder, name), OneHotEncoding.of(folder.read_table(f"{name}/categories.parquet")))
+
+
+def load_scales(folder: OutputFolder, name: str) -> tuple[Scale, ...]:
+    """The numeric part of a saved preparation; empty if there is none."""
+    if not folder.has(f"{name}/scales.parquet"):
+        return ()
+    return tuple(Scale(*values) for _, *values in sorted(folder.read_table(f"{name}/scales.parquet").collect()))
 
 
 def _scale_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.missing import finite
+from cohortkit.functions.vectors import cells_of, name_at, vector_of
 from cohortkit.operators.joins import lookup
 from cohortkit.operators.medians import median, ranked_values
-from cohortkit.operators.profile import long_values, name_at
 
 SCALE_SCHEMA = "feature string, fill double, center double, spread double"
 
@@ -39,7 +39,7 @@ def scale_statistics(training: DataFrame, columns: Sequence[str], by: Sequence[s
     cells only add a lump of known size at the median.
     """
     keys = [*by, "position"]
-    values = long_values(training, columns, by).withColumn("value", finite(F.col("value")))
+    values = training.select(*by, cells_of(columns)).withColumn("value", finite(F.col("value")))
     summary = (
         ranked_values(values, keys)
         .where("present_total > 0")
@@ -71,12 +71,14 @@ def fit_scales(training: DataFrame, columns: Sequence[str]) -> tuple[Scale, ...]
     return tuple(Scale(*values) for _, *values in sorted(fitted))
 
 
-def fit_scales_without_each_fold(training: DataFrame, columns: Sequence[str], folds: int) -> list[tuple[Scale, ...]]:
-    """For every value of the column `fold`, the Scales fitted on the other folds."""
-    others = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+def fit_scales_without_each_fold(
+    training: DataFrame, columns: Sequence[str], folds: Sequence[int]
+) -> dict[int, tuple[Scale, ...]]:
+    """For each of the `folds`, the Scales of the rows whose column `fold` has another value."""
+    others = F.explode(F.array_remove(F.lit(list(folds)), F.col("fold")))
     statistics = scale_statistics(training.withColumn("fold", others), columns, ["fold"])
     fitted = sorted(statistics.select("fold", "position", *Scale._fields).collect())
-    return [tuple(Scale(*row[2:]) for row in fitted if row.fold == fold) for fold in range(folds)]
+    return {fold: tuple(Scale(*row[2:]) for row in fitted if row.fold == fold) for fold in folds}
 
 
 def fill_medians(rows: DataFrame, columns: Sequence[str], scales: Sequence[Scale]) -> DataFrame:
@@ -102,8 +104,8 @@ def standardize_within(rows: DataFrame, columns: Sequence[str], group: str) -> D
         scale = F.col("_scales")[position]
         return F.zeroifnull((F.coalesce(finite(value), scale["fill"]) - scale["center"]) / scale["spread"])
 
-    values = F.array(*(F.col(name).cast("double") for name in columns))
-    return lookup(rows, scales, group).withColumn("features", F.transform(values, scaled)).drop("_scales")
+    features = F.transform(vector_of(columns), scaled)
+    return lookup(rows, scales, group).withColumn("features", features).drop("_scales")
 
 
 def _all_null(columns: Sequence[str]) -> dict[str, Column]:

@@ -25,7 +25,7 @@ def run_sql(data_dir: str | Path, query: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             location = path / "**" / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{location}')")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
