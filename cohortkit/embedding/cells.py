@@ -1,0 +1,90 @@
+"""A binary partition of space into cells. It routes rows to tasks, and prunes the search inside a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+
+# No split leaves less than this share of its points on one side, which bounds the depth.
+MIN_SIDE_SHARE = 0.04
+
+
+@dataclass(eq=False)
+class Region:
+    """Either a numbered `cell`, or split at `threshold` on `axis`. `lower` and `upper` bound its points."""
+
+    cell: int = -1
+    axis: int = 0
+    threshold: float = 0.0
+    sides: list[Region] = field(default_factory=list)
+    lower: np.ndarray | None = None
+    upper: np.ndarray | None = None
+
+    @classmethod
+    def over(cls, points: np.ndarray, max_size: int, min_size: int) -> Region:
+        """Cells that hold between `min_size` and, unless they cannot be split, `max_size` of the points."""
+        root, cells = cls(), 0
+        waiting = [(root, points)]
+        while waiting:
+            region, inside = waiting.pop()
+            split = _widest_gap(inside, min_size) if len(inside) > max_size else None
+            if split is None:
+                region.cell, cells = cells, cells + 1
+                continue
+            region.axis, region.threshold = split
+            region.sides = [cls(), cls()]
+            is_low = inside[:, region.axis] <= region.threshold
+            waiting += zip(region.sides, (inside[is_low], inside[~is_low]), strict=True)
+        return root
+
+    def members(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that some of the points lie in, with their indexes."""
+        waiting = [(self, np.arange(len(points)))]
+        while waiting:
+            region, inside = waiting.pop()
+            if len(inside) and region.sides:
+                is_low = points[inside, region.axis] <= region.threshold
+                waiting += zip(region.sides, (inside[is_low], inside[~is_low]), strict=True)
+            elif len(inside):
+                yield region.cell, inside
+
+    def set_bounds(self, boxes: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        """Record the (lower, upper) corners of the points in each non-empty cell."""
+        for side in self.sides:
+            side.set_bounds(boxes)
+        filled = [side for side in self.sides if side.lower is not None]
+        if filled:
+            self.lower = np.min([side.lower for side in filled], axis=0)
+            self.upper = np.max([side.upper for side in filled], axis=0)
+        else:
+            self.lower, self.upper = boxes.get(self.cell, (None, None))
+
+    def within_reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell whose bounds come within the radius of some of the points, with their indexes."""
+        limits = np.square(radii)
+        waiting = [(self, np.arange(len(points)))]
+        while waiting:
+            region, near = waiting.pop()
+            if region.lower is None:
+                continue
+            gaps = points.take(near, axis=0)
+            gaps -= np.minimum(np.maximum(gaps, region.lower), region.upper)
+            near = near[np.einsum("ij,ij->i", gaps, gaps) <= limits.take(near)]
+            if len(near) and region.sides:
+                waiting += ((side, near) for side in region.sides)
+            elif len(near):
+                yield region.cell, near
+
+
+def _widest_gap(points: np.ndarray, min_size: int) -> tuple[int, float] | None:
+    """The (axis, threshold) that explains the most variance, which favours the gaps between coded values."""
+    size = len(points)
+    ordered = np.sort(points.T, axis=1)
+    below = np.arange(1, size)
+    explained = np.square((ordered - ordered.mean(axis=1, keepdims=True)).cumsum(axis=1)[:, :-1])
+    explained *= (np.minimum(below, size - below) >= max(min_size, MIN_SIDE_SHARE * size)) / (below * (size - below))
+    explained *= ordered[:, 1:] > ordered[:, :-1]
+    axis, place = np.unravel_index(explained.argmax(), explained.shape)
+    return (int(axis), float(ordered[axis, place])) if explained[axis, place] > 0 else None
