@@ -1,31 +1,43 @@
-"""Moving NumPy arrays in and out of DataFrames.
-
-Row-shaped data crosses as ordinary Arrow columns. Blocks of arrays that only tasks look into cross as
-parcels: rows of an integer `key`, which Spark shuffles on, and a binary `payload`.
-"""
+"""Moving NumPy arrays in and out of DataFrames through Arrow."""
 
 from __future__ import annotations
 
 import gc
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import groupby, starmap
-from operator import itemgetter
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortkit.cluster import ship_package
 
 Batches = Iterator[pa.RecordBatch]
-Parcel = tuple[int, Any]
 
-PARCEL_SCHEMA = "key int, payload binary"
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for functions of this package, which never get an empty batch."""
+    ship_package(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        tune_worker()
+        yield from work(batch for batch in batches if batch.num_rows)
+
+    return rows.mapInArrow(run, schema)
+
+
+@cache
+def tune_worker() -> None:
+    """Prepare a Python worker, once, for many short tasks."""
+    # A full garbage collection follows every task, and scanning the imported modules outlasts a short one.
+    gc.freeze()
+    reuse_memory()
+
+
+def reuse_memory() -> None:
+    """Free one large buffer, after which the C allocator stops mapping fresh pages for every mid-sized array."""
+    np.empty(30 << 20, np.uint8)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,6 +61,19 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def indexes_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct integer, ascending, with the indexes at which it occurs."""
+    if len(values):
+        order = np.argsort(values, kind="stable")
+        for indexes in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
+            yield int(values[indexes[0]]), indexes
+
+
+def runs_of(sizes: Iterable[int], limit: int) -> list[np.ndarray]:
+    """The indexes of consecutive items, in runs that exceed a total size of `limit` by at most one item."""
+    return [indexes for _, indexes in indexes_by_value(offsets_of(sizes)[:-1] // limit)]
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
@@ -56,55 +81,3 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def log_losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins
-
-
-@cache
-def settle_worker() -> None:
-    """Exempt a Python worker's imported modules from the garbage collection that follows every task.
-
-    Scanning them takes longer than a short training pass does.
-    """
-    gc.freeze()
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for functions of this package, which never get an empty batch."""
-    ship_package(rows.sparkSession)
-
-    def run(batches: Batches) -> Batches:
-        settle_worker()
-        yield from work(batch for batch in batches if batch.num_rows)
-
-    return rows.mapInArrow(run, schema)
-
-
-def parcel(key: int, payload: Any) -> pa.RecordBatch:
-    content = pickle.dumps(payload, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"key": pa.array([key], pa.int32()), "payload": pa.array([content], pa.binary())})
-
-
-def pack(rows: DataFrame, work: Callable[[Batches], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that `work` makes of each partition."""
-    return map_batches(rows, lambda batches: starmap(parcel, work(batches)), PARCEL_SCHEMA)
-
-
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
-    for batch in batches:
-        for key, payload in zip(batch["key"].to_pylist(), batch["payload"], strict=True):
-            yield key, pickle.loads(payload.as_buffer())
-
-
-def deliver(parcels: DataFrame, partitions: int, partition: Column | None = None) -> DataFrame:
-    """Bring parcels with one key together, dealing the keys to the partitions in turn unless told where.
-
-    The count is explicit because a parcel's size says little about the work that it causes.
-    """
-    target = F.col("key") if partition is None else partition.cast("int")
-    addressed = parcels.withColumn("target", target).repartitionById(partitions, F.col("target"))
-    return addressed.drop("target").sortWithinPartitions("key")
-
-
-def by_key(batches: Batches) -> Iterator[tuple[int, Iterator[Any]]]:
-    """The payloads of delivered parcels, streamed key by key."""
-    for key, parcels in groupby(unpack(batches), itemgetter(0)):
-        yield key, map(itemgetter(1), parcels)

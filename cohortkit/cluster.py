@@ -1,4 +1,4 @@
-"""The few cluster services that jobs rely on: shared storage, checkpoints and task slots."""
+"""The few cluster services that jobs rely on: shared storage, lineage cuts and task slots."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
+_scratch_folders = weakref.WeakKeyDictionary()
 _shipped_to = weakref.WeakSet()
 
 
@@ -43,12 +44,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path inside the shared folder, for results that outlive the application."""
+    return files.join(shared_folder(spark), _unique(purpose))
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate data, in a folder that this application creates and removes at its end."""
+    with _setup_lock:
+        if spark.sparkContext not in _scratch_folders:
+            _scratch_folders[spark.sparkContext] = files.temporary_subfolder(spark, shared_folder(spark))
+        return files.join(_scratch_folders[spark.sparkContext], _unique(purpose))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Like `materialize`, but keeps the partitions as they are. Quicker for few rows and slower for many."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -57,10 +73,10 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every task slot a share of a scan with few partitions, ahead of costly per-row work."""
-    slots = task_slots(rows.sparkSession)
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= slots else rows.repartition(slots)
+    slots = task_slots(scan.sparkSession)
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() > slots else scan.repartition(slots)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -82,12 +98,16 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = fresh_folder(spark, __package__) + ".zip"
+        path = scratch_path(spark, __package__) + ".zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context)
 
 
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: resources.abc.Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    return rows.withColumns({name: F.expr(f"if(isnan(`{name}`), NULL, `{name}`)") for name in floats})
 
 
 def finite(value: Column) -> Column:

@@ -14,7 +14,7 @@ DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def lines_of(text: Column) -> Column:
     """The lines of a text whose lines end in LF or CRLF, without a leading byte-order mark."""
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(body, "\r?\n")
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_names(lines: Column, separator: str) -> Column:

@@ -17,7 +17,8 @@ from cohortkit.learning.gini import ForestSettings
 from cohortkit.learning.logistic import LogisticSettings, train_logistic
 from cohortkit.learning.models import Model
 from cohortkit.learning.network import NetworkSettings, train_networks
-from cohortkit.learning.shards import NO_FOLD, Fit, Shards, TrainingSet
+from cohortkit.learning.shards import Shards
+from cohortkit.learning.training_set import NO_FOLD, Fit, TrainingSet
 from cohortkit.protocol import BOOSTING, FOREST, LOGISTIC, NETWORK
 
 
@@ -43,7 +44,7 @@ class Family:
     def fit(self, training: TrainingSet, candidates: Sequence[Any], folds: Sequence[int]) -> list[dict[int, Model]]:
         """For each of the `candidates`, one model per fold that has not seen the fold's rows."""
         fits = [Fit(settings, training.subsets[fold]) for settings in candidates for fold in folds]
-        models = iter(self.train(training, fits))
+        models = iter(self.train(training.shards, fits))
         return [{fold: next(models) for fold in folds} for _ in candidates]
 
     def fit_once(self, training: TrainingSet, settings: Any) -> Model:

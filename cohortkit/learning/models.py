@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortkit.arrays import offsets_of, sigmoid, to_lists
+from cohortkit.arrays import sigmoid
+from cohortkit.learning.trees import StoredTrees, Trees
 from cohortkit.operators.scaling import Scale
 from cohortkit.protocol import FOREST
 
 LAYERS_TYPE = "array<struct<weights array<array<double>>, bias array<double>>>"
-TREES_TYPE = "array<array<struct<feature int, threshold double, low int, high int, leaf double>>>"
-
-# About the most model data that is ever fetched or broadcast at once.
-PORTION_BYTES = 96 << 20
-BYTES_PER_NODE = 20
 
 _ROWS_PER_PRODUCT = 768
-_WALKS_PER_CHUNK = 32_768
 
 
 def apply_scales(scales: Sequence[Scale], columns: Sequence[str], raw: np.ndarray) -> np.ndarray:
@@ -68,126 +58,6 @@ class Layers:
         return result[: len(features)]
 
 
-@dataclass(frozen=True)
-class Trees:
-    """Trees of `sizes` nodes each, one after the other. `low` and `high` count from their tree's first node.
-
-    An inner node sends a row to `low` if its `feature` is at most `value`. A leaf has a `low` of -1 and
-    gives `value`.
-    """
-
-    sizes: np.ndarray
-    feature: np.ndarray
-    value: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def from_arrow(cls, trees: pa.ListArray) -> Trees:
-        nodes = trees.flatten()
-        feature, threshold, low, high, leaf = (
-            nodes.field(name).fill_null(0).to_numpy() for name in ("feature", "threshold", "low", "high", "leaf")
-        )
-        is_leaf = nodes.field("leaf").is_valid().to_numpy(zero_copy_only=False)
-        sizes = np.diff(trees.offsets.to_numpy())
-        return cls(sizes, feature, np.where(is_leaf, leaf, threshold), np.where(is_leaf, -1, low), high)
-
-    def to_arrow(self) -> pa.ListArray:
-        is_leaf = self.low < 0
-        fields = {
-            "feature": pa.array(self.feature.astype(np.int32), mask=is_leaf),
-            "threshold": pa.array(self.value, mask=is_leaf),
-            "low": pa.array(self.low.astype(np.int32), mask=is_leaf),
-            "high": pa.array(self.high.astype(np.int32), mask=is_leaf),
-            "leaf": pa.array(self.value, mask=~is_leaf),
-        }
-        return to_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), self.sizes)
-
-    @property
-    def count(self) -> int:
-        return len(self.sizes)
-
-    @property
-    def nbytes(self) -> int:
-        return len(self.low) * BYTES_PER_NODE
-
-    def portions(self) -> Iterator[Trees]:
-        yield self
-
-    def output(self, features: np.ndarray) -> np.ndarray:
-        """The sum of the leaves that each row reaches, added in tree order."""
-        starts = offsets_of(self.sizes)
-        total = np.zeros(len(features))
-        at_once = max(1, _WALKS_PER_CHUNK // max(1, len(features)))
-        for first in range(0, self.count, at_once):
-            for values in self._walk(features, starts[first : first + at_once + 1]):
-                total += values
-        return total
-
-    def _walk(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf values (trees x rows) of a few consecutive trees. Leaves lead back to themselves."""
-        span, roots = slice(starts[0], starts[-1]), starts[:-1] - starts[0]
-        is_inner, value = self.low[span] >= 0, self.value[span]
-        feature = np.where(is_inner, self.feature[span], 0).astype(np.intp)
-        children = np.stack((self.low[span], self.high[span]), axis=1) + roots.repeat(np.diff(starts))[:, None]
-        children = np.where(is_inner[:, None], children, np.arange(len(value))[:, None]).ravel()
-        cells = features.ravel()
-        reached = node = roots.repeat(len(features))
-        row_start = np.tile(np.arange(len(features)) * features.shape[1], len(roots))
-        walking = np.arange(len(node))
-        while len(walking):
-            for _ in range(2):
-                goes_high = cells.take(row_start + feature.take(node)) > value.take(node)
-                node = children.take(node + node + goes_high)
-            goes_on = is_inner.take(node)
-            if np.count_nonzero(goes_on) < len(node) / 2:
-                reached[walking] = node
-                left = np.flatnonzero(goes_on)
-                walking, node, row_start = walking.take(left), node.take(left), row_start.take(left)
-        return value.take(reached).reshape(len(roots), len(features))
-
-
-@dataclass(frozen=True)
-class StoredTrees:
-    """Trees that are too large to hold at once. They stay in `table` as rows of (`part`, `trees`)."""
-
-    table: DataFrame
-    count: int
-    nodes_by_part: dict[int, int]
-
-    def portions(self) -> Iterator[Trees]:
-        """Consecutive runs of the trees, of about PORTION_BYTES each."""
-        parts = sorted(self.nodes_by_part)
-        starts = offsets_of([self.nodes_by_part[part] * BYTES_PER_NODE for part in parts])
-        portion_of = dict(zip(parts, starts // PORTION_BYTES, strict=False))
-        for _, members in groupby(parts, portion_of.get):
-            wanted = list(members)
-            yield _trees_of(self.table.where(F.col("part").between(wanted[0], wanted[-1])).toArrow())
-
-
-def gather_trees(table: DataFrame, key: str) -> dict[Hashable, Trees | StoredTrees]:
-    """The ensembles in rows of (`key`, `part`, `tree_count`, `node_count`, `trees`).
-
-    They are fetched if they fit one portion together, and otherwise left where they are.
-    """
-    nodes, counts = defaultdict(dict), defaultdict(int)
-    for owner, part, tree_count, node_count in table.select(key, "part", "tree_count", "node_count").collect():
-        nodes[owner][part] = node_count
-        counts[owner] += tree_count
-    if sum(sum(parts.values()) for parts in nodes.values()) * BYTES_PER_NODE > PORTION_BYTES:
-        return {
-            owner: StoredTrees(table.where(F.col(key) == owner).select("part", "trees"), counts[owner], parts)
-            for owner, parts in nodes.items()
-        }
-    fetched = table.select(key, "part", "trees").toArrow()
-    owners = np.array(fetched[key].to_pylist())
-    return {owner: _trees_of(fetched.filter(owners == owner)) for owner in nodes}
-
-
-def _trees_of(parts: pa.Table) -> Trees:
-    return Trees.from_arrow(parts.sort_by("part")["trees"].combine_chunks().flatten())
-
-
 class Link(NamedTuple):
     """From a model's output to a probability: the mean of `votes` leaves, or else the logistic function."""
 
@@ -213,4 +83,4 @@ class Model:
 
     @property
     def link(self) -> Link:
-        return Link(self.base_margin, self.body.count if self.family == FOREST else None)
+        return Link(self.base_margin, self.body.tree_count if self.family == FOREST else None)

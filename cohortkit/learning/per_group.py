@@ -5,17 +5,20 @@ A small group is solved by one task. Large groups are spread over shards and sha
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.arrays import to_matrix
-from cohortkit.cluster import checkpoint, ship_package
-from cohortkit.learning.logistic import LogisticSettings, Newton, loss_terms, minimize
-from cohortkit.learning.shards import Shard, Shards, Sums, add_up, balanced_weights
+from cohortkit.arrays import indexes_by_value, to_matrix
+from cohortkit.blocks import Block
+from cohortkit.cluster import checkpoint, materialize, ship_package
+from cohortkit.learning.logistic import LogisticSettings, Newton, Points, loss_terms, minimize
+from cohortkit.learning.shards import Shards
+from cohortkit.learning.training_set import balanced_weights
 from cohortkit.operators.joins import lookup
 from cohortkit.operators.ordering import with_position
 from cohortkit.sources.tables import small_table
@@ -24,12 +27,19 @@ SMALL_GROUP_ROWS = 20_000
 LARGE_GROUPS_PER_PASS = 5_000
 
 
+class _GroupedShard(NamedTuple):
+    features: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
+    groups: np.ndarray
+
+
 def fit_per_group(rows: DataFrame, group: str, label: str, key: str, settings: LogisticSettings) -> DataFrame:
     """(`group`, `row_count`, `coefficients`) for each group with both classes; the intercept comes last.
 
     `rows` have the array `features`, a non-null `group` and the unique column `key`.
     """
-    rows = checkpoint(rows.select(group, key, F.col(label).cast("tinyint").alias("labels"), "features"))
+    rows = materialize(rows.select(group, key, F.col(label).cast("tinyint").alias("labels"), "features"))
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"), F.sum("labels").alias("positives"))
     large = checkpoint(sizes.where(F.col("size") > SMALL_GROUP_ROWS))
     schema = f"`{group}` {dict(rows.dtypes)[group]}, row_count bigint, coefficients array<double>"
@@ -43,8 +53,8 @@ def fit_per_group(rows: DataFrame, group: str, label: str, key: str, settings: L
     for first in range(0, large_count, LARGE_GROUPS_PER_PASS):
         is_due = F.col("position").between(first, first + LARGE_GROUPS_PER_PASS - 1)
         due = numbered.where(is_due & F.expr("positives NOT IN (0, size)")).collect()
-        columns = {"keys": F.xxhash64(key), "folds": F.col("position"), "withheld": F.lit(0)}
-        with Shards(marked.where(is_due).withColumns(columns), sum(row.size for row in due), width) as shards:
+        members = marked.where(is_due).withColumns({"keys": F.xxhash64(key), "groups": F.col("position")})
+        with Shards.of(members, _GroupedShard, sum(row.size for row in due), width) as shards:
             class_sizes = {row.position: (row.size - row.positives, row.positives) for row in due}
             points = _fit_large(shards, class_sizes, settings, width)
         solved = [(row[group], row.size, points[row.position].tolist()) for row in due]
@@ -69,20 +79,16 @@ def _fit_small(rows: DataFrame, group: str, settings: LogisticSettings, schema:
     return rows.groupBy(group).applyInArrow(solve, schema).where(F.isnotnull("coefficients"))
 
 
-def _fit_large(shards: Shards, class_sizes: dict[int, tuple[int, int]], settings: LogisticSettings, width: int) -> Sums:
-    """The `folds` of these shards hold each row's group number."""
+def _fit_large(
+    shards: Shards, class_sizes: Mapping[int, tuple[int, int]], settings: LogisticSettings, width: int
+) -> Points:
     solvers = {number: Newton.for_settings(settings, width) for number in class_sizes}
 
-    def summarize(points: Sums, shard: Shard) -> Sums:
-        order = np.argsort(shard.folds, kind="stable")
-        numbers, starts = np.unique(shard.folds[order], return_index=True)
-        return {
-            number: loss_terms(
-                shard.features[own], shard.labels[own], balanced_weights(class_sizes[number]), points[number]
-            )
-            for number, own in zip(numbers.tolist(), np.split(order, starts[1:]), strict=True)
-            if number in points
-        }
-
-    minimize(solvers, lambda points: add_up(shards.rdd, partial(summarize, points)))
+    def evaluate(points: Points, shard: _GroupedShard) -> Iterator[Block]:
+        for number, own in indexes_by_value(shard.groups):
+            if number in points:
+                weights = balanced_weights(class_sizes[number])
+                yield number, loss_terms(shard.features[own], shard.labels[own], weights, points[number])
+
+    minimize(shards, solvers, evaluate)
     return {number: solver.point for number, solver in solvers.items()}

@@ -1,7 +1,7 @@
 """Scoring rows with any number of models in one scan, without a shuffle.
 
-Models are broadcast in shipments of bounded size. A forest grows with its training data and may need
-several: its partial sums then travel with the rows from one checkpointed pass to the next.
+A pass broadcasts models of bounded size. A forest grows with its training data and may need several
+passes: its partial sums then travel with the rows from one checkpoint to the next.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from cohortkit.arrays import Batches, map_batches, to_lists, to_matrix
 from cohortkit.cluster import checkpoint
 from cohortkit.functions.vectors import name_at, vector_of
-from cohortkit.learning.models import PORTION_BYTES, Layers, Link, Model, Trees, apply_scales
+from cohortkit.learning import trees
+from cohortkit.learning.models import Layers, Link, Model, apply_scales
 from cohortkit.operators.scaling import Scale
 
 _OUTPUTS = "_outputs"
@@ -31,7 +32,7 @@ class _Step(NamedTuple):
     slot: int
     fold: int | None
     scales: Sequence[Scale]
-    portion: Layers | Trees | None
+    portion: Layers | trees.Trees | None
     link: Link | None
 
 
@@ -58,14 +59,14 @@ def score_by_fold(
         rows = rows.withColumn("features", vector_of(raw)).drop(*raw)
     carried = [column for column in rows.columns if column != "features"]
     context = rows.sparkSession.sparkContext
-    shipments = _shipments(_steps(models.values()))
-    shipment = context.broadcast(next(shipments))
-    for following in shipments:
-        rows = checkpoint(_apply(rows, shipment, len(models), raw, [*carried, "features"]))
-        shipment.destroy()
-        shipment = context.broadcast(following)
+    passes = _passes(_steps(models.values()))
+    steps = context.broadcast(next(passes))
+    for following in passes:
+        rows = checkpoint(_apply(rows, steps, len(models), raw, [*carried, "features"]))
+        steps.destroy()
+        steps = context.broadcast(following)
     return (
-        _apply(rows, shipment, len(models), raw, carried)
+        _apply(rows, steps, len(models), raw, carried)
         .select(*carried, F.posexplode(_OUTPUTS).alias("_slot", "score"))
         .select(name_at(list(models), "_slot").alias(name), *carried, "score")
     )
@@ -79,25 +80,25 @@ def _steps(slots: Iterable[Mapping[int | None, Model]]) -> Iterator[_Step]:
             yield _Step(slot, fold, (), None, model.link)
 
 
-def _shipments(steps: Iterable[_Step]) -> Iterator[list[_Step]]:
-    shipment, size = [], 0
+def _passes(steps: Iterable[_Step]) -> Iterator[list[_Step]]:
+    gathered, size = [], 0
     for step in steps:
         added = step.portion.nbytes if step.portion else 0
-        if size and added and size + added > PORTION_BYTES:
-            yield shipment
-            shipment, size = [], 0
-        shipment.append(step)
+        if size and added and size + added > trees.PORTION_BYTES:
+            yield gathered
+            gathered, size = [], 0
+        gathered.append(step)
         size += added
-    yield shipment
+    yield gathered
 
 
-def _apply(rows: DataFrame, shipment: Broadcast, slots: int, raw: Sequence[str], kept: list[str]) -> DataFrame:
+def _apply(rows: DataFrame, steps: Broadcast, slots: int, raw: Sequence[str], kept: list[str]) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             features = to_matrix(batch["features"])
             resumed = _OUTPUTS in batch.schema.names
             outputs = to_matrix(batch[_OUTPUTS]).copy() if resumed else np.zeros((len(features), slots))
-            for step in shipment.value:
+            for step in steps.value:
                 own = slice(None) if step.fold is None else np.flatnonzero(batch["fold"].to_numpy() == step.fold)
                 if step.link:
                     outputs[own, step.slot] = step.link(outputs[own, step.slot])

@@ -1,207 +1,95 @@
-"""Training rows as cached shards of NumPy arrays, one of bounded size per partition.
+"""Training rows as cached shards: blocks of NumPy arrays of bounded size.
 
-Every learner works the same way: tasks reduce their shard to statistics whose size depends on the model
-and not on the data, and Spark adds them up in a tree. All folds and candidates share each pass.
+Every learner works the same way: tasks reduce their shards to statistics whose size depends on the model
+and not on the data, and Spark adds them up. All folds and candidates share each pass.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Any, NamedTuple, Self
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import Any, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortkit.arrays import Batches, Parcel, pack, settle_worker, to_matrix
-from cohortkit.cluster import concurrently, spread, task_slots
-from cohortkit.functions.vectors import vector_of
-from cohortkit.learning.models import Model, apply_scales
-from cohortkit.learning.scoring import score_by_fold
-from cohortkit.operators import sampling
-from cohortkit.operators.scaling import Scale, fit_scales_without_each_fold
+from cohortkit.arrays import Batches, to_matrix
+from cohortkit.blocks import Block, aggregate_blocks, to_blocks
+from cohortkit.cluster import checkpoint, concurrently, task_slots
 
-Sums = dict[Hashable, np.ndarray]
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-NO_FOLD = -1
-WITHHELD_SHARE = 0.1
-MIN_SHARD_ROWS = 16_000
-MAX_SHARD_ROWS = 500_000
-MAX_SHARD_CELLS = 8_000_000
-FAN_IN = 16
+MIN_PARTITION_ROWS = 16_000
+TARGET_PARTITION_ROWS = 2_000_000
+MAX_PARTITIONS = 65_536
+MAX_SHARD_ROWS = 32_768
+MAX_SHARD_CELLS = 4_000_000
+MAX_CONCURRENT_GROUPS = 16
 
 
-class Shard(NamedTuple):
-    """`keys` are random but repeatable. Bit `fold + 1` of `withheld` marks the early-stopping rows of a fit."""
-
-    features: np.ndarray
-    labels: np.ndarray
-    keys: np.ndarray
-    folds: np.ndarray
-    withheld: np.ndarray
+def add_arrays(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [np.add(*pair, dtype=np.float64) for pair in zip(left, right, strict=True)]
 
 
 class Shards:
-    """The cached shards of rows that have a column for each field of Shard. Use it in a `with` block."""
+    """A table of shards, cached over a checkpoint from which lost executors reload it. Use it in a `with`."""
+
+    def __init__(self, blocks: DataFrame, partitions: int):
+        self.spark, self.partitions = blocks.sparkSession, partitions
+        self.table = checkpoint(blocks).persist()
 
-    def __init__(self, rows: DataFrame, size: int, width: int):
-        self.spark = rows.sparkSession
-        to_fit_memory = math.ceil(size / min(MAX_SHARD_ROWS, MAX_SHARD_CELLS / max(width, 1)))
-        self.count = max(2, to_fit_memory, min(task_slots(self.spark), size // MIN_SHARD_ROWS))
-        self.table = pack(rows.select(*Shard._fields).repartition(self.count, "keys"), _to_shard)
-        self.table.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        # Learners make hundreds of short passes, and planning a query for each would cost more than the pass.
-        self.rdd: RDD = self.table.rdd.map(lambda row: pickle.loads(row.payload))
+    @classmethod
+    def of(cls, rows: DataFrame, layout: type, size: int, width: int) -> Shards:
+        """Stack `size` rows into named tuples of type `layout`, with one array per column that it names.
+
+        The first is the array `features`, `width` long. Another, `keys`, must be a hash of the row's identity.
+        """
+        to_fill_cluster = min(task_slots(rows.sparkSession), size // MIN_PARTITION_ROWS)
+        partitions = min(MAX_PARTITIONS, max(2, to_fill_cluster, math.ceil(size / TARGET_PARTITION_ROWS)))
+        shuffled = rows.select(*layout._fields).repartition(partitions, "keys").sortWithinPartitions("keys")
+        limit = min(MAX_SHARD_ROWS, MAX_SHARD_CELLS // max(width, 1))
+        return cls(to_blocks(shuffled, partial(_stack, layout, limit)), partitions)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
         self.table.unpersist()
 
-    def side_by_side(self, train: Callable[[list[Fit]], list[Model]], fits: Sequence[Fit]) -> list[Model]:
-        """Train all fits together, or in concurrent groups if one pass would leave task slots idle."""
-        groups = max(1, min(len(fits), task_slots(self.spark) // self.count, FAN_IN))
-        trained = concurrently(self.spark, train, [list(fits[group::groups]) for group in range(groups)])
-        return [trained[index % groups][index // groups] for index in range(len(fits))]
-
-
-def add_up(shards: RDD, summarize: Callable[[Any], Sums], merge: Callable | None = None) -> Sums:
-    """One pass: the sums, key by key, of the arrays that `summarize` makes of each shard."""
-    merge = merge or (lambda left, right: np.add(left, right, dtype=np.float64))
-
-    def run(shard: Any) -> Sums:
-        settle_worker()
-        return summarize(shard)
-
-    def combine(left: Sums, right: Sums) -> Sums:
-        return left | {key: merge(left[key], value) if key in left else value for key, value in right.items()}
-
-    depth = max(1, math.ceil(math.log(shards.getNumPartitions(), FAN_IN)))
-    return shards.map(run).treeReduce(combine, depth)
-
-
-@dataclass(frozen=True)
-class Subset:
-    """The rows that one fit learns from: all but those of `fold`. Sizes are (class 0, class 1)."""
-
-    fold: int
-    sizes: tuple[int, int]
-    withheld_sizes: tuple[int, int]
-    width: int
-    raw: tuple[str, ...] = ()
-    scales: tuple[Scale, ...] = ()
-
-    @property
-    def size(self) -> int:
-        return sum(self.sizes)
-
-    @property
-    def class_weights(self) -> np.ndarray:
-        return balanced_weights(self.sizes)
-
-    def take(self, shard: Shard) -> Shard:
-        """The subset's part of a shard, scaled, with `withheld` as a plain mask."""
-        inside = np.flatnonzero(shard.folds != self.fold)
-        own = Shard(*(column.take(inside, axis=0) for column in shard))
-        features = apply_scales(self.scales, self.raw, own.features) if self.raw else own.features
-        return own._replace(features=features, withheld=(own.withheld >> (self.fold + 1)) & 1 == 1)
-
-
-class Fit(NamedTuple):
-    """One model to train: a family's settings on one subset of the rows."""
-
-    settings: Any
-    subset: Subset
-
-
-def balanced_weights(sizes: Sequence[int]) -> np.ndarray:
-    """Per class, the row weight under which both classes count equally and the weights sum to the rows."""
-    return sum(sizes) / (2 * np.asarray(sizes, dtype=np.float64))
-
-
-def parts_by_fit(shard: Shard, subsets: Mapping[Hashable, Subset]) -> Iterator[tuple[Hashable, Shard]]:
-    """Each fit's part of a shard. Fits with the same subset share one copy."""
-    users = defaultdict(list)
-    for key, subset in subsets.items():
-        users[subset].append(key)
-    for subset, keys in users.items():
-        part = subset.take(shard)
-        for key in keys:
-            yield key, part
-
-
-class TrainingSet(Shards):
-    """Labelled rows dealt into stratified folds, with one Subset per fold and one, NO_FOLD, of all rows.
-
-    The input is the scaled array `features`, or else the columns `raw`, whose filling and scaling are then
-    fitted on each subset alone. `key` names a unique column. `rows` has these columns and `fold`.
-    """
-
-    def __init__(self, rows: DataFrame, label: str, *, key: str, seed: int, folds: int = 1, raw: Sequence[str] = ()):
-        lottery = sampling.fold_lottery(rows, label, folds, seed=seed, key=key)
-        if set(lottery.class_sizes) != {0, 1}:
-            raise ValueError(f"Training needs rows of both classes 0 and 1, found {sorted(lottery.class_sizes)}")
-        self.label, self.raw = label, tuple(raw)
-        self.folds = list(range(folds)) if folds > 1 else []
-        width = len(raw) or rows.select(F.size("features")).first()[0]
-        self.subsets, withheld_ends = _plan_subsets(lottery.class_sizes, self.folds, width)
-        within = lottery.leading(*withheld_ends, *lottery.fold_ends(folds))
-        dealt = lottery.rows.withColumn("fold", sampling.fold_number(within[len(withheld_ends) :]))
-        self.rows = dealt.select(key, label, "fold", *(raw or ["features"]))
-        if raw:
-            self._fit_scales()
-        bits = (F.when(mark, 1 << bit).otherwise(0) for bit, mark in enumerate(within[: len(withheld_ends)]))
-        columns = {
-            "features": vector_of(raw) if raw else F.col("features"),
-            "labels": F.col(label).cast("tinyint"),
-            "keys": F.xxhash64(sampling.LOT),
-            "folds": F.col("fold"),
-            "withheld": sum(bits, F.lit(0)),
-        }
-        super().__init__(dealt.withColumns(columns), self.subsets[NO_FOLD].size, width)
-
-    def score_out_of_fold(self, models: Mapping[Hashable, Mapping[int, Model]], name: str = "model") -> DataFrame:
-        """For each key of `models`, every row's `score` from the model that left out the row's fold."""
-        return score_by_fold(spread(self.rows), models, name, self.raw)
-
-    def _fit_scales(self) -> None:
-        scales = fit_scales_without_each_fold(self.rows, self.raw, list(self.subsets))
-        for fold, subset in self.subsets.items():
-            self.subsets[fold] = replace(subset, raw=self.raw, scales=scales[fold], width=len(scales[fold]))
-
-
-def _plan_subsets(
-    class_sizes: sampling.Counts, folds: Sequence[int], width: int
-) -> tuple[dict[int, Subset], list[sampling.Counts]]:
-    """The subsets, and per subset how far into each class's order its withheld rows reach.
-
-    A fit withholds the first rows of each class, stepping over the fold that it leaves out.
-    """
-    fold_sizes = sampling.fold_sizes(class_sizes, len(folds)) if folds else []
-    subsets, ends = {}, []
-    for fold in (NO_FOLD, *folds):
-        left_out = fold_sizes[fold] if fold != NO_FOLD else {0: 0, 1: 0}
-        sizes = {label: class_sizes[label] - left_out[label] for label in (0, 1)}
-        if 0 in sizes.values():
-            raise ValueError(f"Training needs rows of both classes 0 and 1, but all of one lie in fold {fold}")
-        kept = sampling.train_places(sizes, WITHHELD_SHARE)
-        withheld = {label: sizes[label] - max(kept[label], 1) for label in sizes}
-        ahead = {label: sum(size[label] for size in fold_sizes[: max(fold, 0)]) for label in sizes}
-        ends.append({label: size + left_out[label] * (size > ahead[label]) for label, size in withheld.items()})
-        subsets[fold] = Subset(fold, (sizes[0], sizes[1]), (withheld[0], withheld[1]), width)
-    return subsets, ends
-
-
-def _to_shard(batches: Batches) -> Iterator[Parcel]:
-    """Rows are put in key order, so that a shard rebuilt after a lost executor is the same."""
-    batches = list(batches)
-    if batches:
-        table = pa.Table.from_batches(batches).sort_by("keys")
-        yield 0, Shard(to_matrix(table["features"]), *(table[name].to_numpy() for name in Shard._fields[1:]))
+    def aggregate(
+        self,
+        summarize: Callable[[Any], Iterable[Block]],
+        summary_bytes: int,
+        merge: Callable[[Any, Any], Any] = add_arrays,
+        finish: Callable[[int, Any], Any] = lambda _, total: total,
+    ) -> dict[int, Any]:
+        """One pass. See `aggregate_blocks`."""
+        return aggregate_blocks(
+            self.table, summarize, merge, finish, partitions=self.partitions, summary_bytes=summary_bytes
+        )
+
+    def side_by_side(self, train: Callable[[list[Item]], list[Result]], items: Sequence[Item]) -> list[Result]:
+        """Train all items together, or in concurrent groups if one pass would leave task slots idle."""
+        groups = max(1, min(len(items), task_slots(self.spark) // self.partitions, MAX_CONCURRENT_GROUPS))
+        trained = concurrently(self.spark, train, [list(items[group::groups]) for group in range(groups)])
+        return [trained[index % groups][index // groups] for index in range(len(items))]
+
+
+def _stack(layout: type, limit: int, batches: Batches) -> Iterator[Block]:
+    def shard(rows: pa.Table) -> Block:
+        return 0, layout(to_matrix(rows["features"]), *(rows[name].to_numpy() for name in layout._fields[1:]))
+
+    waiting = None
+    for batch in batches:
+        waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
+        while len(waiting) >= limit:
+            yield shard(waiting[:limit])
+            waiting = waiting[limit:]
+    if waiting:
+        yield shard(waiting)

@@ -45,9 +45,8 @@ def pr_area() -> Column:
 
 def roc_points(steps: SlicedGroups) -> DataFrame:
     """(`point`, `threshold`, `fpr`, `tpr`) from the origin on, without the points inside an even stretch."""
-    step = F.struct("positives", "negatives")
-    is_kept = (F.col("point_running") == 1) | ~step.eqNullSafe(F.col("next_step"))
-    points = steps.with_next("next_step", step).with_totals({"kept": is_kept.cast("int")}).result().where(is_kept)
+    is_kept = F.expr("point_running = 1 OR NOT (positives <=> positives_next AND negatives <=> negatives_next)")
+    points = steps.where(is_kept).with_totals({"kept": F.lit(1)}).result()
     rates = {"fpr": ("try_divide(negatives_running, negatives_total)", 0.0), "tpr": (_RECALL, 0.0)}
     return _from_start(points, steps.keys, "kept_running", rates)
 
@@ -61,10 +60,11 @@ def pr_points(steps: SlicedGroups) -> DataFrame:
 def best_f1_points(steps: SlicedGroups) -> DataFrame:
     """Per group that has positives, the threshold with the highest F1; the highest threshold wins a tie."""
     attempts = "positives_running + negatives_running + positives_total"
-    candidates = steps.result().where("positives_total > 0").select(
+    f1 = F.expr(f"2 * positives_running / ({attempts})")
+    candidates = steps.slice_maxima(F.when(F.col("positives_total") > 0, f1)).select(
         *steps.keys,
         F.col("score").alias("threshold"),
-        F.expr(f"2 * positives_running / ({attempts})").alias("f1"),
+        f1.alias("f1"),
         F.expr(_PRECISION).alias("precision"),
         F.expr(_RECALL).alias("recall"),
         # 25 decimals tell any two such fractions apart for groups of up to a trillion rows; doubles do not.

@@ -20,7 +20,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     `present_running` and `present_total` count the non-null values, and `mass_total` is their sum.
     """
     counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    amounts = {"present": F.expr("if(value IS NULL, 0, copies)"), "mass": F.expr("value * copies")}
+    amounts = {"present": F.expr("if(value IS NULL, 0, copies)"), "mass": F.expr("zeroifnull(value * copies)")}
     return running_totals(counts, keys, [F.col("value")], amounts)
 
 

@@ -2,7 +2,7 @@
 
 A plain window puts a whole group in one task. Here a bounded sample of the sort order cuts large groups
 into slices of similar size. Each slice is windowed on its own, and what it needs from the other slices
-of its group comes from a table with a few rows per cut. The sample only balances the work: results do not
+of its group comes from a table with one row per slice. The sample only balances the work: results do not
 depend on it.
 """
 
@@ -11,25 +11,31 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortkit.cluster import checkpoint, task_slots
-from cohortkit.functions.sorting import count_at_most, sort_key
+from cohortkit.cluster import materialize, task_slots
+from cohortkit.functions.sorting import sort_key
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 50_000
 TARGET_SLICE_ROWS = 2_000_000
 MAX_SLICES = 16_384
+SLICES_PER_SLOT = 8
 SAMPLES_PER_SLICE = 20
 
 _SLICE = "_slice"
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """The groups of a table in ascending `order`. Steps can be chained and share one shuffle."""
+    """The groups of a table in ascending `order`. Steps can be chained and share one shuffle.
+
+    `is_cut` holds for the rows of groups with several slices, and is None if there is no such group.
+    """
 
     rows: DataFrame
     keys: list[str]
@@ -39,73 +45,71 @@ class SlicedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> SlicedGroups:
         """Compute `rows` and choose the cuts. `order` must not tie within a group."""
-        rows = checkpoint(rows)
+        rows = materialize(rows)
         place = sort_key([*map(F.col, keys), *order])
         group = F.xxhash64(F.lit(0), *keys)
         cuts = _sample_cuts(rows.select(place.alias("place"), group.alias("group")))
         if not cuts:
             return cls(rows.withColumn(_SLICE, F.lit(0)), list(keys), list(order), None)
-        place_type = rows.select(place).schema[0].dataType
-        places = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(place_type))
         is_cut = group.isin({cut.group for cut in cuts})
-        number = F.when(is_cut, count_at_most(places, place, len(cuts))).otherwise(0)
-        return cls(rows.withColumn(_SLICE, number), list(keys), list(order), is_cut)
+        sliced = _with_slice(rows, F.when(is_cut, place), [cut.place for cut in cuts])
+        return cls(sliced, list(keys), list(order), is_cut)
 
     def with_totals(self, amounts: Mapping[str, Column]) -> SlicedGroups:
-        """Add `<name>_running`, which includes the row itself, and `<name>_total` for each amount."""
-        first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        in_slice, across_slices = self._windows()
-        sums = {name: F.sum(amount) for name, amount in amounts.items()}
-        rows = self.rows.withColumns(
-            {f"{name}_running": sums[name].over(in_slice.rowsBetween(first, 0)) for name in sums}
-            | {f"{name}_total": sums[name].over(in_slice.rowsBetween(first, last)) for name in sums}
-        )
-        if self.is_cut is not None:
-            carried, whole = {}, {}
-            for name in sums:
-                before, overall = f"_{name}_before", f"_{name}_overall"
-                carried[before] = F.sum(name).over(across_slices.rowsBetween(first, -1))
-                carried[overall] = F.sum(name).over(across_slices.rowsBetween(first, last))
-                whole[f"{name}_running"] = F.col(f"{name}_running") + F.zeroifnull(before)
-                whole[f"{name}_total"] = F.coalesce(overall, f"{name}_total")
-            rows = self._with_carry(rows, sums, carried).withColumns(whole).drop(*carried)
-        return replace(self, rows=rows)
-
-    def with_next(self, name: str, value: Column) -> SlicedGroups:
-        """Add the never-null `value` of the group's next row; null in its last row."""
-        in_slice, across_slices = self._windows()
-        rows = self.rows.withColumn(name, F.lead(value).over(in_slice))
+        """Add three columns for each never-null amount. Spark computes only those that are used.
+
+        `<name>_running` sums it up to and including the row, and `<name>_total` over the whole group.
+        `<name>_next` is the amount of the following row, and null in the group's last row.
+        """
+        rows = self.rows.withColumns({f"_{name}": amount for name, amount in amounts.items()})
+        in_slice, local = self._in_slice(), {}
+        for name in amounts:
+            local[f"{name}_running"] = F.sum(f"_{name}").over(in_slice.rowsBetween(_FIRST, 0))
+            local[f"{name}_total"] = F.sum(f"_{name}").over(in_slice.rowsBetween(_FIRST, _LAST))
+            local[f"{name}_next"] = F.lead(f"_{name}").over(in_slice)
+        totals = rows.withColumns(local)
         if self.is_cut is not None:
-            firsts = {name: F.min_by(value, sort_key(self.order))}
-            rows = self._with_carry(rows, firsts, {"_next": F.lead(name).over(across_slices)})
-            rows = rows.withColumn(name, F.coalesce(name, "_next")).drop("_next")
-        return replace(self, rows=rows)
+            totals = self._add_other_slices(totals, rows.where(self.is_cut), list(amounts))
+        return replace(self, rows=totals.select(*dict.fromkeys([*self.rows.columns, *local])))
+
+    def where(self, condition: Column) -> SlicedGroups:
+        return replace(self, rows=self.rows.where(condition))
+
+    def slice_maxima(self, value: Column) -> DataFrame:
+        """The rows with the highest `value` of their slice. Those of each whole group are among them."""
+        highest = F.max(value).over(self._in_slice().rowsBetween(_FIRST, _LAST))
+        return self.rows.withColumn("_highest", highest).where(value == F.col("_highest")).drop(_SLICE, "_highest")
 
     def result(self) -> DataFrame:
         return self.rows.drop(_SLICE)
 
-    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        return in_slice, Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _with_carry(
-        self, rows: DataFrame, per_slice: Mapping[str, Column], carried: Mapping[str, Column]
-    ) -> DataFrame:
-        """Only groups that hold a cut take part, so at most about 2 * MAX_SLICES rows are broadcast."""
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+
+    def _add_other_slices(self, totals: DataFrame, cut_rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A cut adds at most two slices to the broadcast table, so it has at most 2 * MAX_SLICES rows."""
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        order = self.order[0] if len(self.order) == 1 else sort_key(self.order)
+        per_slice, carried, whole = [], [], {}
+        for name in names:
+            per_slice += [F.sum(f"_{name}").alias(f"_{name}_sum"), F.min_by(f"_{name}", order).alias(f"_{name}_first")]
+            carried += [
+                F.sum(f"_{name}_sum").over(across.rowsBetween(_FIRST, -1)).alias(f"_{name}_before"),
+                F.sum(f"_{name}_sum").over(across.rowsBetween(_FIRST, _LAST)).alias(f"_{name}_overall"),
+                F.lead(f"_{name}_first").over(across).alias(f"_{name}_after"),
+            ]
+            whole[f"{name}_running"] = F.expr(f"{name}_running + zeroifnull(_{name}_before)")
+            whole[f"{name}_total"] = F.expr(f"coalesce(_{name}_overall, {name}_total)")
+            whole[f"{name}_next"] = F.expr(f"coalesce({name}_next, _{name}_after)")
         address = F.struct(*self.keys, _SLICE)
-        carry = (
-            self.rows.where(self.is_cut)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(value.alias(name) for name, value in per_slice.items()))
-            .select(address.alias("_address"), *(value.alias(name) for name, value in carried.items()))
-        )
-        return rows.join(F.broadcast(carry), address == F.col("_address"), "left").drop("_address")
+        carry = cut_rows.groupBy(*self.keys, _SLICE).agg(*per_slice).select(address.alias("_address"), *carried)
+        return totals.join(F.broadcast(carry), address == F.col("_address"), "left").withColumns(whole)
 
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add `<name>_running` and `<name>_total` per group for each of the `amounts`."""
+    """Add the columns of `SlicedGroups.with_totals` for each of the `amounts`."""
     return SlicedGroups.of(rows, keys, order).with_totals(amounts).result()
 
 
@@ -123,9 +127,9 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
-    """Evenly spaced places of the sort order as JSON, each with the hash of its group."""
+    """Ascending places inside the groups that exceed one slice, as JSON, each with the hash of its group."""
     size = places.count()
-    to_fill_cluster = min(4 * task_slots(places.sparkSession), size // MIN_SLICE_ROWS)
+    to_fill_cluster = min(SLICES_PER_SLOT * task_slots(places.sparkSession), size // MIN_SLICE_ROWS)
     slices = min(MAX_SLICES, max(math.ceil(size / TARGET_SLICE_ROWS), to_fill_cluster))
     if slices <= 1:
         return []
@@ -138,4 +142,20 @@ def _sample_cuts(places: DataFrame) -> list[Row]:
         .collect()
     )
     stride = max(1, math.ceil(len(sample) / slices))
-    return sample[stride::stride]
+    groups = groupby(sample, lambda row: row.group)
+    return [cut for _, members in groups for cut in islice(members, stride, None, stride)]
+
+
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number each row's slice by the cuts at or before its place; a null place is in slice 0.
+
+    The binary search takes one projection per step, because a loop inside an expression would be
+    interpreted instead of compiled.
+    """
+    rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    ascending = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["_place"].dataType))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        is_passed = F.try_element_at(ascending, further) <= F.col("_place")
+        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return rows.drop("_place")

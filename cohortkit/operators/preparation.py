@@ -22,6 +22,10 @@ def numeric_feature_name(column: str) -> str:
     return f"num__{column}"
 
 
+def scales_output(name: str) -> str:
+    return f"{name}/scales.parquet"
+
+
 def route_columns(
     rows: DataFrame, columns: Sequence[str], categorical: Sequence[str] = ()
 ) -> tuple[list[str], list[str]]:
@@ -68,20 +72,20 @@ class Preparation:
         return _scale_table(indicators.sparkSession, named).unionByName(indicators, allowMissingColumns=True)
 
     def save(self, folder: OutputFolder, name: str) -> None:
-        folder.write_table(f"{name}/scales.parquet", _scale_table(folder.spark, self.scales))
+        folder.write_table(scales_output(name), _scale_table(folder.spark, self.scales))
         folder.write_table(f"{name}/categories.parquet", self.encoding.categories)
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str) -> Preparation:
-        folder.require(f"{name}/scales.parquet")
+        folder.require(scales_output(name))
         return cls(load_scales(folder, name), OneHotEncoding.of(folder.read_table(f"{name}/categories.parquet")))
 
 
 def load_scales(folder: OutputFolder, name: str) -> tuple[Scale, ...]:
     """The numeric part of a saved preparation; empty if there is none."""
-    if not folder.has(f"{name}/scales.parquet"):
+    if not folder.has(scales_output(name)):
         return ()
-    return tuple(Scale(*values) for _, *values in sorted(folder.read_table(f"{name}/scales.parquet").collect()))
+    return tuple(Scale(*values) for _, *values in sorted(folder.read_table(scales_output(name)).collect()))
 
 
 def _scale_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:

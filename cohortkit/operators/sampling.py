@@ -1,7 +1,7 @@
 """Stratified splits, samples and folds with exact sizes that do not depend on partitioning.
 
-Every row draws a lot: a seeded 64-bit hash of its key. "The first k rows of a class" are those whose lot
-is at most the class's k-th smallest. That lot is found by counting ever longer prefixes of the hash, so
+Every row gets a draw: a seeded 64-bit hash of its key. "The first k rows of a class" are those whose draw
+is at most the class's k-th smallest. That draw is found by counting ever more leading bits of the hash, so
 the rows themselves are neither sorted nor shuffled.
 """
 
@@ -16,18 +16,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.cluster import checkpoint, task_slots
+from cohortkit.cluster import materialize, task_slots
 from cohortkit.sources.tables import small_table
 
 Counts = Mapping[Hashable, int]
 
-LOT = "_lot"
+DRAW = "_draw"
 TRAIN = "train"
 TEST = "test"
 
 MAX_CLASSES = 100
 PREFIX_BITS = 10
-COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 10_000
 
 
 def allocate(class_sizes: Counts, places: int) -> dict[Hashable, int]:
@@ -67,28 +67,28 @@ def count_classes(rows: DataFrame, label: str) -> dict[Hashable, int]:
 
 
 class _Bucket(NamedTuple):
-    """The rows of a class whose lots share `prefix`, and the rank among them of the row being sought."""
+    """The rows of a class whose draws share `prefix`, and the rank among them of the row being sought."""
 
     prefix: int
     size: int
     rank: int
 
 
-class Lottery:
+class RandomOrder:
     """A seeded random order of the rows of each class.
 
     `key` names a unique column. Without one, a row is identified by its values and its number among its
-    exact copies, which costs one shuffle. Lotteries with different `purpose` are independent.
+    exact copies, which costs one shuffle. Orders with different `purpose` are independent.
     """
 
     def __init__(self, rows: DataFrame, label: str, *, seed: int, purpose: str, key: str | None = None):
         salt = F.lit(f"{purpose}:{seed}")
         if key:
-            self.rows = rows.withColumn(LOT, F.xxhash64(salt, key))
+            self.rows = rows.withColumn(DRAW, F.xxhash64(salt, key))
         else:
             # A hash skips nulls, so the pattern of nulls has to be hashed as well.
-            lot = F.xxhash64(salt, "_copy", *rows.columns, *map(F.isnull, rows.columns))
-            self.rows = _number_copies(rows).select(*rows.columns, lot.alias(LOT))
+            draw = F.xxhash64(salt, "_copy", *rows.columns, *map(F.isnull, rows.columns))
+            self.rows = materialize(_number_copies(rows).select(*rows.columns, draw.alias(DRAW)))
         self._label = label
         self._top_counts = self._count_prefixes(self.rows, 64 - PREFIX_BITS, MAX_CLASSES << PREFIX_BITS)
         _check_classes(self._top_counts, label)
@@ -96,13 +96,13 @@ class Lottery:
 
     def leading(self, *quotas: Counts) -> list[Column]:
         """For each quota, a condition on `rows` that holds for the first `quota[class]` rows of each class."""
-        lots = self._lots_at({(label, rank) for quota in quotas for label, rank in quota.items() if rank})
+        draws = self._draws_at({(label, rank) for quota in quotas for label, rank in quota.items() if rank})
         conditions = []
         for quota in quotas:
-            last_lot = F.lit(None)
+            last_draw = F.lit(None)
             for label, rank in quota.items():
-                last_lot = F.when(F.col(self._label) == label, lots.get((label, rank))).otherwise(last_lot)
-            conditions.append(F.coalesce(F.col(LOT) <= last_lot, F.lit(False)))
+                last_draw = F.when(F.col(self._label) == label, draws.get((label, rank))).otherwise(last_draw)
+            conditions.append(F.coalesce(F.col(DRAW) <= last_draw, F.lit(False)))
         return conditions
 
     def fold_ends(self, folds: int) -> list[dict[Hashable, int]]:
@@ -115,13 +115,13 @@ class Lottery:
 
     def _count_prefixes(self, rows: DataFrame, shift: int, at_most: int) -> dict[Hashable, dict[int, int]]:
         counts = defaultdict(dict)
-        grouped = rows.groupBy(self._label, F.shiftright(LOT, shift).alias("prefix")).count()
+        grouped = rows.groupBy(self._label, F.shiftright(DRAW, shift).alias("prefix")).count()
         for label, prefix, size in grouped.orderBy("prefix").limit(at_most + 1).collect():
             counts[label][prefix] = size
         return counts
 
-    def _lots_at(self, targets: set[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], int]:
-        """The lot of the row at each (class, rank). Each pass narrows the candidates a thousandfold."""
+    def _draws_at(self, targets: set[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], int]:
+        """The draw of the row at each (class, rank). Each pass narrows the candidates a thousandfold."""
         shift = 64 - PREFIX_BITS
         buckets = {(label, rank): _find(self._top_counts[label], rank) for label, rank in targets}
         while shift and buckets:
@@ -130,7 +130,7 @@ class Lottery:
             candidates = F.lit(False)
             for label in self.class_sizes:
                 prefixes = {bucket.prefix for (own, _), bucket in buckets.items() if own == label}
-                candidates |= (F.col(self._label) == label) & F.shiftright(LOT, shift).isin(prefixes)
+                candidates |= (F.col(self._label) == label) & F.shiftright(DRAW, shift).isin(prefixes)
             shift -= step
             counts = self._count_prefixes(self.rows.where(candidates), shift, len(buckets) << PREFIX_BITS)
             for target, bucket in buckets.items():
@@ -140,7 +140,7 @@ class Lottery:
 
 
 def fold_number(within_ends: Sequence[Column]) -> Column:
-    """A row's fold, given `Lottery.leading` of the `fold_ends`."""
+    """A row's fold, given `RandomOrder.leading` of the `fold_ends`."""
     return sum(((~within).cast("int") for within in within_ends), F.lit(0))
 
 
@@ -157,32 +157,32 @@ def stratified_split(
 
     `row_id` names a further column that gets a repeatable 64-bit identity for each row.
     """
-    lottery = Lottery(rows, label, seed=seed, purpose="split", key=key)
-    (is_train,) = lottery.leading(train_places(lottery.class_sizes, test_share))
-    split = lottery.rows.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
-    return split.withColumnRenamed(LOT, row_id) if row_id else split.drop(LOT)
+    order = RandomOrder(rows, label, seed=seed, purpose="split", key=key)
+    (is_train,) = order.leading(train_places(order.class_sizes, test_share))
+    split = order.rows.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
+    return split.withColumnRenamed(DRAW, row_id) if row_id else split.drop(DRAW)
 
 
 def stratified_samples(
     rows: DataFrame, label: str, sizes: Sequence[int], *, seed: int, key: str | None = None
 ) -> list[DataFrame]:
     """For each size, exactly that many rows in the class shares, or all rows if there are no more."""
-    lottery = Lottery(rows, label, seed=seed, purpose="sample", key=key)
-    total = sum(lottery.class_sizes.values())
-    quotas = [allocate(lottery.class_sizes, min(size, total)) for size in sizes]
-    return [lottery.rows.where(is_drawn).drop(LOT) for is_drawn in lottery.leading(*quotas)]
+    order = RandomOrder(rows, label, seed=seed, purpose="sample", key=key)
+    total = sum(order.class_sizes.values())
+    quotas = [allocate(order.class_sizes, min(size, total)) for size in sizes]
+    return [order.rows.where(is_drawn).drop(DRAW) for is_drawn in order.leading(*quotas)]
 
 
 def stratified_folds(
     rows: DataFrame, label: str, folds: int, *, seed: int, key: str | None = None, name: str = "fold"
 ) -> DataFrame:
     """Add a fold number. Fold sizes differ by at most one, overall and within each class."""
-    lottery = fold_lottery(rows, label, folds, seed=seed, key=key)
-    return lottery.rows.withColumn(name, fold_number(lottery.leading(*lottery.fold_ends(folds)))).drop(LOT)
+    order = fold_order(rows, label, folds, seed=seed, key=key)
+    return order.rows.withColumn(name, fold_number(order.leading(*order.fold_ends(folds)))).drop(DRAW)
 
 
-def fold_lottery(rows: DataFrame, label: str, folds: int, *, seed: int, key: str | None) -> Lottery:
-    return Lottery(rows, label, seed=seed, purpose=f"{folds} folds", key=key)
+def fold_order(rows: DataFrame, label: str, folds: int, *, seed: int, key: str | None) -> RandomOrder:
+    return RandomOrder(rows, label, seed=seed, purpose=f"{folds} folds", key=key)
 
 
 def split_summary(rows: DataFrame, label: str, copies: Column | None = None) -> DataFrame:
@@ -233,11 +233,9 @@ def _find(sizes: Mapping[int, int], rank: int) -> _Bucket:
 
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, which numbers equal rows. A row with very many copies is rebuilt by many tasks."""
-    counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     copies, chunk = F.col("_copies"), F.lit(COPIES_PER_CHUNK)
     few = counted.where(copies <= chunk).withColumn("_from", F.lit(1).cast("bigint"))
     many = counted.where(copies > chunk).withColumn("_from", F.explode(F.sequence(F.lit(1), copies, chunk)))
-    chunks = few
-    if not many.isEmpty():
-        chunks = few.unionByName(many.repartition(task_slots(rows.sparkSession), "_from", *rows.columns))
+    chunks = few.unionByName(many.repartition(task_slots(rows.sparkSession), "_from", *rows.columns))
     return chunks.withColumn("_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + chunk - 1, copies))))

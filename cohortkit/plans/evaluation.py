@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.missing import nan_as_null
-from cohortkit.functions.scores import is_usable
 from cohortkit.functions.sorting import highest_first
 from cohortkit.operators import comparison, curves, metrics
 from cohortkit.operators.joins import lookup
+from cohortkit.plans.inputs import usable_predictions
 from cohortkit.protocol import DAYS_PER_YEAR, ID, LABEL, TEST_METRICS, is_labelled
 from cohortkit.sources.tables import read_records, read_table
 
@@ -19,10 +19,6 @@ ROC_GRID_STEPS = 50
 AREA_DECIMALS = 12
 
 
-def usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "predictions").where(is_usable())
-
-
 def accuracy_and_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy and positive-class F1 of every run."""
     return metrics.confusion_counts(usable_predictions(spark, data_dir), RUN).drop("tn", "fp", "fn", "tp")

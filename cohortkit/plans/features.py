@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit import protocol
 from cohortkit.operators import encoding, sampling, scaling
 from cohortkit.operators.preparation import Preparation, numeric_feature_name
-from cohortkit.plans.records import clean_patients
+from cohortkit.plans.inputs import labelled_patients, read_split
 from cohortkit.protocol import FEATURES, ID, LABEL, MEASURES, SEED
 from cohortkit.sources.feature_store import FEATURE_NAMES, FeatureStore, features_as_columns
 from cohortkit.sources.outputs import OutputFolder
@@ -28,15 +28,6 @@ PREPARATION = "preparation"
 SPLIT_SUMMARY = "split_summary.csv"
 
 
-def labelled_patients(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The clean records of class 0 or 1."""
-    return clean_patients(spark, source).where(protocol.is_labelled())
-
-
-def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return read_table(spark, data_dir, "feature_rows").where(F.col("split") == split)
-
-
 def derive_features(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The 13 unscaled features and the `label` of every labelled clean record."""
     records = protocol.with_derived_features(labelled_patients(spark, source))

@@ -57,7 +57,8 @@ DERIVE_FEATURES = f"SELECT id, {MEASURE_LIST}, {DERIVED}, cardio::INT AS label F
 SPLIT_SUMMARY = f"""
 WITH sizes AS (
     SELECT count(*) AS n, count(*) FILTER (WHERE cardio = 1) AS ones, n - (n + 4) // 5 AS train,
-           train * ones // n + (train * ones % n > train * (n - ones) % n)::INT AS train_ones
+           greatest(n, 1) AS whole,
+           train * ones // whole + (train * ones % whole > train * (n - ones) % whole)::INT AS train_ones
     FROM ({LABELLED_PATIENTS})
 )
 SELECT 'train' AS split, train AS "rows", train_ones / nullif(train, 0) AS positive_rate FROM sizes

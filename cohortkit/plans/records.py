@@ -10,35 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import protocol
-from cohortkit.cluster import checkpoint
+from cohortkit.cluster import materialize
 from cohortkit.functions.missing import nan_as_null
 from cohortkit.functions.rules import failed_rules
 from cohortkit.operators import audit, profile
 from cohortkit.operators.joins import lookup
+from cohortkit.plans.inputs import read_deliveries
 from cohortkit.protocol import ID, LABEL, MEASURES, RECORD_COLUMNS, RECORD_VALUES
-from cohortkit.sources import deliveries, files
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.record_files import QUARANTINE_COLUMNS, parse_record_files, validate_record_files
-from cohortkit.sources.tables import read_records, read_table, table_path
+from cohortkit.sources.tables import read_records, read_table
 from cohortkit.sources.versions import VersionedTable
 
 AUDIT_REPORT = "data_audit.csv"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The table `patient_files` if `folder` has one, else the `.csv` files that lie in it."""
-    if files.exists(spark, table_path(folder, "patient_files")):
-        return read_table(spark, folder, "patient_files")
-    delivered = deliveries.read_folder(spark, folder)
-    if delivered.isEmpty():
-        raise FileNotFoundError(f"Missing record files: {folder} has neither patient_files nor a .csv file")
-    return delivered
-
-
 def ingest_patient_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load delivered record files into the table `patients`, and quarantine refused files and bad lines."""
     outputs = OutputFolder.at(spark, output)
-    parsed = checkpoint(parse_record_files(read_deliveries(spark, folder)))
+    parsed = materialize(parse_record_files(read_deliveries(spark, folder)))
     outputs.write_table("quarantine.parquet", parsed.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS))
     return outputs.write_table("patients.parquet", parsed.where(F.isnull("reason")).select("file_id", *RECORD_COLUMNS))
 
@@ -120,7 +110,7 @@ def upsert_patients(spark: SparkSession, data_dir: str, output: str | None = Non
 def merge_screenings(records: DataFrame, screenings: DataFrame) -> DataFrame:
     """Replace all records of each screened patient by one. `action` and `screening_id` tell what happened."""
     newest = F.max_by(F.struct(*RECORD_VALUES, "screening_id"), F.struct("examined_at", "screening_id"))
-    latest = checkpoint(
+    latest = materialize(
         screenings.where(protocol.is_plausible() & F.expr("patient_id IS NOT NULL AND examined_at IS NOT NULL"))
         .groupBy(F.col("patient_id").alias(ID))
         .agg(newest.alias("screening"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import protocol
-from cohortkit.cluster import checkpoint, spread
+from cohortkit.cluster import concurrently, materialize, spread
 from cohortkit.functions.scores import prediction
 from cohortkit.functions.vectors import name_at
 from cohortkit.learning.families import (
@@ -25,12 +26,12 @@ from cohortkit.learning.logistic import coefficients_of
 from cohortkit.learning.models import Model
 from cohortkit.learning.per_group import fit_per_group
 from cohortkit.learning.scoring import score, score_by_fold
-from cohortkit.learning.shards import NO_FOLD, TrainingSet
+from cohortkit.learning.training_set import NO_FOLD, TrainingSet
 from cohortkit.operators.metrics import classification_metrics, validation_report
 from cohortkit.operators.preparation import Preparation, load_scales
-from cohortkit.operators.sampling import TEST, TRAIN
 from cohortkit.operators.scaling import standardize_within
-from cohortkit.plans.features import BASELINE_FOLDS, CODED_COLUMNS, PREPARATION, read_split
+from cohortkit.plans.features import BASELINE_FOLDS, CODED_COLUMNS, PREPARATION
+from cohortkit.plans.inputs import holdout_rows, training_set
 from cohortkit.protocol import BASELINE, FEATURES, LABEL, LOGISTIC, METRICS, SEED
 from cohortkit.sources.metric_files import baseline_metrics_file
 from cohortkit.sources.model_store import load_models, model_name, save_model
@@ -40,15 +41,6 @@ from cohortkit.sources.tables import read_table, small_table
 TERMS = (*FEATURES, "intercept")
 
 
-def training_set(spark: SparkSession, data_dir: str, folds: int = 1) -> TrainingSet:
-    """The stored train rows, ready to be fitted."""
-    return TrainingSet(read_split(spark, data_dir, TRAIN), LABEL, key="row_id", seed=SEED, folds=folds)
-
-
-def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_split(spark, data_dir, TEST).select("row_id", LABEL, "features")
-
-
 def holdout_metrics(spark: SparkSession, data_dir: str, models: Mapping[Hashable, Model]) -> dict[Hashable, tuple]:
     """(accuracy, F1, ROC area) of each model on the stored test rows."""
     scored = score(spread(holdout_rows(spark, data_dir)), models).withColumnRenamed(LABEL, "label")
@@ -98,8 +90,8 @@ def gradient_boosting_baseline(spark: SparkSession, data_dir: str, output: str |
 def out_of_fold_scores(spark: SparkSession, data_dir: str, families: Sequence[Family] = ALL_FAMILIES) -> DataFrame:
     """Every train row's score from each family, given by a model that never saw the row."""
     with training_set(spark, data_dir, BASELINE_FOLDS) as training:
-        models = {family.name: family.fit(training, [family.baseline], training.folds)[0] for family in families}
-    return training.score_out_of_fold(models)
+        fitted = concurrently(spark, lambda family: family.fit(training, [family.baseline], training.folds), families)
+    return training.score_out_of_fold({family.name: models for family, (models,) in zip(families, fitted, strict=True)})
 
 
 def train_save_reload_score(
@@ -108,8 +100,8 @@ def train_save_reload_score(
     """Fit and save each family on all train rows, then score the test rows from the saved files alone."""
     outputs = OutputFolder.at(spark, output)
     with training_set(spark, data_dir) as training:
-        for family in families:
-            save_with_scaling(outputs, data_dir, BASELINE, family.fit_once(training, family.baseline))
+        fitted = concurrently(spark, lambda family: family.fit_once(training, family.baseline), families)
+    concurrently(spark, partial(save_with_scaling, outputs, data_dir, BASELINE), fitted)
     reloaded = load_models(spark, outputs.root, (model_name(BASELINE, family.name) for family in families))
     by_family = {model.family: model for model in reloaded.values()}
     return score(spread(holdout_rows(spark, data_dir)), by_family).select("*", prediction())
@@ -201,4 +193,4 @@ def _clean_screenings(spark: SparkSession, data_dir: str, extra: Sequence[str] =
     """Each plausible screening once, with its derived features."""
     clean = read_table(spark, data_dir, "screenings").where(protocol.is_plausible())
     once = clean.select("screening_id", "holdout", *protocol.RECORD_VALUES, *extra).distinct()
-    return protocol.with_derived_features(checkpoint(once))
+    return protocol.with_derived_features(materialize(once))

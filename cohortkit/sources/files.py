@@ -1,7 +1,9 @@
-"""Small files and folder listings on any file system that Spark can reach. Nothing here deletes."""
+"""Small files and folder listings on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -56,6 +58,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def temporary_subfolder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder inside `parent`. That folder alone goes when the application ends."""
+    folder = join(parent, f"scratch-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

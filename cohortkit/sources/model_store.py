@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.arrays import offsets_of, to_lists
-from cohortkit.learning.models import LAYERS_TYPE, TREES_TYPE, Layers, Model, StoredTrees, Trees, gather_trees
+from cohortkit.arrays import runs_of, to_lists
+from cohortkit.learning.models import LAYERS_TYPE, Layers, Model
+from cohortkit.learning.trees import TREES_TYPE, StoredTrees, Trees, gather_trees, pack_trees, unpack_trees
 from cohortkit.operators.scaling import SCALE_SCHEMA, Scale
 from cohortkit.protocol import BASELINE, BOOSTING, FOREST, LOGISTIC, NETWORK, TUNED
 from cohortkit.sources import files
@@ -49,7 +49,7 @@ def model_rows(spark: SparkSession, phase: str, model: Model) -> DataFrame:
         "layers",
         "trees",
         F.lit(float(model.base_margin)).alias("base_margin"),
-        "part",
+        F.col("part").cast("int"),
     )
 
 
@@ -87,8 +87,7 @@ def models_of(rows: DataFrame) -> dict[str, Model]:
         raise ValueError(f"More than {MAX_LAYER_WEIGHTS} weights in {', '.join(oversized)}")
     bodies = {head.model_name: Layers.from_records(head.layers) for head in heads if head.layers}
     if len(bodies) < len(heads):
-        sizes = {"tree_count": F.size("trees"), "node_count": F.size(F.flatten("trees"))}
-        bodies |= gather_trees(rows.withColumns(sizes).where("tree_count > 0"), "model_name")
+        bodies |= gather_trees(pack_trees(rows.where("size(trees) > 0")), "model_name")
     return {
         head.model_name: Model(
             head.model, bodies[head.model_name], head.base_margin, [Scale(**s.asDict()) for s in head.scaling]
@@ -101,9 +100,9 @@ def _body_rows(spark: SparkSession, body: Layers | Trees | StoredTrees) -> DataF
     if isinstance(body, Layers):
         return small_table(spark, [(0, body.to_records(), [])], f"part int, layers {LAYERS_TYPE}, trees {TREES_TYPE}")
     if isinstance(body, Trees):
-        _, lengths = np.unique(offsets_of(body.sizes)[:-1] // NODES_PER_PART, return_counts=True)
-        parts = pa.table({"part": np.arange(len(lengths)), "trees": to_lists(body.to_arrow(), lengths)})
+        lengths = [len(run) for run in runs_of(body.sizes, NODES_PER_PART)]
+        parts = pa.table({"part": range(len(lengths)), "trees": to_lists(body.to_arrow(), lengths)})
         table = spark.createDataFrame(parts, StructType.fromDDL(f"part int, trees {TREES_TYPE}"))
     else:
-        table = body.table
+        table = unpack_trees(body.table)
     return table.withColumn("layers", F.array().cast(LAYERS_TYPE))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortkit.cluster import checkpoint, fresh_folder
@@ -49,15 +49,15 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        _replacing(rows).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.require(name))
+    def read_table(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.spark.read.load(self.require(name), "parquet", schema)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header, and nulls as empty fields."""
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
+        _replacing(rows).options(**CSV_OPTIONS).csv(self.path(name))
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.options(multiLine=True, **CSV_OPTIONS).csv(self.require(name), schema)
@@ -70,5 +70,11 @@ class OutputFolder:
 
     def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
         """Write a single text column, one row per line, and return the stored lines as `value`."""
-        lines.write.mode("overwrite").text(self.path(name))
+        _replacing(lines).text(self.path(name))
         return self.spark.read.text(self.path(name))
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole output and marks its end, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return rows.write.mode("overwrite").options(**options)

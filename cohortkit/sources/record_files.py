@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.cluster import spread
 from cohortkit.functions.text import column_index, field_at, header_names, lines_of
 from cohortkit.protocol import ID, RECORD_COLUMNS, RECORD_TYPES
 from cohortkit.sources.deliveries import explode_lines
@@ -24,9 +25,8 @@ def parse_record_files(deliveries: DataFrame) -> DataFrame:
 
     `reason` is null for a good line and otherwise says what is wrong with the line or its file.
     """
-    return _judge_lines(deliveries).where(_is_data_line() | (F.col("status") != "ok")).select(
-        *QUARANTINE_COLUMNS, *RECORD_COLUMNS
-    )
+    is_reported = _is_data_line() | (F.col("status") != "ok")
+    return _judge_lines(deliveries).where(is_reported).select(*QUARANTINE_COLUMNS, *RECORD_COLUMNS)
 
 
 def validate_record_files(deliveries: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def _judge_headers(deliveries: DataFrame) -> DataFrame:
         .select(
             "file_id",
             "file_name",
+            "csv_text",
             "status",
             F.when(F.col("status") == "bad_header", F.array_join("not_once", ",")).alias("bad_columns"),
             F.size(header).alias("field_count"),
@@ -67,20 +68,22 @@ def _judge_headers(deliveries: DataFrame) -> DataFrame:
 
 def _judge_lines(deliveries: DataFrame) -> DataFrame:
     """Every line, headers and empty ones included, and one row per refused file."""
-    fields, indexes = F.col("fields"), F.col("indexes")
-    reason = F.when(F.col("status") != "ok", F.concat_ws(": ", "status", "bad_columns"))
-    reason = reason.when(F.size(fields) != F.col("field_count"), "wrong_field_count")
-    texts, values = {}, {}
+    null_spellings = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
+    texts, values, checks = {}, {}, []
     for position, (name, kind) in enumerate(RECORD_TYPES.items()):
-        text = F.col(name)
-        allowed = "|".join((NUMBER_PATTERNS[kind], *NULL_SPELLINGS))
-        texts[name] = field_at(fields, indexes[position])
-        values[name] = F.when(~text.isin(*NULL_SPELLINGS), text.try_cast(kind))
-        reason = reason.when(~text.rlike(rf"\A({allowed})\z"), f"malformed_value: {name}")
-    reason = reason.when(F.col(ID).isin(*NULL_SPELLINGS), "missing_id")
+        text = f"{name}_text"
+        texts[text] = field_at(F.col("fields"), F.expr(f"indexes[{position}]"))
+        # Matching first spares the cast its failures, each of which costs as much as many lines.
+        values[name] = F.expr(rf"if({text} RLIKE r'\A{NUMBER_PATTERNS[kind]}\z', {kind}({text}), NULL)")
+        checks.append(f"WHEN {name} IS NULL AND {text} NOT IN ({null_spellings}) THEN 'malformed_value: {name}'")
+    reason = f"""CASE WHEN status != 'ok' THEN concat_ws(': ', status, bad_columns)
+                      WHEN size(fields) != field_count THEN 'wrong_field_count'
+                      {" ".join(checks)}
+                      WHEN {ID} IS NULL THEN 'missing_id' END"""
     return (
-        explode_lines(_judge_headers(deliveries))
+        explode_lines(_judge_headers(spread(deliveries)))
         .withColumn("fields", F.split("line", RECORD_SEPARATOR))
         .withColumns(texts)
-        .withColumns({"reason": reason, **values})
+        .withColumns(values)
+        .withColumn("reason", F.expr(reason))
     )

@@ -15,7 +15,6 @@ from cohortkit.sources import files
 
 RECORD_SEPARATOR = ";"
 NULL_SPELLINGS = ("", "NA", "NaN")
-_DELIMITED_SUFFIXES = (".csv", ".txt", ".csv.gz", ".csv.bz2")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,17 +45,17 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataF
 def read_records(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The 13 record columns of the patients.
 
-    `source` is a DataFrame, a `.parquet` table, a `;`-separated `.csv` file with a header, or a data
-    folder that holds `patients.parquet`.
+    `source` is a DataFrame, a `.parquet` table, a `;`-separated file with a header, a `.csv` folder of
+    such files, or a data folder that holds `patients.parquet`.
     """
     if isinstance(source, DataFrame):
         records = source
-    elif str(source).endswith(_DELIMITED_SUFFIXES):
-        records = _read_delimited(spark, files.require(spark, source, "patient records"))
-    elif str(source).endswith(".parquet"):
-        records = spark.read.parquet(files.require(spark, source, "patient records"))
+    elif (path := files.require(spark, source, "patient records").rstrip("/")).endswith(".parquet"):
+        records = spark.read.parquet(path)
+    elif path.endswith(".csv") or not files.is_folder(spark, path):
+        records = _read_delimited(spark, path)
     else:
-        records = read_table(spark, source, "patients")
+        records = read_table(spark, path, "patients")
     return require_columns(records, RECORD_COLUMNS, "the patient records").select(*RECORD_COLUMNS)
 
 

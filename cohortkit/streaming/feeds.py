@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.arrays import Batches, map_batches
 from cohortkit.protocol import METRICS, RECORD_TYPES, RECORD_VALUES
 from cohortkit.sources import files
+from cohortkit.sources.feature_store import FEATURE_SCHEMA
 from cohortkit.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, each of which is committed on its own.
@@ -22,7 +23,7 @@ FEED_SCHEMAS = {
     "patient_files": "file_id bigint, file_name string, received_at timestamp_ntz, csv_text string",
     "screenings": f"""screening_id bigint, patient_id bigint, examined_at timestamp_ntz, received_at timestamp_ntz,
         holdout boolean, {_VALUES}, clinic string, chest_pain string, fasting boolean, occupation string""",
-    "feature_rows": "row_id bigint, split string, cardio bigint, features array<double>",
+    "feature_rows": FEATURE_SCHEMA,
     "predictions": "run_id bigint, patient_id bigint, fold int, label int, score double, scored_at timestamp_ntz",
     "model_results": f"""result_id bigint, study_id bigint, model string, {_METRICS}, round string,
         reported_at timestamp_ntz""",

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import protocol
+from cohortkit.blocks import Block
 from cohortkit.functions.scores import prediction
-from cohortkit.learning.logistic import LogisticSettings, Newton, linear_model, loss_terms
+from cohortkit.learning.logistic import LogisticSettings, Newton, Points, linear_model, loss_terms, minimize
 from cohortkit.learning.scoring import score
-from cohortkit.learning.shards import Shard, Shards, Sums, add_up
+from cohortkit.learning.shards import Shards
 from cohortkit.operators.sampling import TRAIN
-from cohortkit.plans.training import holdout_rows
+from cohortkit.plans.inputs import holdout_rows
 from cohortkit.protocol import BOOSTING, FEATURES, LABEL, MEASURES, TUNED
 from cohortkit.sources.model_store import load_models, model_name
 from cohortkit.sources.outputs import OutputFolder
@@ -28,6 +31,12 @@ INTERCEPT_PENALTY = 0.01
 _LEAST_SCORE, _GREATEST_SCORE = np.nextafter([0.0, 1.0], 0.5).tolist()
 
 
+class _BatchShard(NamedTuple):
+    features: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
+
+
 def stream_score_screenings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each plausible screening once with the saved tuned boosting model."""
     models = load_models(spark, data_dir, [model_name(TUNED, BOOSTING)])
@@ -71,14 +80,14 @@ def learn_batch(versions: VersionedTable, batch: DataFrame, batch_id: int) -> No
     if latest is not None:
         anchor, penalty = map(np.array, versions.read(latest).first())
     solver = Newton(penalty, anchor, settings.max_iter)
-    columns = {"labels": F.col(LABEL), "keys": F.xxhash64("row_id"), "folds": F.lit(0), "withheld": F.lit(0)}
-    with Shards(batch.withColumns(columns), size, width) as shards:
-        while not solver.done:
-            solver.update(add_up(shards.rdd, partial(_unweighted_terms, solver.point))["terms"])
+    rows = batch.withColumns({"labels": F.col(LABEL), "keys": F.xxhash64("row_id")})
+    with Shards.of(rows, _BatchShard, size, width) as shards:
+        minimize(shards, {0: solver}, _unweighted_terms)
     state = [(solver.point.tolist(), solver.curvature.tolist())]
     schema = "coefficients array<double>, curvature array<array<double>>"
     versions.write(small_table(batch.sparkSession, state, schema), batch_id)
 
 
-def _unweighted_terms(point: np.ndarray, shard: Shard) -> Sums:
-    return {"terms": loss_terms(shard.features, shard.labels, np.ones(2), point)}
+def _unweighted_terms(points: Points, shard: _BatchShard) -> Iterator[Block]:
+    for key, point in points.items():
+        yield key, loss_terms(shard.features, shard.labels, np.ones(2), point)
