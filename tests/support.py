@@ -2,23 +2,52 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortkit.learning.families import BOOSTING_FAMILY, FOREST_FAMILY, LOGISTIC_FAMILY, NETWORK_FAMILY, Family
 
 TOLERANCE = 1e-9
 
 
+def _small(family: Family, grid: dict[str, tuple], **settings: object) -> Family:
+    baseline = replace(family.baseline, **settings)
+    return replace(family, baseline=baseline, searched=baseline, grid=grid, draws=2)
+
+
+# The four families with few trees, epochs and candidates, for tests of how jobs fit together.
+SMALL_FAMILIES = (
+    _small(FOREST_FAMILY, {"max_depth": (3, None), "max_features": ("log2",)}, n_estimators=10),
+    _small(LOGISTIC_FAMILY, {"c": (0.1, 2.0)}),
+    _small(NETWORK_FAMILY, {"hidden_layer_sizes": ((16,), (16, 8))}, learning_rate_init=0.05, max_iter=5),
+    _small(BOOSTING_FAMILY, {"l2_regularization": (0.0, 2.0)}, learning_rate=0.3, max_depth=2, max_iter=4),
+)
+
+
 def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def jobs_with_sql(jobs: ModuleType, statements: ModuleType) -> dict[str, tuple[Callable, str]]:
+    """The functions of `jobs`, each with the statement that bears its name in capitals."""
+    return {
+        name: (job, getattr(statements, name.upper()))
+        for name, job in vars(jobs).items()
+        if callable(job) and hasattr(statements, name.upper())
+    }
+
+
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:
     """Run DuckDB SQL with every table of `data_dir` as a view."""
     with duckdb.connect() as connection:
@@ -28,11 +57,15 @@ def run_sql(data_dir: str | Path, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
-    """Write rows in the schema of the sample table `name`. Columns that a row leaves out are null."""
+def write_table(data_dir: Path, name: str, rows: list[dict], part: int | None = None) -> str:
+    """Write the table `name`, or one file of it, in its sample schema. Columns that a row leaves out are null."""
     schema = pq.read_schema(Path(sample_data("sf0.001")) / f"{name}.parquet")
-    data_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), data_dir / f"{name}.parquet")
+    path = data_dir / f"{name}.parquet"
+    if part is not None:
+        path /= f"{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    return str(data_dir)
 
 
 def read_rows(data_dir: str | Path, name: str) -> list[dict]:
@@ -48,11 +81,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
-def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
-    """The ROC area from its definition."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
-    return float(((gaps > 0).sum() + (gaps == 0).sum() / 2) / gaps.size)
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def text_of(output: Path) -> str:
+    """The content of all files that Spark wrote to one output."""
+    return "".join(part.read_text() for part in sorted(output.glob("part-*")))
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, object]]:
