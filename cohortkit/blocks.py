@@ -25,7 +25,7 @@ Block = tuple[int, Any]
 
 BLOCK_SCHEMA = StructType().add("key", IntegerType()).add("payload", BinaryType())
 # Partial results of up to this size in all are fetched as they are. Larger ones are merged by a shuffle.
-MAX_FETCH_BYTES = 32 << 20
+MAX_FETCH_BYTES = 4 << 20
 # No task merges more partial results of one key than this.
 MAX_FAN_IN = 256
 
@@ -94,7 +94,7 @@ def aggregate_blocks(
     partial = to_blocks(blocks, lambda batches: merge_by_key(_flat_map(summarize, batches), merge).items())
     if partitions * summary_bytes <= MAX_FETCH_BYTES:
         return {key: finish(key, total) for key, total in merge_by_key(_fetch(partial), merge).items()}
-    reducers = task_slots(blocks.sparkSession)
+    reducers = min(partitions, task_slots(blocks.sparkSession))
     if partitions > MAX_FAN_IN:
         salts = math.ceil(partitions / MAX_FAN_IN)
         salted = partial.withColumn("salted", F.col("key") * salts + F.spark_partition_id() % salts)

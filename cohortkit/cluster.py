@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import re
 import tempfile
 import threading
@@ -12,9 +11,10 @@ import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources import files
@@ -25,7 +25,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
-_scratch_folders = weakref.WeakKeyDictionary()
+_scratch_folders: dict[str, str] = {}
 _shipped_to = weakref.WeakSet()
 
 
@@ -51,9 +51,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for intermediate data, in a folder that this application creates and removes at its end."""
     with _setup_lock:
-        if spark.sparkContext not in _scratch_folders:
-            _scratch_folders[spark.sparkContext] = files.temporary_subfolder(spark, shared_folder(spark))
-        return files.join(_scratch_folders[spark.sparkContext], _unique(purpose))
+        shared = shared_folder(spark)
+        if shared not in _scratch_folders:
+            _scratch_folders[shared] = files.temporary_subfolder(spark, shared)
+        return files.join(_scratch_folders[shared], _unique(purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -95,12 +96,11 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves added files to the executors from this folder, and removes it when it stops.
+        path = Path(SparkFiles.getRootDirectory()) / f"{_unique(__package__)}.zip"
+        with zipfile.ZipFile(path, "x") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = scratch_path(spark, __package__) + ".zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        context.addPyFile(str(path))
         _shipped_to.add(context)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.arrays import indexes_by_value, to_matrix
 from cohortkit.blocks import Block
-from cohortkit.cluster import checkpoint, materialize, ship_package
+from cohortkit.cluster import checkpoint, materialize, ship_package, task_slots
 from cohortkit.learning.logistic import LogisticSettings, Newton, Points, loss_terms, minimize
 from cohortkit.learning.shards import Shards
 from cohortkit.learning.training_set import balanced_weights
@@ -23,7 +23,9 @@ from cohortkit.operators.joins import lookup
 from cohortkit.operators.ordering import with_position
 from cohortkit.sources.tables import small_table
 
-SMALL_GROUP_ROWS = 20_000
+# A group is small if it is at most a quarter of one task slot's share of the rows, within these limits.
+MIN_SMALL_GROUP_ROWS = 20_000
+MAX_SMALL_GROUP_ROWS = 1_000_000
 LARGE_GROUPS_PER_PASS = 5_000
 
 
@@ -41,7 +43,8 @@ def fit_per_group(rows: DataFrame, group: str, label: str, key: str, settings: L
     """
     rows = materialize(rows.select(group, key, F.col(label).cast("tinyint").alias("labels"), "features"))
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"), F.sum("labels").alias("positives"))
-    large = checkpoint(sizes.where(F.col("size") > SMALL_GROUP_ROWS))
+    fair_share = rows.count() // (4 * task_slots(rows.sparkSession))
+    large = checkpoint(sizes.where(F.col("size") > min(MAX_SMALL_GROUP_ROWS, max(MIN_SMALL_GROUP_ROWS, fair_share))))
     schema = f"`{group}` {dict(rows.dtypes)[group]}, row_count bigint, coefficients array<double>"
     large_count = large.count()
     if not large_count:

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from cohortkit.operators.ordering import running_totals
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct `value`, null included, with its number of `copies`.
+def count_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group and distinct `value`, null included, with its number of `copies`."""
+    return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
-    `present_running` and `present_total` count the non-null values, and `mass_total` is their sum.
-    """
-    counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+
+def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `present_running` and `present_total`, which count the non-null values, and their sum `mass_total`."""
     amounts = {"present": F.expr("if(value IS NULL, 0, copies)"), "mass": F.expr("zeroifnull(value * copies)")}
     return running_totals(counts, keys, [F.col("value")], amounts)
 
 
 def median() -> Column:
-    """Aggregate over `ranked_values`: the middle value, or the mean of the middle two."""
+    """Aggregate over `rank_values`: the middle value, or the mean of the middle two."""
     lower = F.expr("min(value) FILTER (WHERE 2 * present_running >= present_total)")
     upper = F.expr("min(value) FILTER (WHERE 2 * present_running > present_total)")
     return lower / 2 + upper / 2

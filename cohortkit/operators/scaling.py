@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortkit.functions.missing import finite
-from cohortkit.functions.vectors import cells_of, name_at, vector_of
+from cohortkit.functions.vectors import cells_of, vector_of
 from cohortkit.operators.joins import lookup
-from cohortkit.operators.medians import median, ranked_values
+from cohortkit.operators.medians import count_values, median, rank_values
 
 SCALE_SCHEMA = "feature string, fill double, center double, spread double"
 
@@ -31,54 +31,29 @@ class Scale(NamedTuple):
         return (self.filled() - self.center) / self.spread
 
 
-def scale_statistics(training: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per `by` group and column that has a finite value: its `position` and the fields of a Scale.
+def fit_scales(training: DataFrame, columns: Sequence[str]) -> tuple[Scale, ...]:
+    """One Scale per column, in order, leaving out columns without any finite value.
 
     `fill` is the exact median. `center` and `spread` are the mean and the population deviation after
-    filling, with a spread of 1 for a constant column. All three come from one scan, because the filled
-    cells only add a lump of known size at the median.
+    filling, with a spread of 1 for a constant column.
     """
-    keys = [*by, "position"]
-    values = training.select(*by, cells_of(columns)).withColumn("value", finite(F.col("value")))
-    summary = (
-        ranked_values(values, keys)
-        .where("present_total > 0")
-        .withColumn("mean", F.expr("mass_total / present_total"))
-        .groupBy(*keys)
-        .agg(
-            median().alias("fill"),
-            F.max("mean").alias("mean"),
-            F.expr("sum(copies * pow(value - mean, 2)) / sum(copies)").alias("scatter"),
-            F.expr("1 - max(present_total) / sum(copies)").alias("filled_share"),
-            F.expr("min(value) = max(value)").alias("is_constant"),
-        )
-    )
-    variance = F.expr("scatter + filled_share * (1 - filled_share) * pow(fill - mean, 2)")
-    return summary.select(
-        *keys,
-        name_at(columns).alias("feature"),
-        "fill",
-        F.expr("if(is_constant, fill, mean + filled_share * (fill - mean))").alias("center"),
-        F.when(~F.col("is_constant") & (variance > 0), F.sqrt(variance)).otherwise(1.0).alias("spread"),
-    )
-
-
-def fit_scales(training: DataFrame, columns: Sequence[str]) -> tuple[Scale, ...]:
-    """One Scale per column, in order, leaving out columns without any value."""
     if not columns:
         return ()
-    fitted = scale_statistics(training, columns).select("position", *Scale._fields).collect()
-    return tuple(Scale(*values) for _, *values in sorted(fitted))
+    return _scales_of(_statistics(_count_cells(training, columns)).collect(), columns)
 
 
 def fit_scales_without_each_fold(
     training: DataFrame, columns: Sequence[str], folds: Sequence[int]
 ) -> dict[int, tuple[Scale, ...]]:
-    """For each of the `folds`, the Scales of the rows whose column `fold` has another value."""
-    others = F.explode(F.array_remove(F.lit(list(folds)), F.col("fold")))
-    statistics = scale_statistics(training.withColumn("fold", others), columns, ["fold"])
-    fitted = sorted(statistics.select("fold", "position", *Scale._fields).collect())
-    return {fold: tuple(Scale(*row[2:]) for row in fitted if row.fold == fold) for fold in folds}
+    """For each of the `folds`, the Scales of the rows whose column `fold` has another value. One scan serves all."""
+    counts = (
+        _count_cells(training, columns, ["fold"])
+        .withColumn("fold", F.explode(F.array_remove(F.lit(list(folds)), F.col("fold"))))
+        .groupBy("fold", "position", "value")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    fitted = _statistics(counts, ["fold"]).collect()
+    return {fold: _scales_of([row for row in fitted if row.fold == fold], columns) for fold in folds}
 
 
 def fill_medians(rows: DataFrame, columns: Sequence[str], scales: Sequence[Scale]) -> DataFrame:
@@ -95,7 +70,7 @@ def standardize_within(rows: DataFrame, columns: Sequence[str], group: str) -> D
     """Add `features`: the columns standardised by their own group, and 0 where it has no value at all."""
     entry = F.struct("position", F.struct("fill", "center", "spread"))
     scales = (
-        scale_statistics(rows, columns, [group])
+        _statistics(_count_cells(rows, columns, [group]), [group])
         .groupBy(group)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("_scales"))
     )
@@ -108,5 +83,40 @@ def standardize_within(rows: DataFrame, columns: Sequence[str], group: str) -> D
     return lookup(rows, scales, group).withColumn("features", features).drop("_scales")
 
 
+def _count_cells(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    cells = rows.select(*by, cells_of(columns)).withColumn("value", finite(F.col("value")))
+    return count_values(cells, [*by, "position"])
+
+
+def _statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`fill`, `center` and `spread` per group and `position`. Filled cells only add a lump at the median."""
+    keys = [*by, "position"]
+    variance = "scatter + filled_share * (1 - filled_share) * pow(fill - mean, 2)"
+    return (
+        rank_values(counts, keys)
+        .where("present_total > 0")
+        .withColumn("mean", F.expr("mass_total / present_total"))
+        .groupBy(*keys)
+        .agg(
+            median().alias("fill"),
+            F.expr("max(mean) AS mean"),
+            F.expr("sum(copies * pow(value - mean, 2)) / sum(copies) AS scatter"),
+            F.expr("1 - max(present_total) / sum(copies) AS filled_share"),
+            F.expr("min(value) = max(value) AS is_constant"),
+        )
+        .selectExpr(
+            *keys,
+            "fill",
+            "if(is_constant, fill, mean + filled_share * (fill - mean)) AS center",
+            f"if(is_constant OR {variance} = 0, 1, sqrt({variance})) AS spread",
+        )
+    )
+
+
+def _scales_of(statistics: Sequence[Row], columns: Sequence[str]) -> tuple[Scale, ...]:
+    ordered = sorted(statistics, key=lambda row: row.position)
+    return tuple(Scale(columns[row.position], row.fill, row.center, row.spread) for row in ordered)
+
+
 def _all_null(columns: Sequence[str]) -> dict[str, Column]:
     return dict.fromkeys(columns, F.lit(None).cast("double"))

@@ -1,4 +1,4 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Marker files and folder listings on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -13,12 +13,6 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -48,14 +42,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a new file. An existing one is an error."""
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file. An existing one is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    system.create(location, False).close()
 
 
 def temporary_subfolder(spark: SparkSession, parent: str) -> str:

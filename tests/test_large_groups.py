@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.sorting import highest_first, lowest_first
 from cohortkit.operators import joins, ordering
-from cohortkit.operators.medians import median, ranked_values
+from cohortkit.operators.medians import count_values, median, rank_values
 from tests.support import assert_same_rows, with_settings
 
 ROWS = 3_000
@@ -50,7 +50,7 @@ def test_sliced_totals_equal_a_plain_window(spark, skewed, keys):
 
 def test_medians_equal_the_built_in_aggregate(skewed):
     values = skewed.selectExpr("key", "if(id % 11 = 0, NULL, double(id * id % 97)) AS value")
-    found = ranked_values(values, ["key"]).groupBy("key").agg(median().alias("middle"))
+    found = rank_values(count_values(values, ["key"]), ["key"]).groupBy("key").agg(median().alias("middle"))
     assert_same_rows(found, values.groupBy("key").agg(F.median("value").alias("middle")))
 
 

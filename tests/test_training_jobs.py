@@ -156,7 +156,7 @@ def test_raw_cross_validation_refits_the_preparation_in_every_fold(spark, odd):
 
 @pytest.mark.parametrize(("tables", "small_group_rows"), [("odd", 20_000), ("odd", 0), ("sample", 30)])
 def test_every_clinic_gets_its_own_fit_whatever_its_size(spark, request, tables, small_group_rows, monkeypatch):
-    monkeypatch.setattr(per_group, "SMALL_GROUP_ROWS", small_group_rows)
+    monkeypatch.setattr(per_group, "MAX_SMALL_GROUP_ROWS", small_group_rows)
     monkeypatch.setattr(per_group, "LARGE_GROUPS_PER_PASS", 2)
     data_dir = request.getfixturevalue(tables)
     clinics = {name: rows for name, rows in clean_screenings(data_dir)[0].groupby("clinic")}
