@@ -22,11 +22,13 @@ def prediction() -> Column:
     return predicts_positive().cast("int").alias("prediction")
 
 
-def confusion_sums(positives: Column, negatives: Column) -> list[Column]:
-    """Aggregates `tn`, `fp`, `fn` and `tp` over rows that stand for so many positives and negatives."""
-    above = predicts_positive()
-    cells = {"tn": (~above, negatives), "fp": (above, negatives), "fn": (~above, positives), "tp": (above, positives)}
-    return [F.sum(F.when(side, size).otherwise(0)).alias(name) for name, (side, size) in cells.items()]
+def confusion_sums(positives: str, negatives: str) -> list[Column]:
+    """Aggregates `tn`, `fp`, `fn` and `tp`, given SQL for the positives and negatives that a row stands for."""
+    cells = {"tn": ("<=", negatives), "fp": (">", negatives), "fn": ("<=", positives), "tp": (">", positives)}
+    return [
+        F.expr(f"sum(if(score {side} {DECISION_THRESHOLD}D, {size}, 0)) AS {name}")
+        for name, (side, size) in cells.items()
+    ]
 
 
 def accuracy() -> Column:

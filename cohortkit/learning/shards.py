@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import Any, Self, TypeVar
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortkit.arrays import Batches, to_matrix
-from cohortkit.blocks import Block, aggregate_blocks, to_blocks
+from cohortkit.blocks import Block, aggregate_blocks, decode, to_blocks
 from cohortkit.cluster import checkpoint, concurrently, task_slots
 
 Item = TypeVar("Item")
@@ -62,6 +63,14 @@ class Shards:
     def release(self) -> None:
         self.table.unpersist()
 
+    def combined(self, combine: Callable[[Sequence[Any]], Any], at_once: int) -> Shards:
+        """New shards, each of which `combine` makes of up to `at_once` shards of one partition."""
+
+        def run(batches: Batches) -> Iterator[Block]:
+            return ((0, combine(shards)) for shards in batched((shard for _, shard in decode(batches)), at_once))
+
+        return Shards(to_blocks(self.table, run), self.partitions)
+
     def aggregate(
         self,
         summarize: Callable[[Any], Iterable[Block]],

@@ -13,8 +13,7 @@ from cohortkit.operators.curves import pr_area, roc_area, thresholds
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`tn`, `fp`, `fn`, `tp`, `row_count`, `accuracy` and `f1` per group. Works on streams too."""
-    label = F.col("label")
-    return _with_rates(scored.groupBy(*keys).agg(*confusion_sums(label, 1 - label)))
+    return _with_rates(scored.groupBy(*keys).agg(*confusion_sums("label", "1 - label")))
 
 
 def confusion_cells(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,13 +28,12 @@ def classification_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def metrics_of_thresholds(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    positives, negatives = F.col("positives"), F.col("negatives")
     figures = steps.groupBy(*keys).agg(
-        F.sum(positives).alias("positives"),
-        F.sum(negatives).alias("negatives"),
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
         roc_area().alias("auc"),
         pr_area().alias("pr_area"),
-        *confusion_sums(positives, negatives),
+        *confusion_sums("positives", "negatives"),
     )
     return _with_rates(figures)
 

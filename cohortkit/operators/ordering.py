@@ -63,9 +63,10 @@ class SlicedGroups:
         """
         rows = self.rows.withColumns({f"_{name}": amount for name, amount in amounts.items()})
         in_slice, local = self._in_slice(), {}
+        so_far, whole_slice = in_slice.rowsBetween(_FIRST, 0), in_slice.rowsBetween(_FIRST, _LAST)
         for name in amounts:
-            local[f"{name}_running"] = F.sum(f"_{name}").over(in_slice.rowsBetween(_FIRST, 0))
-            local[f"{name}_total"] = F.sum(f"_{name}").over(in_slice.rowsBetween(_FIRST, _LAST))
+            total = F.sum(f"_{name}")
+            local[f"{name}_running"], local[f"{name}_total"] = total.over(so_far), total.over(whole_slice)
             local[f"{name}_next"] = F.lead(f"_{name}").over(in_slice)
         totals = rows.withColumns(local)
         if self.is_cut is not None:

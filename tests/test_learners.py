@@ -243,7 +243,8 @@ def test_models_are_the_same_on_the_plans_for_large_tables(spark, training, monk
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 100)
     monkeypatch.setattr(forest, "BUNDLE_ROWS", 150)
-    monkeypatch.setattr(forest, "TOP_NODES_PER_WAVE", 60)
+    monkeypatch.setattr(forest, "TOP_CELLS_PER_WAVE", 500)
+    monkeypatch.setattr(forest, "SHARDS_PER_BLOCK", 2)
     monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 4)
     with training_set(spark, features, labels) as scattered:
         assert scattered.shards.table.count() > scattered.shards.partitions == 5
