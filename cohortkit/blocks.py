@@ -25,7 +25,7 @@ Block = tuple[int, Any]
 
 BLOCK_SCHEMA = StructType().add("key", IntegerType()).add("payload", BinaryType())
 # Partial results of up to this size in all are fetched as they are. Larger ones are merged by a shuffle.
-MAX_FETCH_BYTES = 4 << 20
+MAX_FETCH_BYTES = 16 << 20
 # No task merges more partial results of one key than this.
 MAX_FAN_IN = 256
 

@@ -14,6 +14,11 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(isnan(`{name}`), NULL, `{name}`)") for name in floats})
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates of columns skip it, but it gives even an empty table one group."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def finite(value: Column) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
     number = value.cast("double")

@@ -17,5 +17,6 @@ def cells_of(columns: Sequence[str]) -> Column:
     return F.posexplode(vector_of(columns)).alias("position", "value")
 
 
-def name_at(names: Sequence[Hashable], position: str = "position") -> Column:
-    return F.get(F.lit(list(names)), position)
+def item_at(items: Sequence[Hashable], position: str = "position") -> Column:
+    """The entry of a short constant list that the column `position` points to."""
+    return F.get(F.lit(list(items)), position)

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortkit.arrays import Batches, map_batches, to_lists, to_matrix
 from cohortkit.cluster import checkpoint
-from cohortkit.functions.vectors import name_at, vector_of
+from cohortkit.functions.vectors import item_at, vector_of
 from cohortkit.learning import trees
 from cohortkit.learning.models import Layers, Link, Model, apply_scales
 from cohortkit.operators.scaling import Scale
@@ -68,7 +68,7 @@ def score_by_fold(
     return (
         _apply(rows, steps, len(models), raw, carried)
         .select(*carried, F.posexplode(_OUTPUTS).alias("_slot", "score"))
-        .select(name_at(list(models), "_slot").alias(name), *carried, "score")
+        .select(item_at(list(models), "_slot").alias(name), *carried, "score")
     )
 
 

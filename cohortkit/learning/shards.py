@@ -85,7 +85,8 @@ class Shards:
 
     def side_by_side(self, train: Callable[[list[Item]], list[Result]], items: Sequence[Item]) -> list[Result]:
         """Train all items together, or in concurrent groups if one pass would leave task slots idle."""
-        groups = max(1, min(len(items), task_slots(self.spark) // self.partitions, MAX_CONCURRENT_GROUPS))
+        room = min(MAX_CONCURRENT_GROUPS, max(1, task_slots(self.spark) // self.partitions))
+        groups = math.ceil(len(items) / math.ceil(len(items) / room))
         trained = concurrently(self.spark, train, [list(items[group::groups]) for group in range(groups)])
         return [trained[index % groups][index // groups] for index in range(len(items))]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortkit import protocol
 from cohortkit.cluster import concurrently, materialize, spread
 from cohortkit.functions.scores import prediction
-from cohortkit.functions.vectors import name_at
+from cohortkit.functions.vectors import item_at
 from cohortkit.learning.families import (
     ALL_FAMILIES,
     BOOSTING_FAMILY,
@@ -181,7 +181,7 @@ def logistic_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         fit_per_group(prepared, "clinic", LABEL, "screening_id", LOGISTIC_FAMILY.baseline)
         .select("clinic", F.posexplode("coefficients").alias("position", "coefficient"), "row_count")
-        .select("clinic", name_at(TERMS).alias("term"), "coefficient", "row_count")
+        .select("clinic", item_at(TERMS).alias("term"), "coefficient", "row_count")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit import protocol
 from cohortkit.functions.missing import nan_as_null, null_cells
 from cohortkit.functions.rules import failed_rules
-from cohortkit.functions.vectors import cells_of, name_at
+from cohortkit.functions.vectors import cells_of, item_at
 from cohortkit.operators.profile import pearson
 from cohortkit.protocol import FEATURES, LABEL, RECORD_COLUMNS, RECORD_VALUES
 from cohortkit.sources import deliveries, files
@@ -110,7 +110,7 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, output: str | N
             F.stddev_pop(value).alias("deviation"),
             pearson(value, F.col(LABEL)).alias("label_correlation"),
         )
-        .withColumn("feature", name_at(FEATURES))
+        .withColumn("feature", item_at(FEATURES))
         .drop("position")
     )
     stored = upsert_table(moments, OutputFolder.at(spark, output), "scaler_statistics", ["feature"])

@@ -6,31 +6,25 @@ folder resumes from the stored offsets and state, whether the last call ended or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortkit.cluster import task_slots
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import small_table
 from cohortkit.sources.versions import KeyedTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def catch_up(writer: DataStreamWriter, outputs: OutputFolder, name: str) -> None:
-    """Run until all input is processed. State never expires, so it is kept on disk unless the session says."""
-    settings = outputs.spark.conf
-    is_unset = settings.get(STATE_STORE_SETTING, None) is None
-    if is_unset:
-        settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
+    """Run until all input is processed."""
+    with _stream_defaults(outputs.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=outputs.path(f"_progress/{name}"))
-    finally:
-        if is_unset:
-            settings.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
@@ -59,3 +53,25 @@ def upsert_table(aggregates: DataFrame, outputs: OutputFolder, name: str, keys:
     table = KeyedTable(outputs, name, keys)
     catch_up(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert), outputs, name)
     return table.read() if table.exists() else small_table(outputs.spark, [], aggregates.schema.toDDL())
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a starting stream copies, wherever the session has none of its own.
+
+    State never expires here, so it is kept on disk. Adaptive execution cannot resize it, so it gets a
+    partition per task slot.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
