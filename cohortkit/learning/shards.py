@@ -23,7 +23,7 @@ from cohortkit.cluster import checkpoint, concurrently, task_slots
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MIN_PARTITION_ROWS = 16_000
+MIN_PARTITION_ROWS = 30_000
 TARGET_PARTITION_ROWS = 2_000_000
 MAX_PARTITIONS = 65_536
 MAX_SHARD_ROWS = 32_768

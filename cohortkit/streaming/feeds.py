@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +37,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     return spark.readStream.schema(FEED_SCHEMAS[name]).options(**limit).parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key, however far apart its copies arrive. There is no watermark for that reason.
 
     Spark sends every copy to the task that holds the key's state, so copies that arrive together are
@@ -52,4 +50,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].combine_chunks())
 
-    return map_batches(stream, drop_nearby_copies, stream.schema).dropDuplicates(list(keys))
+    # State compares keys bit by bit. Adding zero turns -0.0 into 0.0, which batch jobs treat as equal.
+    stream = stream.withColumns({name: F.col(name) + 0.0 for name, kind in stream[keys].dtypes if kind == "double"})
+    return map_batches(stream, drop_nearby_copies, stream.schema).dropDuplicates(keys)

@@ -94,7 +94,8 @@ def _screenings(dice: random.Random) -> list[dict]:
                 "occupation": dice.choice(TEXTS),
             }
         )
-    rows.append({"screening_id": -1, "received_at": START, "holdout": False, "clinic": "nothing clean"})
+    blank = {"received_at": START, "holdout": False, "clinic": "nothing clean"}
+    rows += [{"screening_id": -n, "weight": weight, **blank} for n, weight in enumerate([None, NAN, 0.0, -0.0], 1)]
     return _with_copies(dice, rows)
 
 

@@ -24,6 +24,13 @@ from tests.brute_force import logistic_fit, logistic_scores, pairwise_auc, stand
 from tests.support import SMALL_FAMILIES, run_sql, text_of
 
 
+@pytest.fixture
+def small_families(monkeypatch):
+    for name, family in zip(("FOREST", "LOGISTIC", "NETWORK", "BOOSTING"), SMALL_FAMILIES, strict=True):
+        for module in (training, tuning):
+            monkeypatch.setattr(module, f"{name}_FAMILY", family)
+
+
 def split_of(data_dir, split):
     rows = run_sql(data_dir, f"SELECT * FROM feature_rows WHERE split = '{split}' ORDER BY row_id").to_pandas()
     return np.stack(rows.features), rows.cardio.to_numpy()
@@ -84,6 +91,16 @@ def test_the_logistic_baseline_reports_fold_means_and_test_metrics(spark, odd, t
     assert header.split(",") == ["model", *METRICS] and list(map(float, line.split(",")[1:])) == found
 
 
+@pytest.mark.parametrize("job", [training.mlp_baseline, training.gradient_boosting_baseline])
+@pytest.mark.usefixtures("small_families")
+def test_iterative_baselines_predict_held_out_rows_and_their_saved_copies_alike(spark, sample, tmp_path, job):
+    report = job(spark, sample, tmp_path).first()
+    saved = load_models(spark, tmp_path, [model_name(BASELINE, report.model)])
+    (reloaded,) = training.holdout_metrics(spark, sample, saved).values()
+    assert min(report.cv_auc_mean, report.test_auc) > 0.7
+    assert reloaded == pytest.approx((report.test_acc, report.test_f1, report.test_auc))
+
+
 def test_the_penalty_path_follows_the_minimisers(spark, sample):
     (features, labels), (test_features, test_labels) = split_of(sample, "train"), split_of(sample, "test")
     path = training.logistic_penalty_path(spark, sample).toPandas()
@@ -187,6 +204,21 @@ def test_a_search_rates_every_candidate_and_tests_only_the_winner(spark, sample)
     assert report.test_auc[winner] == pytest.approx(pairwise_auc(test_labels, scores))
 
 
+@pytest.mark.parametrize(
+    ("job", "parameter", "values"),
+    [
+        (tuning.tune_random_forest, "max_depth", {3, None}),
+        (tuning.tune_mlp, "hidden_layer_sizes", {"16", "16,8"}),
+        (tuning.tune_gradient_boosting, "l2_regularization", {0.0, 2.0}),
+    ],
+)
+@pytest.mark.usefixtures("small_families")
+def test_searches_report_their_parameters_and_a_useful_winner(spark, sample, job, parameter, values):
+    report = job(spark, sample).collect()
+    assert {row[parameter] for row in report} == values
+    assert max(report, key=lambda row: row.cv_auc_mean).test_auc > 0.7
+
+
 def test_tuning_all_families_ranks_and_saves_the_winners(spark, odd, tmp_path):
     report = tuning.tune_all_models(spark, odd, tmp_path, SMALL_FAMILIES).toPandas()
     assert report.position.tolist() == [1, 2, 3, 4] and report.test_auc.is_monotonic_decreasing
