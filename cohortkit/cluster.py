@@ -75,9 +75,9 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every task slot a share of a scan with few partitions, ahead of costly per-row work."""
+    """Give every task slot a share of a stream, or of a scan with few partitions, ahead of costly per-row work."""
     slots = task_slots(scan.sparkSession)
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() > slots else scan.repartition(slots)
+    return scan.repartition(slots) if scan.isStreaming or scan.rdd.getNumPartitions() <= slots else scan
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

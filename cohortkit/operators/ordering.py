@@ -76,6 +76,10 @@ class SlicedGroups:
     def where(self, condition: Column) -> SlicedGroups:
         return replace(self, rows=self.rows.where(condition))
 
+    def materialized(self) -> SlicedGroups:
+        """Compute the steps so far once, for several uses."""
+        return replace(self, rows=materialize(self.rows))
+
     def slice_maxima(self, value: Column) -> DataFrame:
         """The rows with the highest `value` of their slice. Those of each whole group are among them."""
         highest = F.max(value).over(self._in_slice().rowsBetween(_FIRST, _LAST))

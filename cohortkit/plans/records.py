@@ -18,7 +18,7 @@ from cohortkit.operators.joins import lookup
 from cohortkit.plans.inputs import read_deliveries
 from cohortkit.protocol import ID, LABEL, MEASURES, RECORD_COLUMNS, RECORD_VALUES
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.record_files import QUARANTINE_COLUMNS, parse_record_files, validate_record_files
+from cohortkit.sources.record_files import QUARANTINE_COLUMNS, blank_good_lines, parse_record_files, validate_files
 from cohortkit.sources.tables import read_records, read_table
 from cohortkit.sources.versions import VersionedTable
 
@@ -28,14 +28,14 @@ AUDIT_REPORT = "data_audit.csv"
 def ingest_patient_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load delivered record files into the table `patients`, and quarantine refused files and bad lines."""
     outputs = OutputFolder.at(spark, output)
-    parsed = materialize(parse_record_files(read_deliveries(spark, folder)))
+    parsed = materialize(blank_good_lines(parse_record_files(read_deliveries(spark, folder))))
     outputs.write_table("quarantine.parquet", parsed.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS))
     return outputs.write_table("patients.parquet", parsed.where(F.isnull("reason")).select("file_id", *RECORD_COLUMNS))
 
 
 def validate_patient_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each delivered file whether it would load, and how many of its lines are good and bad."""
-    return validate_record_files(read_deliveries(spark, folder))
+    return validate_files(read_deliveries(spark, folder))
 
 
 def data_audit_report(spark: SparkSession, source: str | DataFrame, output: str | None = None) -> DataFrame:

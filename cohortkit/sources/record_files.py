@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.cluster import spread
 from cohortkit.functions.text import column_index, field_at, header_names, lines_of
-from cohortkit.protocol import ID, RECORD_COLUMNS, RECORD_TYPES
+from cohortkit.protocol import RECORD_COLUMNS, RECORD_TYPES
 from cohortkit.sources.deliveries import explode_lines
 from cohortkit.sources.tables import NULL_SPELLINGS, RECORD_SEPARATOR
 
@@ -26,10 +26,22 @@ def parse_record_files(deliveries: DataFrame) -> DataFrame:
     `reason` is null for a good line and otherwise says what is wrong with the line or its file.
     """
     is_reported = _is_data_line() | (F.col("status") != "ok")
-    return _judge_lines(deliveries).where(is_reported).select(*QUARANTINE_COLUMNS, *RECORD_COLUMNS)
+    numbers = F.regexp_replace("record", "|".join(filter(None, NULL_SPELLINGS)), "")
+    schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+    return (
+        _judge_lines(deliveries)
+        .where(is_reported)
+        .withColumn("values", F.from_csv(F.when(F.isnull("reason"), numbers), schema, {"sep": ";"}))
+        .select(*QUARANTINE_COLUMNS, "values.*")
+    )
+
+
+def blank_good_lines(parsed: DataFrame) -> DataFrame:
+    """Keep a line's text only where it has a `reason`, so that good records are not stored twice."""
+    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
-def validate_record_files(deliveries: DataFrame) -> DataFrame:
+def validate_files(deliveries: DataFrame) -> DataFrame:
     """One row per file: its `status`, the lacking or repeated columns, and its good and bad lines."""
     return (
         _judge_lines(deliveries)
@@ -67,23 +79,28 @@ def _judge_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def _judge_lines(deliveries: DataFrame) -> DataFrame:
-    """Every line, headers and empty ones included, and one row per refused file."""
-    null_spellings = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
-    texts, values, checks = {}, {}, []
-    for position, (name, kind) in enumerate(RECORD_TYPES.items()):
-        text = f"{name}_text"
-        texts[text] = field_at(F.col("fields"), F.expr(f"indexes[{position}]"))
-        # Matching first spares the cast its failures, each of which costs as much as many lines.
-        values[name] = F.expr(rf"if({text} RLIKE r'\A{NUMBER_PATTERNS[kind]}\z', {kind}({text}), NULL)")
-        checks.append(f"WHEN {name} IS NULL AND {text} NOT IN ({null_spellings}) THEN 'malformed_value: {name}'")
-    reason = f"""CASE WHEN status != 'ok' THEN concat_ws(': ', status, bad_columns)
-                      WHEN size(fields) != field_count THEN 'wrong_field_count'
-                      {" ".join(checks)}
-                      WHEN {ID} IS NULL THEN 'missing_id' END"""
+    """Every line, headers and empty ones included, and one row per refused file.
+
+    `record` joins a line's 13 record fields in their standard order, which starts with the id.
+    """
+    texts = F.transform("indexes", lambda index: field_at(F.col("fields"), index))
+    reason = (
+        F.when(F.col("status") != "ok", F.concat_ws(": ", "status", "bad_columns"))
+        .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
+        .when(F.substring_index("record", ";", 1).isin(*NULL_SPELLINGS), "missing_id")
+        .otherwise(F.concat(F.lit("malformed_value: "), _first_malformed(F.col("record"))))
+    )
     return (
         explode_lines(_judge_headers(spread(deliveries)))
         .withColumn("fields", F.split("line", RECORD_SEPARATOR))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", F.expr(reason))
+        .withColumn("record", F.concat_ws(";", texts))
+        .withColumn("reason", reason)
     )
+
+
+def _first_malformed(record: Column) -> Column:
+    """The name of the first malformed one of the 13 joined fields, or null. A good line costs a single match."""
+    fields = [f"(?:{'|'.join((NUMBER_PATTERNS[kind], *NULL_SPELLINGS))})" for kind in RECORD_TYPES.values()]
+    good_start = "".join(f"(?:{field};" for field in fields) + ")?" * len(fields)
+    position = F.regexp_count(F.regexp_extract(record, rf"\A{good_start}", 0), F.lit(";"))
+    return F.when(~record.rlike(rf"\A{';'.join(fields)}\z"), F.get(F.lit(list(RECORD_COLUMNS)), position))

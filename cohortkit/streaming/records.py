@@ -13,7 +13,7 @@ from cohortkit.operators.profile import pearson
 from cohortkit.protocol import FEATURES, LABEL, RECORD_COLUMNS, RECORD_VALUES
 from cohortkit.sources import deliveries, files
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.record_files import parse_record_files
+from cohortkit.sources.record_files import blank_good_lines, parse_record_files
 from cohortkit.sources.tables import small_table, table_path
 from cohortkit.streaming.feeds import MAX_BATCH_BYTES, first_arrivals, read_feed
 from cohortkit.streaming.sinks import append_or_quarantine, upsert_table
@@ -30,11 +30,8 @@ def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = N
         arriving = read_feed(spark, folder, "patient_files")
     else:
         arriving = deliveries.read_folder(spark, folder, streaming=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    judged = (
-        protocol.with_derived_features(parse_record_files(arriving))
-        .withColumn("reason", F.coalesce("reason", _implausibility()))
-        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-    )
+    extended = protocol.with_derived_features(parse_record_files(arriving))
+    judged = blank_good_lines(extended.withColumn("reason", F.coalesce("reason", _implausibility())))
     accepted = append_or_quarantine(judged, OutputFolder.at(spark, output), "ingested_records")
     return accepted.select("file_id", *RECORD_COLUMNS, "age_years", "bmi")
 
