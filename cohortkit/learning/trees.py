@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches, map_batches, offsets_of, runs_of, to_lists
@@ -106,19 +107,32 @@ class Trees(NamedTuple):
         return value[reached].reshape(len(roots), len(features))
 
 
+class _Portions:
+    """The parts of some ensembles in consecutive runs of about PORTION_BYTES. The run fetched last is kept."""
+
+    def __init__(self, table: DataFrame, parts: Sequence[Row]):
+        runs = runs_of([part.node_count * BYTES_PER_NODE for part in parts], PORTION_BYTES)
+        self.bounds = [(parts[run[0]], parts[run[-1]]) for run in runs]
+        self.table = table
+        self.fetch = lru_cache(maxsize=1)(partial(_fetch, table))
+
+
 @dataclass(frozen=True)
 class StoredTrees:
-    """Trees that are too large to hold at once. They stay in `table` as rows of (`part`, `payload`)."""
+    """An ensemble that stays in a table, because it and its fellows there are too large to hold at once."""
 
-    table: DataFrame
+    source: _Portions
+    owner: int | str
     tree_count: int
-    nodes_by_part: dict[int, int]
+
+    @property
+    def table(self) -> DataFrame:
+        return self.source.table.where(F.col("owner") == self.owner).select("part", "payload")
 
     def portions(self) -> Iterator[Trees]:
-        """Consecutive runs of the trees, of about PORTION_BYTES each."""
-        parts = sorted(self.nodes_by_part)
-        for run in runs_of([self.nodes_by_part[part] * BYTES_PER_NODE for part in parts], PORTION_BYTES):
-            yield _joined(self.table.where(F.col("part").between(parts[run[0]], parts[run[-1]])).toArrow())
+        for first, last in self.source.bounds:
+            if first.owner <= self.owner <= last.owner:
+                yield self.source.fetch(first, last)[self.owner]
 
 
 def describe_parts(blocks: DataFrame) -> DataFrame:
@@ -156,24 +170,26 @@ def unpack_trees(rows: DataFrame) -> DataFrame:
     return rows.withColumn("trees", unpack("payload")).drop("payload")
 
 
-def gather_trees(table: DataFrame, key: str) -> dict[Hashable, Trees | StoredTrees]:
-    """The ensembles in rows of (`key`, `part`, `tree_count`, `node_count`, `payload`).
-
-    They are fetched if they fit one portion together, and otherwise left where they are.
-    """
-    nodes, counts = defaultdict(dict), defaultdict(int)
-    for owner, part, tree_count, node_count in table.select(key, "part", "tree_count", "node_count").collect():
-        nodes[owner][part] = node_count
-        counts[owner] += tree_count
-    if sum(sum(parts.values()) for parts in nodes.values()) * BYTES_PER_NODE > PORTION_BYTES:
-        return {
-            owner: StoredTrees(table.where(F.col(key) == owner).select("part", "payload"), counts[owner], parts)
-            for owner, parts in nodes.items()
-        }
-    fetched = table.select(key, "part", "payload").toArrow()
-    owners = np.array(fetched[key].to_pylist())
-    return {owner: _joined(fetched.filter(owners == owner)) for owner in nodes}
-
-
-def _joined(parts: pa.Table) -> Trees:
-    return Trees(*map(np.concatenate, zip(*from_payloads(parts.sort_by("part")["payload"]), strict=True)))
+def gather_trees(table: DataFrame) -> dict[int | str, Trees | StoredTrees]:
+    """The ensembles in rows with the columns of PART_SCHEMA. They are fetched only if they fit one portion."""
+    parts = sorted(table.select("owner", "part", "tree_count", "node_count").collect())
+    portions, counts = _Portions(table, parts), Counter()
+    if len(portions.bounds) == 1:
+        return portions.fetch(*portions.bounds[0])
+    for part in parts:
+        counts[part.owner] += part.tree_count
+    return {owner: StoredTrees(portions, owner, count) for owner, count in counts.items()}
+
+
+def _fetch(table: DataFrame, first: Row, last: Row) -> dict[int | str, Trees]:
+    """By owner, the trees of the parts from `first` to `last`."""
+    owner, part = F.col("owner"), F.col("part")
+    wanted = (
+        table.where(owner.between(first.owner, last.owner))
+        .where(((owner > first.owner) | (part >= first.part)) & ((owner < last.owner) | (part <= last.part)))
+        .select("owner", "part", "payload")
+    )
+    fetched, pieces = wanted.toArrow().sort_by("part"), defaultdict(list)
+    for key, trees in zip(fetched["owner"].to_pylist(), from_payloads(fetched["payload"]), strict=True):
+        pieces[key].append(trees)
+    return {key: Trees(*map(np.concatenate, zip(*own, strict=True))) for key, own in pieces.items()}

@@ -87,7 +87,7 @@ def models_of(rows: DataFrame) -> dict[str, Model]:
         raise ValueError(f"More than {MAX_LAYER_WEIGHTS} weights in {', '.join(oversized)}")
     bodies = {head.model_name: Layers.from_records(head.layers) for head in heads if head.layers}
     if len(bodies) < len(heads):
-        bodies |= gather_trees(pack_trees(rows.where("size(trees) > 0")), "model_name")
+        bodies |= gather_trees(pack_trees(rows.where("size(trees) > 0")).withColumnRenamed("model_name", "owner"))
     return {
         head.model_name: Model(
             head.model, bodies[head.model_name], head.base_margin, [Scale(**s.asDict()) for s in head.scaling]

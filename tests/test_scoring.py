@@ -63,6 +63,17 @@ def test_a_forest_too_large_to_hold_is_scored_and_saved_in_portions(spark, odd,
     assert_same_rows(score(rows, models), expected)
 
 
+def test_portions_may_end_in_the_middle_of_any_ensemble(spark, odd, tmp_path, monkeypatch):
+    rows, names = holdout_rows(spark, odd), ["r1_random_forest", "r1_hist_gradient_boosting"]
+    models = model_store.load_models(spark, odd, names)
+    expected = score(rows, models).toArrow()
+    monkeypatch.setattr(model_store, "NODES_PER_PART", 200)
+    monkeypatch.setattr(trees, "PORTION_BYTES", min(model.body.nbytes for model in models.values()) * 2 // 3)
+    for model in models.values():
+        model_store.save_model(OutputFolder.at(spark, tmp_path), BASELINE, model)
+    assert_same_rows(score(rows, model_store.load_models(spark, tmp_path, names)), expected)
+
+
 def test_diagnostics_cover_all_eight_models(spark, odd, saved, tmp_path):
     tested = [row for row in read_rows(odd, "feature_rows") if row["split"] == "test"]
     labels = np.array([row["cardio"] for row in tested])
