@@ -10,13 +10,12 @@ from typing import Any
 
 import numpy as np
 
-from cohortkit.learning.boosted_tree import BoostingSettings
 from cohortkit.learning.boosting import train_boosting
 from cohortkit.learning.forest import train_forests
-from cohortkit.learning.gini import ForestSettings
-from cohortkit.learning.logistic import LogisticSettings, train_logistic
+from cohortkit.learning.logistic import train_logistic
 from cohortkit.learning.models import Model
-from cohortkit.learning.network import NetworkSettings, train_networks
+from cohortkit.learning.network import train_networks
+from cohortkit.learning.settings import BoostingSettings, ForestSettings, LogisticSettings, NetworkSettings
 from cohortkit.learning.shards import Shards
 from cohortkit.learning.training_set import NO_FOLD, Fit, TrainingSet
 from cohortkit.protocol import BOOSTING, FOREST, LOGISTIC, NETWORK
@@ -52,6 +51,7 @@ class Family:
         return self.fit(training, [settings], [NO_FOLD])[0][NO_FOLD]
 
 
+# The study's baseline settings, search grids and numbers of candidates.
 FOREST_FAMILY = Family(
     FOREST,
     train_forests,

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortkit.arrays import indexes_by_value, to_matrix
 from cohortkit.blocks import Block
 from cohortkit.cluster import checkpoint, materialize, ship_package, task_slots
-from cohortkit.learning.logistic import LogisticSettings, Newton, Points, loss_terms, minimize
+from cohortkit.learning.logistic import Newton, Points, loss_terms, minimize
+from cohortkit.learning.settings import LogisticSettings
 from cohortkit.learning.shards import Shards
 from cohortkit.learning.training_set import balanced_weights
 from cohortkit.operators.joins import lookup

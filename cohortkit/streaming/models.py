@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cohortkit import protocol
 from cohortkit.blocks import Block
 from cohortkit.functions.scores import prediction
-from cohortkit.learning.logistic import LogisticSettings, Newton, Points, linear_model, loss_terms, minimize
+from cohortkit.learning.logistic import Newton, Points, linear_model, loss_terms, minimize
 from cohortkit.learning.scoring import score
+from cohortkit.learning.settings import LogisticSettings
 from cohortkit.learning.shards import Shards
 from cohortkit.operators.sampling import TRAIN
 from cohortkit.plans.inputs import holdout_rows

@@ -11,11 +11,9 @@ import pytest
 
 from cohortkit import blocks
 from cohortkit.learning import binning, boosting, forest, gini, network, shards
-from cohortkit.learning.boosted_tree import BoostingSettings
 from cohortkit.learning.families import ALL_FAMILIES, BOOSTING_FAMILY, FOREST_FAMILY, LOGISTIC_FAMILY, NETWORK_FAMILY
-from cohortkit.learning.gini import ForestSettings
-from cohortkit.learning.logistic import LogisticSettings, coefficients_of
-from cohortkit.learning.network import NetworkSettings
+from cohortkit.learning.logistic import coefficients_of
+from cohortkit.learning.settings import BoostingSettings, ForestSettings, LogisticSettings, NetworkSettings
 from cohortkit.learning.training_set import NO_FOLD, Shard, TrainingSet
 from tests import brute_force
 
@@ -52,6 +50,21 @@ def scores(model, features):
     return model.link(sum(portion.output(features) for portion in model.body.portions()))
 
 
+@pytest.mark.parametrize(
+    ("kind", "name", "value"),
+    [
+        (LogisticSettings, "c", 0.0),
+        (ForestSettings, "max_depth", 0),
+        (ForestSettings, "max_features", "all"),
+        (NetworkSettings, "learning_rate_init", float("nan")),
+        (BoostingSettings, "max_leaf_nodes", 33),
+    ],
+)
+def test_unusable_settings_are_refused_by_name(kind, name, value):
+    with pytest.raises(ValueError, match=name):
+        kind(**{name: value})
+
+
 def test_every_fit_withholds_a_stratified_tenth_of_its_own_rows(training):
     for fold, subset in training.subsets.items():
         rows = rows_of(training, fold)
