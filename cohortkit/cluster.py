@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.sources import files
 
@@ -30,17 +32,11 @@ _shipped_to = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    with _setup_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="cohortkit-")
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return folder
+    """The folder that every executor can reach.
+
+    Where the setting is missing, the application's scratch folder in the warehouse stands in for it.
+    """
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or _scratch_folder(spark)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,26 +46,47 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for intermediate data, in a folder that this application creates and removes at its end."""
-    with _setup_lock:
-        shared = shared_folder(spark)
-        if shared not in _scratch_folders:
-            _scratch_folders[shared] = files.temporary_subfolder(spark, shared)
-        return files.join(_scratch_folders[shared], _unique(purpose))
+    return files.join(_scratch_folder(spark), _unique(purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@dataclass(frozen=True)
+class ScratchTable:
+    """Materialized rows whose size is known, and whose files a loop can release once they are superseded."""
+
+    rows: DataFrame
+    size: int
+    totals: dict[str, Any]
+    release: Callable[[], None]
+
+    @classmethod
+    def write(cls, rows: DataFrame, **totals: Column) -> ScratchTable:
+        """The aggregates `totals` are taken while the rows are written, without a pass of their own."""
+        spark, seen = rows.sparkSession, Observation()
+        path = scratch_path(spark, "table")
+        aggregates = [total.alias(name) for name, total in {**totals, "size": F.count("*")}.items()]
+        stored = _store(rows.observe(seen, *aggregates), path)
+        return cls(stored, seen.get["size"], seen.get, lambda: files.remove(spark, path))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeps the partitions as they are. Quicker for few rows and slower for many."""
-    shared_folder(rows.sparkSession)
+    prepare_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Send checkpoints to the scratch folder, so that none outlives the application."""
+    with _setup_lock:
+        folder = _scratch_folder(spark)
+        if folder.rpartition("/")[2] not in (spark.sparkContext.getCheckpointDir() or ""):
+            spark.sparkContext.setCheckpointDir(folder)
+
+
 def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -104,6 +121,26 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    parent = spark.conf.get(SHARED_FOLDER_SETTING, None) or _shared_warehouse(spark)
+    with _setup_lock:
+        if parent not in _scratch_folders:
+            _scratch_folders[parent] = files.temporary_subfolder(spark, parent)
+        return _scratch_folders[parent]
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlsplit(warehouse).scheme in ("", "file") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return warehouse
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _unique(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 

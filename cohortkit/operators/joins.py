@@ -1,4 +1,4 @@
-"""An equi-join for a large table in which a few keys may hold much of the data."""
+"""Equi-joins for a large table in which a few keys may hold much of the data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.cluster import ScratchTable
+
+MAX_BROADCAST_ROWS = 4_000_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 4_096
@@ -15,6 +18,11 @@ PROBE_FRACTION = 0.01
 _SALT = "_salt"
 
 
+def broadcast_if_small(table: ScratchTable) -> DataFrame:
+    """The rows of a table of a few numeric columns: broadcast if they are few, else left to a shuffle join."""
+    return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to `table`, which has few rows per `key`, as an inner, left, semi or anti join.
 

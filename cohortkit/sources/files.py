@@ -48,6 +48,12 @@ def create_empty(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application made under a name of its own choosing."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def temporary_subfolder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder inside `parent`. That folder alone goes when the application ends."""
     folder = join(parent, f"scratch-{uuid.uuid4().hex}")

@@ -8,10 +8,12 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from cohortkit import cluster
 from cohortkit.learning.shard_state import ShardState
 from cohortkit.plans.inputs import training_set
+from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
 from tests.support import with_settings
 
@@ -23,9 +25,23 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(path.startswith(shared.as_uri()) for path in stored.inputFiles())
 
 
+def test_checkpoints_lie_in_the_scratch_folder_that_goes_with_the_application(spark):
+    assert cluster.checkpoint(spark.range(5)).count() == 5
+    assert list(Path(cluster.scratch_path(spark, "any")).parent.glob("*/rdd-*/part-*"))
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_a_scratch_table_knows_its_totals_and_releases_its_files(spark, size):
+    table = cluster.ScratchTable.write(spark.range(size).distinct(), odd=F.count_if(F.col("id") % 2 == 1))
+    assert (table.size, table.totals["odd"], table.rows.count()) == (size, size // 2, size)
+    paths = table.rows.inputFiles()
+    table.release()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.conf = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=cluster.SHARED_FOLDER_SETTING):
         cluster.shared_folder(session)
