@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,8 @@ from cohortkit.streaming import models as model_streams
 from cohortkit.streaming import monitoring
 from cohortkit.streaming import records as record_streams
 
+Job = Callable[..., DataFrame]
+
 JOB_MODULES = (
     records,
     features,
@@ -32,18 +36,18 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that need only a session and an input path."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of the modules that need only a session and an input path."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    parser = _parser(modules)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -59,18 +63,21 @@ def _is_job(function: Callable) -> bool:
     return not function.__name__.startswith("_") and len(required) == 2 and required[0] == "spark"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortkit", description="Binary classification studies on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    named = jobs(modules)
+    parser = argparse.ArgumentParser(prog="cohortkit", description="Run data jobs on Spark.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="describe every job").set_defaults(command=_list_jobs)
+    commands.add_parser("list", help="describe every job").set_defaults(command=partial(_list_jobs, named))
 
     single = commands.add_parser("run", help="run one job and show the start of its result")
-    single.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")
+    single.add_argument("job", choices=named, metavar="job", help="a name from `list`")
     single.add_argument("input", help="the data folder, or the records for a job that reads nothing else")
     single.add_argument("--output", help="the folder for the job's tables and reports")
-    single.set_defaults(command=_run_job)
+    single.set_defaults(command=partial(_run_job, named))
+    if study not in modules:
+        return parser
 
     whole = commands.add_parser("study", help="run the study from raw records to the final comparison")
     whole.add_argument("input", help="a ;-separated file, a Parquet table or a data folder")
@@ -83,13 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
+def _list_jobs(named: Mapping[str, Job], _: argparse.Namespace) -> None:
+    for name, job in named.items():
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    spark, job = build_session(options.master), jobs()[options.job]
+def _run_job(named: Mapping[str, Job], options: argparse.Namespace) -> None:
+    spark, job = build_session(options.master), named[options.job]
     if "output" in inspect.signature(job).parameters:
         result = job(spark, options.input, output=options.output)
     else:
