@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortkit.cluster import ship_package
+from cohortkit.workers import tune_worker
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,19 +26,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: Str
     return rows.mapInArrow(run, schema)
 
 
-@cache
-def tune_worker() -> None:
-    """Prepare a Python worker, once, for many short tasks."""
-    # A full garbage collection follows every task, and scanning the imported modules outlasts a short one.
-    gc.freeze()
-    reuse_memory()
-
-
-def reuse_memory() -> None:
-    """Free one large buffer, after which the C allocator stops mapping fresh pages for every mid-sized array."""
-    np.empty(30 << 20, np.uint8)
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long number arrays as a matrix. Null entries become NaN."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import starmap
 from typing import Any
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from cohortkit.arrays import Batches, map_batches, tune_worker
+from cohortkit.arrays import Batches, map_batches
 from cohortkit.cluster import ship_package, task_slots
+from cohortkit.workers import tune_worker
 
 Block = tuple[int, Any]
 
@@ -78,11 +80,35 @@ def group_blocks(
     return blocks.repartitionById(partitions, F.col(by)).groupBy(by).applyInArrow(run, BLOCK_SCHEMA)
 
 
+@contextmanager
+def pinned(blocks: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """Blocks with one row per key, cached where `meet_blocks` sends that key, so that they are shuffled only once."""
+    placed = blocks.repartitionById(partitions, F.col("key")).persist()
+    try:
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
+
+
+def meet_blocks(
+    placed: DataFrame, blocks: DataFrame, work: Callable[[int, Any, list[Any]], Iterable[Block]], partitions: int
+) -> DataFrame:
+    """The blocks that `work` makes of each key, its `pinned` payload and its few payloads in `blocks`."""
+
+    def run(held: pa.Table, arrived: pa.Table) -> pa.Table:
+        ((key, payload),) = decode(held.to_batches())
+        return pa.Table.from_batches(starmap(encode, work(key, payload, list(from_payloads(arrived["payload"])))))
+
+    sent = blocks.repartitionById(partitions, F.col("key"))
+    return placed.groupBy("key").cogroup(sent.groupBy("key")).applyInArrow(run, BLOCK_SCHEMA)
+
+
 def aggregate_blocks(
     blocks: DataFrame,
     summarize: Callable[[Any], Iterable[Block]],
     merge: Callable[[Any, Any], Any],
-    finish: Callable[[int, Any], Any],
+    finish: Callable[[int, Any], Any] = lambda _, total: total,
     *,
     partitions: int,
     summary_bytes: int,

@@ -9,6 +9,7 @@ from cohortkit.protocol import SEED
 
 # The leaves of a boosted tree are tracked as the bits of one integer.
 MAX_BOOSTED_LEAVES = 32
+MAX_FOREST_BINS = 32_768
 
 
 @dataclass(frozen=True)
@@ -24,17 +25,24 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A `max_depth` of None is unlimited. `max_features` is "sqrt", "log2" (rounded down) or None for all."""
+    """A `max_depth` of None is unlimited. `max_features` is "sqrt", "log2" (rounded down) or None for all.
+
+    A feature with more than `max_bins` distinct values is split only between that many quantiles. More bins cost
+    larger histograms, and from 256 on two bytes per value instead of one.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = None
     min_samples_leaf: int = 1
     min_samples_split: int = 2
     max_features: str | None = "sqrt"
+    max_bins: int = 255
     seed: int = SEED
 
     def __post_init__(self) -> None:
         _require_positive(self, "n_estimators", "max_depth", "min_samples_leaf")
+        if not 2 <= self.max_bins <= MAX_FOREST_BINS:
+            raise ValueError(f"max_bins must lie between 2 and {MAX_FOREST_BINS}")
         if self.max_features not in ("sqrt", "log2", None):
             raise ValueError(f"max_features must be 'sqrt', 'log2' or None, got {self.max_features!r}")
 
@@ -73,8 +81,7 @@ class BoostingSettings:
     """`max_iter` counts trees, and a `max_depth` of None is unlimited.
 
     A fit on more than `early_stopping_above` rows withholds a tenth of them, and ends once `patience`
-    trees in a row have not lowered their loss by more than `tolerance`. With `overlap`, a tree starts to
-    grow before the last few are finished.
+    trees in a row have not lowered their loss by more than `tolerance`.
     """
 
     learning_rate: float = 0.1
@@ -86,7 +93,6 @@ class BoostingSettings:
     early_stopping_above: int = 10_000
     patience: int = 10
     tolerance: float = 1e-7
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         _require_positive(self, "learning_rate", "max_iter", "max_depth", "min_samples_leaf", "patience")

@@ -10,20 +10,23 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
-from typing import Any, Self, TypeVar
+from typing import Any, NamedTuple, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches, to_matrix
-from cohortkit.blocks import Block, aggregate_blocks, decode, to_blocks
-from cohortkit.cluster import checkpoint, concurrently, task_slots
+from cohortkit.blocks import BLOCK_SCHEMA, Block, aggregate_blocks, decode, encode, to_blocks
+from cohortkit.cluster import checkpoint, concurrently, scratch_path, task_slots
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MIN_PARTITION_ROWS = 30_000
+# Partitions and their rows both grow with the square root of the table, until they reach the target size. Their
+# number never depends on the cluster.
+ROWS_PER_SQUARED_PARTITION = 8_000
 TARGET_PARTITION_ROWS = 2_000_000
 MAX_PARTITIONS = 65_536
 MAX_SHARD_ROWS = 32_768
@@ -35,11 +38,17 @@ def add_arrays(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[
     return [np.add(*pair, dtype=np.float64) for pair in zip(left, right, strict=True)]
 
 
+class _Origin(NamedTuple):
+    rows: DataFrame
+    layout: type
+    size: int
+
+
 class Shards:
     """A table of shards, cached over a checkpoint from which lost executors reload it. Use it in a `with`."""
 
-    def __init__(self, blocks: DataFrame, partitions: int):
-        self.spark, self.partitions = blocks.sparkSession, partitions
+    def __init__(self, blocks: DataFrame, partitions: int, origin: _Origin):
+        self.spark, self.partitions, self.size, self._origin = blocks.sparkSession, partitions, origin.size, origin
         self.table = checkpoint(blocks).persist()
 
     @classmethod
@@ -48,11 +57,11 @@ class Shards:
 
         The first is the array `features`, `width` long. Another, `keys`, must be a hash of the row's identity.
         """
-        to_fill_cluster = min(task_slots(rows.sparkSession), size // MIN_PARTITION_ROWS)
-        partitions = min(MAX_PARTITIONS, max(2, to_fill_cluster, math.ceil(size / TARGET_PARTITION_ROWS)))
-        shuffled = rows.select(*layout._fields).repartition(partitions, "keys").sortWithinPartitions("keys")
+        origin = _Origin(rows.select(*layout._fields), layout, size)
+        partitions = min(MAX_PARTITIONS, max(_fewest_partitions(size), math.isqrt(size // ROWS_PER_SQUARED_PARTITION)))
+        shuffled = origin.rows.repartition(partitions, "keys").sortWithinPartitions("keys")
         limit = min(MAX_SHARD_ROWS, MAX_SHARD_CELLS // max(width, 1))
-        return cls(to_blocks(shuffled, partial(_stack, layout, limit)), partitions)
+        return cls(to_blocks(shuffled, partial(_stack, layout, limit)), partitions, origin)
 
     def __enter__(self) -> Self:
         return self
@@ -64,12 +73,27 @@ class Shards:
         self.table.unpersist()
 
     def combined(self, combine: Callable[[Sequence[Any]], Any], at_once: int) -> Shards:
-        """New shards, each of which `combine` makes of up to `at_once` shards of one partition."""
+        """New shards in partitions of the target size. `combine` makes each of up to `at_once` old ones."""
 
         def run(batches: Batches) -> Iterator[Block]:
             return ((0, combine(shards)) for shards in batched((shard for _, shard in decode(batches)), at_once))
 
-        return Shards(to_blocks(self.table, run), self.partitions)
+        partitions = _fewest_partitions(self.size)
+        return Shards(to_blocks(self.table.coalesce(partitions), run), partitions, self._origin)
+
+    def dealt(self, tables: int, shards_per_table: int) -> list[DataFrame]:
+        """The rows again, in stored tables of shards whose members and order follow from the keys alone."""
+        rows, layout, _ = self._origin
+        shards, path = tables * shards_per_table, scratch_path(self.spark, "dealt")
+
+        def stack(members: pa.Table) -> pa.Table:
+            return pa.table(encode(members["key"][0].as_py(), _shard_of(layout, members.sort_by("keys"))))
+
+        numbered = rows.withColumn("key", F.pmod("keys", F.lit(shards)).cast("int"))
+        grouped = numbered.repartitionById(self.partitions, F.col("key")).groupBy("key")
+        blocks = grouped.applyInArrow(stack, BLOCK_SCHEMA).withColumn("table", F.col("key") % tables)
+        blocks.write.option("maxRecordsPerFile", 1).partitionBy("table").parquet(path)
+        return [self.spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/table={table}") for table in range(tables)]
 
     def aggregate(
         self,
@@ -91,15 +115,20 @@ class Shards:
         return [trained[index % groups][index // groups] for index in range(len(items))]
 
 
-def _stack(layout: type, limit: int, batches: Batches) -> Iterator[Block]:
-    def shard(rows: pa.Table) -> Block:
-        return 0, layout(to_matrix(rows["features"]), *(rows[name].to_numpy() for name in layout._fields[1:]))
+def _fewest_partitions(size: int) -> int:
+    return min(MAX_PARTITIONS, max(2, math.ceil(size / TARGET_PARTITION_ROWS)))
+
+
+def _shard_of(layout: type, rows: pa.Table) -> Any:
+    return layout(to_matrix(rows["features"]), *(rows[name].to_numpy() for name in layout._fields[1:]))
 
+
+def _stack(layout: type, limit: int, batches: Batches) -> Iterator[Block]:
     waiting = None
     for batch in batches:
         waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
         while len(waiting) >= limit:
-            yield shard(waiting[:limit])
+            yield 0, _shard_of(layout, waiting[:limit])
             waiting = waiting[limit:]
     if waiting:
-        yield shard(waiting)
+        yield 0, _shard_of(layout, waiting)

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Over TCP, every Python task waits 40 ms for an acknowledgement. The sockets' folder must have a short path.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
     # Recording the call site of every Column operation costs more than planning these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

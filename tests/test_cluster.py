@@ -65,10 +65,13 @@ def test_passes_survive_lost_caches_and_failed_tasks(spark, odd):
             raise RuntimeError("lost")
         yield 0, [np.array([size])]
 
-    with training_set(spark, odd) as training, ShardState(training.shards, lambda shard: len(shard.labels)) as state:
-        state.update(lambda size: 2 * size)
+    with (
+        training_set(spark, odd) as training,
+        ShardState(training.shards, lambda shard: len(shard.labels), lambda size: size) as state,
+    ):
+        state.update(lambda size, total: total + size)
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         from_shards = training.shards.aggregate(lambda shard: count_on_second_attempt(len(shard.labels)), 8)
-        from_state = state.aggregate(count_on_second_attempt, 8, lambda _, total: total)
+        from_state = state.aggregate(lambda _, total: count_on_second_attempt(total))
     assert 2 * from_shards[0][0] == from_state[0][0] == 2 * training.rows.count()
