@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,13 +38,6 @@ class Layers:
     def to_records(self) -> list[dict]:
         return [{"weights": weights.T.tolist(), "bias": bias.tolist()} for weights, bias in self.layers]
 
-    @property
-    def nbytes(self) -> int:
-        return sum(weights.nbytes + bias.nbytes for weights, bias in self.layers)
-
-    def portions(self) -> Iterator[Layers]:
-        yield self
-
     def output(self, features: np.ndarray) -> np.ndarray:
         """Every matrix product has the same padded shape, so that equal rows are rounded equally."""
         padded = np.pad(features, ((0, -len(features) % _ROWS_PER_PRODUCT), (0, 0)))
@@ -72,7 +65,8 @@ class Link(NamedTuple):
 class Model:
     """A classifier of scaled features. With `scales` it can score raw values as well.
 
-    `history` has one record per epoch or tree of an iterative fit, and is not saved.
+    `history` has one record per epoch or tree of an iterative fit, and is not saved. `votes` is the number of
+    trees in a forest whose body may hold some of them in several pieces.
     """
 
     family: str
@@ -80,7 +74,8 @@ class Model:
     base_margin: float = 0.0
     scales: Sequence[Scale] = ()
     history: Sequence[tuple] = ()
+    votes: int | None = None
 
     @property
     def link(self) -> Link:
-        return Link(self.base_margin, self.body.tree_count if self.family == FOREST else None)
+        return Link(self.base_margin, (self.votes or self.body.tree_count) if self.family == FOREST else None)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.arrays import indexes_by_value, to_matrix
 from cohortkit.blocks import Block
 from cohortkit.cluster import checkpoint, materialize, ship_package, task_slots
-from cohortkit.learning.logistic import Newton, Points, loss_terms, minimize
+from cohortkit.learning.logistic import Points, loss_terms, minimize, solver_for
 from cohortkit.learning.settings import LogisticSettings
 from cohortkit.learning.shards import Shards
 from cohortkit.learning.training_set import balanced_weights
@@ -71,7 +71,7 @@ def _fit_small(rows: DataFrame, group: str, settings: LogisticSettings, schema:
         features, labels = to_matrix(members["features"]), members["labels"].to_numpy()
         point = None
         if labels.min() < labels.max():
-            solver = Newton.for_settings(settings, features.shape[1])
+            solver = solver_for(settings, features.shape[1])
             weights = balanced_weights(np.bincount(labels))
             while not solver.done:
                 solver.update(loss_terms(features, labels, weights, solver.point))
@@ -86,7 +86,7 @@ def _fit_small(rows: DataFrame, group: str, settings: LogisticSettings, schema:
 def _fit_large(
     shards: Shards, class_sizes: Mapping[int, tuple[int, int]], settings: LogisticSettings, width: int
 ) -> Points:
-    solvers = {number: Newton.for_settings(settings, width) for number in class_sizes}
+    solvers = {number: solver_for(settings, width) for number in class_sizes}
 
     def evaluate(points: Points, shard: _GroupedShard) -> Iterator[Block]:
         for number, own in indexes_by_value(shard.groups):

@@ -1,39 +1,28 @@
 """Scoring rows with any number of models in one scan, without a shuffle.
 
-A pass broadcasts models of bounded size. A forest grows with its training data and may need several
-passes: its partial sums then travel with the rows from one checkpoint to the next.
+Models of bounded size are broadcast. A forest grows with its training data, so tasks read a large one part by
+part from the shared folder, for many rows at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Hashable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortkit.arrays import Batches, map_batches, to_lists, to_matrix
-from cohortkit.cluster import checkpoint
 from cohortkit.functions.vectors import item_at, vector_of
-from cohortkit.learning import trees
-from cohortkit.learning.models import Layers, Link, Model, apply_scales
-from cohortkit.operators.scaling import Scale
+from cohortkit.learning.models import Model, apply_scales
+from cohortkit.learning.trees import StoredTrees
 
-_OUTPUTS = "_outputs"
-
-
-class _Step(NamedTuple):
-    """Add one portion of a model to output `slot`, for the rows of `fold` or all; `link` ends the model."""
+# Stored trees are read once for this many bytes of rows.
+GATHERED_BYTES = 32 << 20
 
-    slot: int
-    fold: int | None
-    scales: Sequence[Scale]
-    portion: Layers | trees.Trees | None
-    link: Link | None
+_OUTPUTS = "_outputs"
 
 
 def score(
@@ -58,55 +47,39 @@ def score_by_fold(
             raise ValueError("Only models that carry their scaling can score raw values")
         rows = rows.withColumn("features", vector_of(raw)).drop(*raw)
     carried = [column for column in rows.columns if column != "features"]
-    context = rows.sparkSession.sparkContext
-    passes = _passes(_steps(models.values()))
-    steps = context.broadcast(next(passes))
-    for following in passes:
-        rows = checkpoint(_apply(rows, steps, len(models), raw, [*carried, "features"]))
-        steps.destroy()
-        steps = context.broadcast(following)
+    shared = rows.sparkSession.sparkContext.broadcast(list(models.values()))
+    is_stored = any(isinstance(model.body, StoredTrees) for by_fold in models.values() for model in by_fold.values())
+
+    def run(batches: Batches) -> Batches:
+        for batch in _gathered(batches) if is_stored else batches:
+            scores = _scores(batch, shared.value, raw)
+            lists = to_lists(scores.ravel(), np.full(len(scores), scores.shape[1]))
+            yield batch.select(carried).append_column(_OUTPUTS, lists)
+
+    schema = StructType([rows.schema[column] for column in carried]).add(_OUTPUTS, ArrayType(DoubleType()))
     return (
-        _apply(rows, steps, len(models), raw, carried)
+        map_batches(rows, run, schema)
         .select(*carried, F.posexplode(_OUTPUTS).alias("_slot", "score"))
         .select(item_at(list(models), "_slot").alias(name), *carried, "score")
     )
 
 
-def _steps(slots: Iterable[Mapping[int | None, Model]]) -> Iterator[_Step]:
+def _scores(batch: pa.RecordBatch, slots: Sequence[Mapping[int | None, Model]], raw: Sequence[str]) -> np.ndarray:
+    features, scores = to_matrix(batch["features"]), np.zeros((batch.num_rows, len(slots)))
     for slot, by_fold in enumerate(slots):
         for fold, model in by_fold.items():
-            for portion in model.body.portions():
-                yield _Step(slot, fold, model.scales, portion, None)
-            yield _Step(slot, fold, (), None, model.link)
-
-
-def _passes(steps: Iterable[_Step]) -> Iterator[list[_Step]]:
-    gathered, size = [], 0
-    for step in steps:
-        added = step.portion.nbytes if step.portion else 0
-        if size and added and size + added > trees.PORTION_BYTES:
-            yield gathered
-            gathered, size = [], 0
-        gathered.append(step)
-        size += added
-    yield gathered
-
-
-def _apply(rows: DataFrame, steps: Broadcast, slots: int, raw: Sequence[str], kept: list[str]) -> DataFrame:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            features = to_matrix(batch["features"])
-            resumed = _OUTPUTS in batch.schema.names
-            outputs = to_matrix(batch[_OUTPUTS]).copy() if resumed else np.zeros((len(features), slots))
-            for step in steps.value:
-                own = slice(None) if step.fold is None else np.flatnonzero(batch["fold"].to_numpy() == step.fold)
-                if step.link:
-                    outputs[own, step.slot] = step.link(outputs[own, step.slot])
-                else:
-                    inputs = apply_scales(step.scales, raw, features[own]) if raw else features[own]
-                    outputs[own, step.slot] += step.portion.output(np.ascontiguousarray(inputs))
-            lists = to_lists(pa.array(outputs.ravel()), np.full(len(outputs), slots))
-            yield batch.select(kept).append_column(_OUTPUTS, lists)
-
-    schema = StructType([rows.schema[column] for column in kept]).add(_OUTPUTS, ArrayType(DoubleType()))
-    return map_batches(rows, run, schema)
+            own = slice(None) if fold is None else np.flatnonzero(batch["fold"].to_numpy() == fold)
+            inputs = apply_scales(model.scales, raw, features[own]) if raw else features[own]
+            scores[own, slot] = model.link(model.body.output(np.ascontiguousarray(inputs)))
+    return scores
+
+
+def _gathered(batches: Batches) -> Batches:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(held.nbytes for held in waiting) >= GATHERED_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)

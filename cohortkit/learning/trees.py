@@ -1,28 +1,28 @@
-"""Ensembles of decision trees as flat arrays, held in memory or, if they are large, in a table."""
+"""Ensembles of decision trees as flat arrays, held in memory or, if they are large, in files."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches, map_batches, offsets_of, runs_of, to_lists
 from cohortkit.blocks import decode, from_payloads, to_payloads
-from cohortkit.cluster import ship_package
+from cohortkit.cluster import scratch_path, ship_package
 
 TREES_TYPE = "array<array<struct<feature int, threshold double, low int, high int, leaf double>>>"
 # A row holds some trees of the ensemble `owner`, as the payload of a block.
 PART_SCHEMA = "owner bigint, part bigint, tree_count bigint, node_count bigint, payload binary"
 
-# About the most model data that is ever fetched or broadcast at once.
-PORTION_BYTES = 96 << 20
+# Ensembles that come to more than this are neither fetched nor broadcast. Tasks read them from their files.
+MAX_BROADCAST_BYTES = 96 << 20
 BYTES_PER_NODE = 20
 
 _WALKS_PER_CHUNK = 32_768
@@ -71,9 +71,6 @@ class Trees(NamedTuple):
     def nbytes(self) -> int:
         return len(self.low) * BYTES_PER_NODE
 
-    def portions(self) -> Iterator[Trees]:
-        yield self
-
     def output(self, features: np.ndarray) -> np.ndarray:
         """The sum of the leaves that each row reaches, added in tree order."""
         starts = offsets_of(self.sizes)
@@ -107,32 +104,23 @@ class Trees(NamedTuple):
         return value[reached].reshape(len(roots), len(features))
 
 
-class _Portions:
-    """The parts of some ensembles in consecutive runs of about PORTION_BYTES. The run fetched last is kept."""
-
-    def __init__(self, table: DataFrame, parts: Sequence[Row]):
-        runs = runs_of([part.node_count * BYTES_PER_NODE for part in parts], PORTION_BYTES)
-        self.bounds = [(parts[run[0]], parts[run[-1]]) for run in runs]
-        self.table = table
-        self.fetch = lru_cache(maxsize=1)(partial(_fetch, table))
-
-
 @dataclass(frozen=True)
 class StoredTrees:
-    """An ensemble that stays in a table, because it and its fellows there are too large to hold at once."""
+    """An ensemble in the shared folder, as the URIs of one Parquet file per part."""
 
-    source: _Portions
-    owner: int | str
+    parts: tuple[str, ...]
     tree_count: int
 
-    @property
-    def table(self) -> DataFrame:
-        return self.source.table.where(F.col("owner") == self.owner).select("part", "payload")
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(*map(unquote, self.parts)).select("part", "payload")
 
-    def portions(self) -> Iterator[Trees]:
-        for first, last in self.source.bounds:
-            if first.owner <= self.owner <= last.owner:
-                yield self.source.fetch(first, last)[self.owner]
+    def output(self, features: np.ndarray) -> np.ndarray:
+        """Like that of Trees, with one part in memory at a time."""
+        total = np.zeros(len(features))
+        for uri in self.parts:
+            (trees,) = from_payloads(pq.ParquetFile(uri.replace("s3a://", "s3://")).read(["payload"])["payload"])
+            total += trees.output(features)
+        return total
 
 
 def describe_parts(blocks: DataFrame) -> DataFrame:
@@ -171,25 +159,21 @@ def unpack_trees(rows: DataFrame) -> DataFrame:
 
 
 def gather_trees(table: DataFrame) -> dict[int | str, Trees | StoredTrees]:
-    """The ensembles in rows with the columns of PART_SCHEMA. They are fetched only if they fit one portion."""
-    parts = sorted(table.select("owner", "part", "tree_count", "node_count").collect())
-    portions, counts = _Portions(table, parts), Counter()
-    if len(portions.bounds) == 1:
-        return portions.fetch(*portions.bounds[0])
-    for part in parts:
-        counts[part.owner] += part.tree_count
-    return {owner: StoredTrees(portions, owner, count) for owner, count in counts.items()}
-
-
-def _fetch(table: DataFrame, first: Row, last: Row) -> dict[int | str, Trees]:
-    """By owner, the trees of the parts from `first` to `last`."""
-    owner, part = F.col("owner"), F.col("part")
-    wanted = (
-        table.where(owner.between(first.owner, last.owner))
-        .where(((owner > first.owner) | (part >= first.part)) & ((owner < last.owner) | (part <= last.part)))
-        .select("owner", "part", "payload")
-    )
-    fetched, pieces = wanted.toArrow().sort_by("part"), defaultdict(list)
-    for key, trees in zip(fetched["owner"].to_pylist(), from_payloads(fetched["payload"]), strict=True):
-        pieces[key].append(trees)
-    return {key: Trees(*map(np.concatenate, zip(*own, strict=True))) for key, own in pieces.items()}
+    """The ensembles in rows with the columns of PART_SCHEMA. They are fetched only if they can be broadcast."""
+    (nodes,) = table.agg(F.zeroifnull(F.sum("node_count"))).first()
+    return _fetch(table) if nodes * BYTES_PER_NODE <= MAX_BROADCAST_BYTES else _store(table)
+
+
+def _fetch(table: DataFrame) -> dict[int | str, Trees]:
+    fetched, parts = table.select("owner", "part", "payload").toArrow().sort_by("part"), defaultdict(list)
+    for owner, trees in zip(fetched["owner"].to_pylist(), from_payloads(fetched["payload"]), strict=True):
+        parts[owner].append(trees)
+    return {owner: Trees(*map(np.concatenate, zip(*own, strict=True))) for owner, own in parts.items()}
+
+
+def _store(table: DataFrame) -> dict[int | str, StoredTrees]:
+    spark, path = table.sparkSession, scratch_path(table.sparkSession, "trees")
+    table.select("owner", "part", "tree_count", "payload").write.option("maxRecordsPerFile", 1).parquet(path)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "_metadata.file_path")))["file_path"]
+    listed = spark.read.parquet(path).groupBy("owner").agg(in_order, F.sum("tree_count"))
+    return {owner: StoredTrees(tuple(parts), count) for owner, parts, count in listed.collect()}

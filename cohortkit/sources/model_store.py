@@ -1,7 +1,7 @@
 """Models as Parquet rows in the layout of the table `saved_models`.
 
 Models that are trained here may span several rows, numbered by an extra column `part`, each with some
-of the trees.
+of the trees. The extra column `votes` counts the trees of a forest, some of which may be stored in pieces.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ def model_rows(spark: SparkSession, phase: str, model: Model) -> DataFrame:
         "trees",
         F.lit(float(model.base_margin)).alias("base_margin"),
         F.col("part").cast("int"),
+        F.lit(model.votes).cast("int").alias("votes"),
     )
 
 
@@ -63,11 +64,16 @@ def read_model_rows(spark: SparkSession, folder: str, names: Iterable[str]) -> D
     names = list(names)
     if files.exists(spark, table_path(folder, "saved_models")):
         return read_table(spark, folder, "saved_models").where(F.col("model_name").isin(names))
-    return spark.read.parquet(*(OutputFolder(spark, folder).require(model_output(name)) for name in names))
+    return _saved_rows(OutputFolder(spark, folder), names)
+
+
+def reload_models(folder: OutputFolder, names: Iterable[str]) -> dict[str, Model]:
+    """The named models as `save_model` wrote them, whatever else lies in the folder. A missing one is an error."""
+    return models_of(_saved_rows(folder, names))
 
 
 def load_models(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Model]:
-    """The named models, in that order. A missing one is an error."""
+    """The named models of a data folder, in that order. A missing one is an error."""
     names = list(names)
     found = models_of(read_model_rows(spark, folder, names))
     missing = [name for name in names if name not in found]
@@ -78,10 +84,10 @@ def load_models(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 def models_of(rows: DataFrame) -> dict[str, Model]:
     """The models in a few stored rows, by name. Sizes are checked before any weights or trees are fetched."""
-    if "part" not in rows.columns:
-        rows = rows.withColumn("part", F.lit(0))
+    defaults = {"part": F.lit(0), "votes": F.lit(None).cast("int")}
+    rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
     layers = F.expr(f"if(size(flatten(flatten(layers.weights))) <= {MAX_LAYER_WEIGHTS}, layers, NULL) AS layers")
-    heads = rows.where("part = 0").select("model_name", "model", "scaling", "base_margin", layers).collect()
+    heads = rows.where("part = 0").select("model_name", "model", "scaling", "base_margin", "votes", layers).collect()
     oversized = [head.model_name for head in heads if head.layers is None]
     if oversized:
         raise ValueError(f"More than {MAX_LAYER_WEIGHTS} weights in {', '.join(oversized)}")
@@ -90,12 +96,20 @@ def models_of(rows: DataFrame) -> dict[str, Model]:
         bodies |= gather_trees(pack_trees(rows.where("size(trees) > 0")).withColumnRenamed("model_name", "owner"))
     return {
         head.model_name: Model(
-            head.model, bodies[head.model_name], head.base_margin, [Scale(**s.asDict()) for s in head.scaling]
+            head.model,
+            bodies[head.model_name],
+            head.base_margin,
+            [Scale(**scale.asDict()) for scale in head.scaling],
+            votes=head.votes,
         )
         for head in heads
     }
 
 
+def _saved_rows(folder: OutputFolder, names: Iterable[str]) -> DataFrame:
+    return folder.spark.read.parquet(*(folder.require(model_output(name)) for name in names))
+
+
 def _body_rows(spark: SparkSession, body: Layers | Trees | StoredTrees) -> DataFrame:
     if isinstance(body, Layers):
         return small_table(spark, [(0, body.to_records(), [])], f"part int, layers {LAYERS_TYPE}, trees {TREES_TYPE}")
@@ -104,5 +118,5 @@ def _body_rows(spark: SparkSession, body: Layers | Trees | StoredTrees) -> DataF
         parts = pa.table({"part": range(len(lengths)), "trees": to_lists(body.to_arrow(), lengths)})
         table = spark.createDataFrame(parts, StructType.fromDDL(f"part int, trees {TREES_TYPE}"))
     else:
-        table = unpack_trees(body.table)
+        table = unpack_trees(body.table(spark))
     return table.withColumn("layers", F.array().cast(LAYERS_TYPE))

@@ -10,11 +10,14 @@ import pyarrow as pa
 import pytest
 
 from cohortkit import blocks
-from cohortkit.learning import binning, boosting, forest, gini, network, shards
+from cohortkit.learning import binning, boosting, forest, gini, logistic, network, shard_state, shards
 from cohortkit.learning.families import ALL_FAMILIES, BOOSTING_FAMILY, FOREST_FAMILY, LOGISTIC_FAMILY, NETWORK_FAMILY
 from cohortkit.learning.logistic import coefficients_of
 from cohortkit.learning.settings import BoostingSettings, ForestSettings, LogisticSettings, NetworkSettings
 from cohortkit.learning.training_set import NO_FOLD, Shard, TrainingSet
+from cohortkit.protocol import BASELINE
+from cohortkit.sources.model_store import reload_models, save_model
+from cohortkit.sources.outputs import OutputFolder
 from tests import brute_force
 
 ROWS = 600
@@ -47,7 +50,7 @@ def rows_of(training, fold=NO_FOLD):
 
 
 def scores(model, features):
-    return model.link(sum(portion.output(features) for portion in model.body.portions()))
+    return model.link(model.body.output(features))
 
 
 @pytest.mark.parametrize(
@@ -56,6 +59,7 @@ def scores(model, features):
         (LogisticSettings, "c", 0.0),
         (ForestSettings, "max_depth", 0),
         (ForestSettings, "max_features", "all"),
+        (ForestSettings, "max_bins", 1),
         (NetworkSettings, "learning_rate_init", float("nan")),
         (BoostingSettings, "max_leaf_nodes", 33),
     ],
@@ -80,12 +84,27 @@ def test_every_fit_needs_both_classes(spark, labels):
         training_set(spark, np.zeros((9, 2)), labels)
 
 
-def test_bins_are_even_however_often_their_summaries_were_thinned(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 5_000)
-    values = np.random.default_rng(0).lognormal(size=(4 * binning.SUMMARY_VALUES, 1))
-    with training_set(spark, values, np.arange(len(values)) % 2, folds=1) as prepared:
-        (bins,) = binning.fit_bins(prepared.shards, prepared.subsets.values()).values()
-    np.testing.assert_allclose(np.bincount(bins.apply(values)[0]), len(values) / binning.MAX_BINS, rtol=0.1)
+def test_bins_are_even_and_the_same_however_often_their_summaries_were_thinned(spark, monkeypatch):
+    values, found = np.random.default_rng(0).lognormal(size=(4 * binning.SUMMARY_VALUES, 1)), []
+    for shard_rows in (5_000, len(values)):
+        monkeypatch.setattr(shards, "MAX_SHARD_ROWS", shard_rows)
+        monkeypatch.setattr(shards, "ROWS_PER_SQUARED_PARTITION", shard_rows)
+        with training_set(spark, values, np.arange(len(values)) % 2, folds=1) as prepared:
+            found += binning.fit_bins(prepared.shards, prepared.subsets.values()).values()
+    np.testing.assert_allclose(np.bincount(found[0].apply(values)[0]), len(values) / binning.MAX_BINS, rtol=0.1)
+    assert np.array_equal(found[0].edges, found[1].edges)
+
+
+def test_a_logistic_fit_too_wide_for_a_hessian_reaches_the_minimiser(spark):
+    numbers, labels = uneven_classes()
+    levels = np.random.default_rng(0).zipf(1.5, ROWS) % 2_500
+    features = np.hstack([numbers, np.eye(2_500)[levels]])
+    assert features.shape[1] > logistic.MAX_NEWTON_WIDTH
+    with training_set(spark, features, labels, folds=1) as wide:
+        model = LOGISTIC_FAMILY.fit_once(wide, LOGISTIC_FAMILY.baseline)
+    used = features[:, features.any(axis=0)]
+    expected = brute_force.logistic_scores(used, brute_force.logistic_fit(used, labels))
+    np.testing.assert_allclose(scores(model, features), expected, atol=1e-5)
 
 
 def test_logistic_fits_reach_the_minimiser_of_every_fold_and_penalty(training):
@@ -129,14 +148,36 @@ def test_features_per_split_are_rounded_down(rule, expected):
     assert ForestSettings(max_features=rule).features_per_split(13) == expected
 
 
-def test_a_forest_too_large_to_store_is_refused(training, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_TREE_NODES", 100)
-    with pytest.raises(ValueError, match="lower max_depth"):
-        FOREST_FAMILY.fit_once(training, ForestSettings())
+def test_trees_too_large_for_one_row_are_stored_in_pieces(spark, training, tmp_path, monkeypatch):
+    candidates, features = [ForestSettings(3), ForestSettings(2, max_depth=2)], rows_of(training).features
+    expected = [scores(models[0], features) for models in FOREST_FAMILY.fit(training, candidates, [0])]
+    monkeypatch.setattr(forest, "BUNDLE_ROWS", 60)
+    monkeypatch.setattr(forest, "PIECE_NODES", 100)
+    for models, wanted in zip(FOREST_FAMILY.fit(training, candidates, [0]), expected, strict=True):
+        save_model(OutputFolder.at(spark, tmp_path), BASELINE, models[0])
+        (model,) = reload_models(OutputFolder.at(spark, tmp_path), ["r1_random_forest"]).values()
+        assert model.body.tree_count > 2 * model.votes
+        np.testing.assert_allclose(scores(model, features), wanted, atol=1e-12)
+
+
+def test_a_forest_is_the_same_when_histograms_finish_it(training, monkeypatch):
+    settings, features = ForestSettings(3, max_depth=4), rows_of(training).features
+    expected = scores(FOREST_FAMILY.fit_once(training, settings), features)
+    monkeypatch.setattr(forest, "_USUAL_BYTES_PER_CELL", 1e-6)
+    np.testing.assert_array_equal(scores(FOREST_FAMILY.fit_once(training, settings), features), expected)
 
 
-def test_sequential_boosting_equals_best_first_growth_by_brute_force(training):
-    settings = BoostingSettings(0.3, 4, max_depth=4, max_leaf_nodes=7, l2_regularization=2.0, overlap=False)
+def test_more_bins_give_a_forest_finer_thresholds(spark):
+    values = np.arange(3_000.0)[:, None]
+    with training_set(spark, values, (values[:, 0] > 1_005).astype(int), folds=1) as prepared:
+        stumps = [ForestSettings(9, max_depth=1, max_bins=bins) for bins in (4, 3_000)]
+        coarse, fine = (models[NO_FOLD].body for models in FOREST_FAMILY.fit(prepared, stumps, [NO_FOLD]))
+    assert set(coarse.value[coarse.low >= 0]) <= {749.5, 1_499.5}
+    assert np.median(fine.value[fine.low >= 0]) == pytest.approx(1_005.5, abs=1)
+
+
+def test_boosting_equals_best_first_growth_by_brute_force(training):
+    settings = BoostingSettings(0.3, 4, max_depth=4, max_leaf_nodes=7, l2_regularization=2.0)
     features, labels, *_ = rows_of(training)
     margins = np.full(ROWS, math.log(labels.mean() / (1 - labels.mean())))
     for _ in range(settings.max_iter):
@@ -164,14 +205,6 @@ def test_sequential_boosting_equals_best_first_growth_by_brute_force(training):
     np.testing.assert_allclose(scores(model, features), brute_force.sigmoid(margins), atol=1e-9)
 
 
-def test_overlapping_trees_learn_as_well_as_sequential_ones(training):
-    overlapping = BoostingSettings(0.1, 12, max_depth=3)
-    fitted = BOOSTING_FAMILY.fit(training, [overlapping, replace(overlapping, overlap=False)], [NO_FOLD])
-    first, second = (models[NO_FOLD].history for models in fitted)
-    assert first[-1].train_loss < first[0].train_loss - 0.05
-    assert first[-1].train_loss == pytest.approx(second[-1].train_loss, abs=0.01)
-
-
 def test_boosting_stops_once_the_withheld_loss_stalls(training):
     settings = BoostingSettings(0.3, 200, max_leaf_nodes=12, min_samples_leaf=5, early_stopping_above=0)
     model, rows = BOOSTING_FAMILY.fit_once(training, settings), rows_of(training)
@@ -217,6 +250,23 @@ def test_the_network_learns_an_interaction_and_keeps_its_best_epoch(training):
     assert brute_force.pairwise_auc(rows.labels, chances) > brute_force.pairwise_auc(rows.labels, linear) + 0.03
 
 
+def test_the_network_is_the_same_on_any_cluster(spark, monkeypatch):
+    monkeypatch.setattr(network, "LEG_ROWS", 150)
+    features, labels = uneven_classes()
+    settings, found = NetworkSettings((8,), learning_rate_init=0.03, max_iter=4, batch_size=20), []
+    for slots in (2, 8):
+        monkeypatch.setattr(shards, "task_slots", lambda _, slots=slots: slots)
+        with training_set(spark, features, labels) as prepared:
+            (models,) = NETWORK_FAMILY.fit(prepared, [settings], [0, 1])
+        found.append([(model.history, scores(model, features).tolist()) for model in models.values()])
+    assert found[0] == found[1]
+
+
+def test_a_larger_table_gives_the_network_more_lanes_and_more_steps():
+    plans = [network.lanes_and_legs(factor * network.LEG_ROWS, 13) for factor in (1, 100, 10_000)]
+    assert plans == [(2, 1), (10, 10), (100, 100)]
+
+
 SMALL_SETTINGS = [
     ForestSettings(4, min_samples_leaf=2),
     LogisticSettings(),
@@ -247,6 +297,7 @@ def test_models_are_the_same_on_the_plans_for_large_tables(spark, training, monk
         (FOREST_FAMILY, ForestSettings(2, max_depth=1)),
         (LOGISTIC_FAMILY, LogisticSettings()),
         (BOOSTING_FAMILY, BoostingSettings(max_iter=4, max_depth=2)),
+        (NETWORK_FAMILY, NetworkSettings((8,), max_iter=3, batch_size=20)),
     ]
     features, labels = uneven_classes()
     expected = [scores(family.fit_once(training, settings), features) for family, settings in candidates]
@@ -258,7 +309,9 @@ def test_models_are_the_same_on_the_plans_for_large_tables(spark, training, monk
     monkeypatch.setattr(forest, "BUNDLE_ROWS", 150)
     monkeypatch.setattr(forest, "TOP_CELLS_PER_WAVE", 500)
     monkeypatch.setattr(forest, "SHARDS_PER_BLOCK", 2)
-    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 4)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 2)
+    monkeypatch.setattr(shard_state, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shard_state, "FAN_IN", 2)
     with training_set(spark, features, labels) as scattered:
         assert scattered.shards.table.count() > scattered.shards.partitions == 5
         for (family, settings), wanted in zip(candidates, expected, strict=True):
