@@ -1,18 +1,19 @@
 """Taking JSON objects apart without respelling their numbers.
 
 Spark's JSON functions turn `2.0` into `2` or cannot tell it from `"2.0"`, and a parameter's type
-changes its meaning, so this one step runs in Python.
+changes its meaning, so reading takes one pass through Python. Writing takes none.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MEMBER_FIELDS = ("name", "kind", "text")
+_MEMBER_FIELDS = ("group", "name", "kind", "text")
 
 
 class _Integer(str):
@@ -26,25 +27,28 @@ class _Float(str):
 _KINDS = {_Integer: "integer", _Float: "float", str: "string", list: "list", type(None): "null"}
 
 
-def compact_object(text: Column) -> Column:
-    """A JSON object on one line, without white space or repeated keys; null for any other text."""
+def object_on_one_line(text: Column) -> Column:
+    """A JSON object as it is spelled, but without line breaks; null for any other text.
 
-    @F.arrow_udf("string")
-    def compact(texts: pa.Array) -> pa.Array:
-        objects = map(_parse_object, texts.to_pylist())
-        return pa.array([None if item is None else _compact(item) for item in objects], pa.string())
+    Spark's parser ignores what follows a complete value. Text after the object cannot close both a list and an
+    object around it, so the text has to parse inside each.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_list = F.from_json(F.concat(F.lit('{"value":['), text, F.lit("]}")), "value array<struct<>>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value struct<>", strict)
+    return F.when((F.array_size(in_list["value"]) == 1) & in_object["value"].isNotNull(), F.translate(text, "\r\n", ""))
 
-    return compact(text)
 
+def grouped_members(text: Column, section: str) -> Column:
+    """The members of {section: {group: {name: value}}} as (group, name, kind, text).
 
-def object_members(text: Column) -> Column:
-    """The members of a JSON object as (name, kind, text): a string's content, any other value as JSON."""
+    `text` is a string's content, or any other value as JSON without white space. Of repeated names the last counts.
+    """
     arrow_type = pa.list_(pa.struct([(field, pa.string()) for field in _MEMBER_FIELDS]))
 
-    @F.arrow_udf("array<struct<name string, kind string, text string>>")
+    @F.arrow_udf("array<struct<group string, name string, kind string, text string>>")
     def members(texts: pa.Array) -> pa.Array:
-        objects = (_parse_object(item) or {} for item in texts.to_pylist())
-        return pa.array([[_member(*pair) for pair in item.items()] for item in objects], arrow_type)
+        return pa.array([list(_members(document, section)) for document in texts.to_pylist()], arrow_type)
 
     return members(text)
 
@@ -54,18 +58,6 @@ def quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _parse_object(text: str | None) -> dict | None:
-    try:
-        value = json.loads(text or "", parse_int=_Integer, parse_float=_Float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
 def _encodable(text: str) -> str:
     """JSON can spell half of a surrogate pair, which UTF-8 cannot hold; it stays escaped."""
     return text.encode("utf-8", "backslashreplace").decode("utf-8")
@@ -81,6 +73,8 @@ def _compact(value: object) -> str:
     return _encodable(json.dumps(value, ensure_ascii=False))
 
 
-def _member(name: str, value: object) -> tuple[str, str, str]:
-    kind = _KINDS.get(type(value), "other")
-    return _encodable(name), kind, _encodable(value) if kind == "string" else _compact(value)
+def _members(document: str, section: str) -> Iterator[tuple[str, str, str, str]]:
+    for group, members in json.loads(document, parse_int=_Integer, parse_float=_Float)[section].items():
+        for name, value in members.items():
+            kind = _KINDS.get(type(value), "other")
+            yield group, _encodable(name), kind, _encodable(value) if kind == "string" else _compact(value)

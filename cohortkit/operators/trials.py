@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.cluster import ship_package
-from cohortkit.functions.json_text import compact_object, object_members, quoted
+from cohortkit.functions.json_text import grouped_members, object_on_one_line, quoted
 from cohortkit.functions.missing import finite
 from cohortkit.functions.sorting import sort_key
 
@@ -36,8 +36,7 @@ def search_winners(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def parameter_documents(winners: DataFrame) -> DataFrame:
     """One line of JSON per study: {"study_id": ..., "best_params": {model: {parameter: value}}}."""
-    ship_package(winners.sparkSession)
-    member = F.concat(quoted(F.col("model")), F.lit(":"), compact_object(F.col("params")))
+    member = F.concat(quoted(F.col("model")), F.lit(":"), object_on_one_line(F.col("params")))
     return (
         winners.select("study_id", member.alias("member"))
         .groupBy("study_id")
@@ -50,17 +49,13 @@ def parameter_rows(documents: DataFrame) -> DataFrame:
     """The inverse of `parameter_documents`: one typed row per study, model and parameter."""
     ship_package(documents.sparkSession)
     text, kind = F.col("text"), F.col("kind")
-    sections = documents.select(object_members(F.col("value")).alias("sections"))
-    return (
-        sections.selectExpr("bigint(sections[0].text) AS study_id", "sections[1].text AS text")
-        .select("study_id", F.inline(object_members(text)))
-        .select("study_id", F.col("name").alias("model"), F.inline(object_members(text)))
-        .select(
-            "study_id",
-            "model",
-            F.col("name").alias("parameter"),
-            kind.alias("value_type"),
-            F.when(kind.isin("integer", "float"), text.try_cast("double")).alias("number_value"),
-            F.when(kind.isin("string", "list"), text).alias("text_value"),
-        )
+    study = F.get_json_object("value", "$.study_id").cast("bigint").alias("study_id")
+    members = F.inline(grouped_members(F.col("value"), "best_params"))
+    return documents.select(study, members).select(
+        "study_id",
+        F.col("group").alias("model"),
+        F.col("name").alias("parameter"),
+        kind.alias("value_type"),
+        F.when(kind.isin("integer", "float"), text.try_cast("double")).alias("number_value"),
+        F.when(kind.isin("string", "list"), text).alias("text_value"),
     )
