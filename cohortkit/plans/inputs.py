@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +12,24 @@ from cohortkit.functions.scores import is_usable
 from cohortkit.learning.training_set import TrainingSet
 from cohortkit.operators.sampling import TEST, TRAIN
 from cohortkit.protocol import LABEL, SEED
-from cohortkit.sources import deliveries, files
+from cohortkit.sources import files
+from cohortkit.sources.deliveries import Deliveries
 from cohortkit.sources.tables import read_records, read_table, table_path
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The table `patient_files` if `folder` has one, else the `.csv` files that lie in it."""
+def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
+    """The table `patient_files` if `folder` has one, else all files that lie in and below it."""
     if files.exists(spark, table_path(folder, "patient_files")):
-        return read_table(spark, folder, "patient_files")
-    delivered = deliveries.read_folder(spark, folder)
-    if delivered.isEmpty():
-        raise FileNotFoundError(f"Missing record files: {folder} has neither patient_files nor a .csv file")
-    return delivered
+        return Deliveries.of_table(read_table(spark, folder, "patient_files"))
+    listed = files.files_below(spark, files.require(spark, folder, "delivery folder"))
+    if not listed:
+        raise FileNotFoundError(f"Missing record files: {folder} has neither patient_files nor any file")
+    return Deliveries.of_files(spark, listed)
 
 
-def labelled_patients(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+def labelled_patients(spark: SparkSession, source: str | DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The clean records of class 0 or 1."""
-    return read_records(spark, source).where(protocol.is_plausible() & protocol.is_labelled())
+    return read_records(spark, source, extra_columns).where(protocol.is_plausible() & protocol.is_labelled())
 
 
 def usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ Where a job takes `source`, it accepts whatever `read_records` does: a data fold
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from cohortkit.operators import audit, profile
 from cohortkit.operators.joins import lookup
 from cohortkit.plans.inputs import read_deliveries
 from cohortkit.protocol import ID, LABEL, MEASURES, RECORD_COLUMNS, RECORD_VALUES
+from cohortkit.sources import files, record_files
+from cohortkit.sources.deliveries import Deliveries
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.record_files import QUARANTINE_COLUMNS, blank_good_lines, parse_record_files, validate_files
 from cohortkit.sources.tables import read_records, read_table
 from cohortkit.sources.versions import VersionedTable
 
@@ -27,20 +30,40 @@ AUDIT_REPORT = "data_audit.csv"
 
 def ingest_patient_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load delivered record files into the table `patients`, and quarantine refused files and bad lines."""
-    outputs = OutputFolder.at(spark, output)
-    parsed = materialize(blank_good_lines(parse_record_files(read_deliveries(spark, folder))))
-    outputs.write_table("quarantine.parquet", parsed.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS))
-    return outputs.write_table("patients.parquet", parsed.where(F.isnull("reason")).select("file_id", *RECORD_COLUMNS))
+    _, stored = _load(read_deliveries(spark, folder), OutputFolder.at(spark, output))
+    return stored
+
+
+def load_large_record_file(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load one record file of any size like `ingest_patient_files`, and return every line with its `status`.
+
+    A bad line never stops the job. It keeps its number and its text, as `raw_line`, in place of values.
+    """
+    if files.is_folder(spark, files.require(spark, path, "record file")):
+        raise FileNotFoundError(f"Missing record file: {path} is a folder")
+    delivered = Deliveries.of_files(spark, files.files_below(spark, path))
+    record_files.require_headers(delivered)
+    parsed, _ = _load(delivered, OutputFolder.at(spark, output))
+    status = (
+        F.when(F.isnull("reason"), "ok")
+        .when(F.col("reason") == record_files.WRONG_FIELD_COUNT, "field_count")
+        .when(F.col("reason") == record_files.MISSING_ID, "no_id")
+        .otherwise("bad_value")
+    )
+    return parsed.select("line_number", status.alias("status"), *RECORD_COLUMNS, F.col("line").alias("raw_line"))
 
 
 def validate_patient_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each delivered file whether it would load, and how many of its lines are good and bad."""
-    return validate_files(read_deliveries(spark, folder))
+    return record_files.validate_files(read_deliveries(spark, folder))
 
 
-def data_audit_report(spark: SparkSession, source: str | DataFrame, output: str | None = None) -> DataFrame:
+def data_audit_report(
+    spark: SparkSession, source: str | DataFrame, output: str | None = None, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Count rows, gaps, duplicates, classes and invalid pressures before and after cleaning."""
-    report = audit.audit_report(read_records(spark, source), ID, protocol.is_plausible(), protocol.audit_flags())
+    records = read_records(spark, source, extra_columns)
+    report = audit.audit_report(records, ID, protocol.is_plausible(), protocol.audit_flags())
     return OutputFolder.at(spark, output).write_report(AUDIT_REPORT, report)
 
 
@@ -120,3 +143,11 @@ def merge_screenings(records: DataFrame, screenings: DataFrame) -> DataFrame:
     changed = latest.join(known, ID, "left").fillna({"action": "inserted"})
     kept = lookup(nan_as_null(records), latest.select(ID), ID, "left_anti").withColumn("action", F.lit("kept"))
     return kept.unionByName(changed, allowMissingColumns=True).select(*RECORD_COLUMNS, "action", "screening_id")
+
+
+def _load(delivered: Deliveries, outputs: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """Write the quarantine and the good records. Returns all parsed lines, and the stored records."""
+    parsed = materialize(record_files.blank_good_lines(record_files.parse_record_files(delivered)))
+    bad, good = parsed.where(F.isnotnull("reason")), parsed.where(F.isnull("reason"))
+    outputs.write_table("quarantine.parquet", bad.select(*record_files.QUARANTINE_COLUMNS))
+    return parsed, outputs.write_table("patients.parquet", good.select("file_id", *RECORD_COLUMNS))

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MAX_HEADER_BYTES = 1 << 20
+_CONCURRENT_READS = 32
+
+
+class ListedFile(NamedTuple):
+    """A file is hidden if its name, or that of a subfolder above it, starts with `.` or `_`. Spark skips those."""
+
+    path: str
+    is_hidden: bool
 
 
 def join(folder: str, *names: str) -> str:
@@ -42,6 +55,51 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def files_below(spark: SparkSession, path: str) -> list[ListedFile]:
+    """Every file in and below a folder but the markers of finished writes, or else the one file at `path`."""
+    system, location = _locate(spark, path)
+    found, folders = [], [(location, False)]
+    for folder, in_hidden_folder in folders:
+        for status in system.listStatus(folder):
+            entry = status.getPath()
+            name = entry.getName()
+            is_hidden = in_hidden_folder or name.startswith((".", "_")) or name.endswith("._COPYING_")
+            if status.isDirectory():
+                folders.append((entry, is_hidden))
+            elif name != SUCCESS_MARKER:
+                found.append(ListedFile(entry.toString(), is_hidden))
+    return sorted(found)
+
+
+def literal(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first line of each file, without reading the rest. It is None for a file of no bytes."""
+
+    def first_line(path: str) -> str | None:
+        system, location = _locate(spark, path)
+        hadoop = spark._jvm.org.apache.hadoop
+        reader, line = hadoop.util.LineReader(system.open(location)), hadoop.io.Text()
+        try:
+            return line.toString() if reader.readLine(line, MAX_HEADER_BYTES, MAX_HEADER_BYTES) else None
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+        return list(pool.map(first_line, paths))
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a folder that this application has just written its final name, in one step."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, written)[1], location):
+        raise OSError(f"Cannot rename {written} to {path}")
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create a new, empty file. An existing one is an error."""
     system, location = _locate(spark, path)

@@ -9,29 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.cluster import spread
 from cohortkit.functions.text import column_index, field_at, header_names, lines_of
 from cohortkit.protocol import RECORD_COLUMNS, RECORD_TYPES
-from cohortkit.sources.deliveries import explode_lines
+from cohortkit.sources.deliveries import Deliveries
 from cohortkit.sources.tables import NULL_SPELLINGS, RECORD_SEPARATOR
 
 # Eighteen digits always fit a bigint.
 NUMBER_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(\.[0-9]+)?"}
 QUARANTINE_COLUMNS = ("file_id", "file_name", "line_number", "line", "reason")
+_RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+PARSED_SCHEMA = f"file_id bigint, file_name string, line_number bigint, line string, reason string, {_RECORD_SCHEMA}"
 
+# Why a line is bad, in the order in which this is checked.
+WRONG_FIELD_COUNT = "wrong_field_count"
+MALFORMED_VALUE = "malformed_value"
+MISSING_ID = "missing_id"
 
-def parse_record_files(deliveries: DataFrame) -> DataFrame:
+
+def parse_record_files(deliveries: Deliveries) -> DataFrame:
     """One row per refused file and per non-empty data line, with the typed record columns.
 
     `reason` is null for a good line and otherwise says what is wrong with the line or its file.
     """
     is_reported = _is_data_line() | (F.col("status") != "ok")
     numbers = F.regexp_replace("record", "|".join(filter(None, NULL_SPELLINGS)), "")
-    schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
     return (
         _judge_lines(deliveries)
         .where(is_reported)
-        .withColumn("values", F.from_csv(F.when(F.isnull("reason"), numbers), schema, {"sep": ";"}))
+        .withColumn("values", F.from_csv(F.when(F.isnull("reason"), numbers), _RECORD_SCHEMA, {"sep": ";"}))
         .select(*QUARANTINE_COLUMNS, "values.*")
     )
 
@@ -41,7 +46,7 @@ def blank_good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
-def validate_files(deliveries: DataFrame) -> DataFrame:
+def validate_files(deliveries: Deliveries) -> DataFrame:
     """One row per file: its `status`, the lacking or repeated columns, and its good and bad lines."""
     return (
         _judge_lines(deliveries)
@@ -52,19 +57,26 @@ def validate_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def require_headers(deliveries: Deliveries) -> None:
+    """Raise an error that names a refused file and the columns that it lacks or repeats, if there is one."""
+    for file in _judge_headers(deliveries.texts).where("status != 'ok'").take(1):
+        problem = f"its header lacks or repeats {file.bad_columns}" if file.bad_columns else file.status
+        raise ValueError(f"Cannot load {file.file_name}: {problem}")
+
+
 def _is_data_line() -> Column:
     return F.expr("line_number > 1 AND line != ''")
 
 
-def _judge_headers(deliveries: DataFrame) -> DataFrame:
+def _judge_headers(texts: DataFrame) -> DataFrame:
     header, expected = F.col("header"), F.lit(list(RECORD_COLUMNS))
     not_once = F.filter(expected, lambda name: F.size(header) - F.size(F.array_remove(header, name)) != 1)
     status = F.when(F.isnull("lines"), "empty").when(F.size("not_once") > 0, "bad_header").otherwise("ok")
     return (
-        deliveries.withColumn("lines", F.when(F.col("csv_text") != "", lines_of(F.col("csv_text"))))
+        texts.withColumn("lines", F.when(F.col("csv_text") != "", lines_of(F.col("csv_text"))))
         .withColumn("header", header_names(F.col("lines"), RECORD_SEPARATOR))
         .withColumn("not_once", not_once)
-        .withColumn("status", status)
+        .withColumn("status", F.when(F.col("is_hidden"), "hidden_name").otherwise(status))
         .select(
             "file_id",
             "file_name",
@@ -78,20 +90,20 @@ def _judge_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _judge_lines(deliveries: DataFrame) -> DataFrame:
+def _judge_lines(deliveries: Deliveries) -> DataFrame:
     """Every line, headers and empty ones included, and one row per refused file.
 
     `record` joins a line's 13 record fields in their standard order, which starts with the id.
     """
     texts = F.transform("indexes", lambda index: field_at(F.col("fields"), index))
+    lacks_id = F.when(F.substring_index("record", ";", 1).isin(*NULL_SPELLINGS), MISSING_ID)
     reason = (
         F.when(F.col("status") != "ok", F.concat_ws(": ", "status", "bad_columns"))
-        .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
-        .when(F.substring_index("record", ";", 1).isin(*NULL_SPELLINGS), "missing_id")
-        .otherwise(F.concat(F.lit("malformed_value: "), _first_malformed(F.col("record"))))
+        .when(F.size("fields") != F.col("field_count"), WRONG_FIELD_COUNT)
+        .otherwise(F.coalesce(F.concat(F.lit(f"{MALFORMED_VALUE}: "), _first_malformed(F.col("record"))), lacks_id))
     )
     return (
-        explode_lines(_judge_headers(spread(deliveries)))
+        deliveries.explode(_judge_headers(deliveries.texts))
         .withColumn("fields", F.split("line", RECORD_SEPARATOR))
         .withColumn("record", F.concat_ws(";", texts))
         .withColumn("reason", reason)

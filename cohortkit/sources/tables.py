@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortkit.functions.text import decimal_number
 from cohortkit.protocol import RECORD_COLUMNS, RECORD_TYPES
 from cohortkit.sources import files
 
@@ -42,8 +45,8 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataF
     return rows
 
 
-def read_records(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The 13 record columns of the patients.
+def read_records(spark: SparkSession, source: str | DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The 13 record columns of the patients, and any further ones that are asked for.
 
     `source` is a DataFrame, a `.parquet` table, a `;`-separated file with a header, a `.csv` folder of
     such files, or a data folder that holds `patients.parquet`.
@@ -53,26 +56,44 @@ def read_records(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     elif (path := files.require(spark, source, "patient records").rstrip("/")).endswith(".parquet"):
         records = spark.read.parquet(path)
     elif path.endswith(".csv") or not files.is_folder(spark, path):
-        records = _read_delimited(spark, path)
+        records = _read_delimited(spark, path, extra_columns)
     else:
         records = read_table(spark, path, "patients")
-    return require_columns(records, RECORD_COLUMNS, "the patient records").select(*RECORD_COLUMNS)
-
-
-def _read_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """Columns bind by name. A malformed value stops the job instead of turning into a missing one."""
-    texts = spark.read.csv(
-        path,
-        sep=RECORD_SEPARATOR,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-    )
+    columns = (*RECORD_COLUMNS, *extra_columns)
+    return require_columns(records, columns, "the patient records").select(*columns)
+
+
+def _read_delimited(spark: SparkSession, path: str, extra_columns: Sequence[str]) -> DataFrame:
+    """A malformed value stops the job instead of turning into a missing one.
+
+    A further column is numeric if all its values are numbers.
+    """
+    texts = _read_fields(spark, path, (*RECORD_COLUMNS, *extra_columns))
+    types = dict(RECORD_TYPES)
+    if extra_columns:
+        numeric = texts.agg(*(F.count(name) == F.count(decimal_number(F.col(name))) for name in extra_columns)).first()
+        types |= {name: "double" for name, is_numeric in zip(extra_columns, numeric, strict=True) if is_numeric}
     typed = {}
-    for name in RECORD_TYPES.keys() & set(texts.columns):
+    for name, kind in types.items():
         text = F.col(name)
         refusal = F.raise_error(F.concat(F.lit(f"Malformed {name} in {path}: "), text))
-        typed[name] = F.when(~text.isin(*NULL_SPELLINGS), F.coalesce(text.try_cast(RECORD_TYPES[name]), refusal))
+        value = decimal_number(text) if kind == "double" else text.try_cast(kind)
+        typed[name] = F.when(text.isNotNull(), F.coalesce(value, refusal))
     return texts.withColumns(typed)
+
+
+def _read_fields(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The columns as text or null. They bind by name, so the files are read once per distinct header."""
+    paths, by_header = [file.path for file in files.files_below(spark, path) if not file.is_hidden], defaultdict(list)
+    for file, header in zip(paths, files.first_lines(spark, paths), strict=True):
+        if header is not None:
+            by_header[header].append(files.literal(file))
+    if not by_header:
+        raise FileNotFoundError(f"Missing patient records: {path} holds no text")
+    options = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True, "enforceSchema": False}
+    layouts = []
+    for alike in by_header.values():
+        fields = spark.read.csv(alike, sep=RECORD_SEPARATOR, header=True, mode="FAILFAST", **options)
+        layouts.append(require_columns(fields, columns, alike[0]).select(*columns))
+    present = (F.when(~F.col(name).isin(*NULL_SPELLINGS), F.col(name)).alias(name) for name in columns)
+    return reduce(DataFrame.union, layouts).select(*present)

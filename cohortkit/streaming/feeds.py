@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.arrays import Batches, map_batches
 from cohortkit.protocol import METRICS, RECORD_TYPES, RECORD_VALUES
 from cohortkit.sources import files
+from cohortkit.sources.deliveries import Deliveries
 from cohortkit.sources.feature_store import FEATURE_SCHEMA
-from cohortkit.sources.tables import table_path
+from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.record_files import PARSED_SCHEMA, parse_record_files
+from cohortkit.sources.tables import small_table, table_path
 
 # A backlog is worked off in batches of this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 64 << 30
+# No task receives more copies of one key than this from the first step of `first_arrivals`.
+SALTS = 1_024
 
 _VALUES = ", ".join(f"{name} {RECORD_TYPES[name]}" for name in RECORD_VALUES)
 _METRICS = ", ".join(f"{name} double" for name in METRICS)
@@ -38,19 +42,36 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     return spark.readStream.schema(FEED_SCHEMAS[name]).options(**limit).parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of each key, however far apart its copies arrive. There is no watermark for that reason.
+def read_record_feed(folder: str, outputs: OutputFolder) -> DataFrame:
+    """A stream of `parse_record_files`: of the feed `patient_files` if `folder` has one, else of its files.
 
-    Spark sends every copy to the task that holds the key's state, so copies that arrive together are
-    dropped before the shuffle.
+    Spark's file source can neither number the lines of a split file nor see a file without bytes. So the files
+    that are new are first parsed into a table, which appears under `landed` in one step together with their paths.
     """
+    spark, landed = outputs.spark, outputs.path("landed")
+    if files.exists(spark, table_path(folder, "patient_files")):
+        return parse_record_files(Deliveries.of_table(read_feed(spark, folder, "patient_files")))
+    arrived = files.files_below(spark, files.require(spark, folder, "delivery folder"))
+    listed = small_table(spark, arrived, "path string, is_hidden boolean")
+    if files.names_in(spark, landed):
+        listed = listed.join(spark.read.parquet(files.join(landed, "*", "paths")), "path", "left_anti")
+    if new := [files.ListedFile(*row) for row in listed.collect()]:
+        batch = uuid.uuid4().hex
+        landing = OutputFolder(spark, outputs.path(f"landing/{batch}"))
+        landing.write_table("lines", parse_record_files(Deliveries.of_files(spark, new)))
+        landing.write_table("paths", listed.select("path"))
+        files.publish(spark, landing.root, files.join(landed, batch))
+    reader = spark.readStream.schema(PARSED_SCHEMA).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(files.join(landed, "*", "lines"))
 
-    def drop_nearby_copies(batches: Batches) -> Batches:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("place", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, however far apart its copies arrive. There is no watermark for that reason.
+
+    Spark sends every copy to the task that holds the key's state, and allows no aggregate ahead of that. So copies
+    are first dropped per key and input partition, which spreads a hot key over many tasks.
+    """
     # State compares keys bit by bit. Adding zero turns -0.0 into 0.0, which batch jobs treat as equal.
     stream = stream.withColumns({name: F.col(name) + 0.0 for name, kind in stream[keys].dtypes if kind == "double"})
-    return map_batches(stream, drop_nearby_copies, stream.schema).dropDuplicates(keys)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)

@@ -11,11 +11,10 @@ from cohortkit.functions.rules import failed_rules
 from cohortkit.functions.vectors import cells_of, item_at
 from cohortkit.operators.profile import pearson
 from cohortkit.protocol import FEATURES, LABEL, RECORD_COLUMNS, RECORD_VALUES
-from cohortkit.sources import deliveries, files
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.record_files import blank_good_lines, parse_record_files
-from cohortkit.sources.tables import small_table, table_path
-from cohortkit.streaming.feeds import MAX_BATCH_BYTES, first_arrivals, read_feed
+from cohortkit.sources.record_files import blank_good_lines
+from cohortkit.sources.tables import small_table
+from cohortkit.streaming.feeds import first_arrivals, read_feed, read_record_feed
 from cohortkit.streaming.sinks import append_or_quarantine, upsert_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -24,15 +23,12 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load, clean and extend each arriving record file once, quarantining whatever is refused.
 
-    The files are the rows of the feed `patient_files` if `folder` has one, else its `.csv` files.
+    The files are the rows of the feed `patient_files` if `folder` has one, else all that lie in and below it.
     """
-    if files.exists(spark, table_path(folder, "patient_files")):
-        arriving = read_feed(spark, folder, "patient_files")
-    else:
-        arriving = deliveries.read_folder(spark, folder, streaming=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    extended = protocol.with_derived_features(parse_record_files(arriving))
+    outputs = OutputFolder.at(spark, output)
+    extended = protocol.with_derived_features(read_record_feed(folder, outputs))
     judged = blank_good_lines(extended.withColumn("reason", F.coalesce("reason", _implausibility())))
-    accepted = append_or_quarantine(judged, OutputFolder.at(spark, output), "ingested_records")
+    accepted = append_or_quarantine(judged, outputs, "ingested_records")
     return accepted.select("file_id", *RECORD_COLUMNS, "age_years", "bmi")
 
 

@@ -37,6 +37,15 @@ RECORD_VALUES = {
 TEXTS = [None, "", " ", "a", "A", " a ", "é", "é", "～", "\U0001f600", 'x,"y";\\', "1\n2", "3\r\n4\r"]
 
 
+def write_odd_folder(folder: Path) -> Path:
+    """Three good files with unusual names, one without a byte, and a hidden one."""
+    folder.mkdir()
+    for name in ("a b+100% [é].csv", "B.CSV", "c.txt", "_draft.csv"):
+        (folder / name).write_text(f"{HEADER}\n{GOOD_LINE}")
+    (folder / "empty.csv").touch()
+    return folder
+
+
 def write_odd_tables(folder: Path) -> str:
     for name, build in TABLES.items():
         write_table(folder, name, build(random.Random(name)))

@@ -13,8 +13,8 @@ from cohortkit.protocol import RECORD_COLUMNS
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import read_records
 from cohortkit.sources.versions import VersionedTable
-from tests.odd_tables import GOOD_LINE, HEADER, MARK
-from tests.support import assert_same_rows, plan_of, read_rows, run_sql, text_of
+from tests.odd_tables import GOOD_LINE, HEADER, MARK, write_odd_folder
+from tests.support import assert_same_rows, plan_of, read_rows, run_sql, text_of, with_settings
 
 # Made up for the test: values on and just past each limit, both kinds of duplicate, and gaps.
 EDGE_CASES = f"""{HEADER}
@@ -62,13 +62,63 @@ def test_missing_input_and_columns_are_named(spark, sample, tmp_path):
         read_records(spark, read_records(spark, sample).drop("cardio", "ap_lo"))
 
 
-def test_a_malformed_value_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("column", "good", "bad"),
+    [("height", "170", "tall"), *(("weight", "70.5", text) for text in ("70d", "70f", "0x1p6", "Infinity", "1e999"))],
+)
+def test_a_malformed_value_stops_the_job(spark, tmp_path, column, good, bad):
     source = tmp_path / "records.csv"
-    source.write_text(f"{HEADER}\n{GOOD_LINE.replace('170', 'tall')}")
-    with pytest.raises(Exception, match="Malformed height"):
+    source.write_text(f"{HEADER}\n{GOOD_LINE.replace(good, bad)}")
+    with pytest.raises(Exception, match=f"Malformed {column}"):
         read_records(spark, source).collect()
 
 
+def test_files_with_reordered_and_further_columns_bind_by_name(spark, tmp_path):
+    folder, lines = tmp_path / "records.csv", [f"{HEADER};pulse;ward", f"{GOOD_LINE};61.5;7b"]
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(lines))
+    (folder / "b [1].csv").write_text("\n".join(";".join(reversed(line.split(";"))) for line in lines))
+    (folder / "nothing.csv").touch()
+    first, second = read_records(spark, folder, ["pulse", "ward"]).collect()
+    assert first == second and (first.weight, first.pulse, first.ward) == (70.5, 61.5, "7b")
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    inbox = write_odd_folder(tmp_path / "inbox")
+    validated = records.validate_patient_files(spark, inbox).select("status", "good_lines").collect()
+    assert sorted(validated) == [("empty", 0), ("hidden_name", 0), ("ok", 1), ("ok", 1), ("ok", 1)]
+    assert records.ingest_patient_files(spark, inbox, tmp_path).count() == 3
+    refused = {(row["file_name"], row["reason"]) for row in read_rows(tmp_path, "quarantine")}
+    assert refused == {("empty.csv", "empty"), ("_draft.csv", "hidden_name")}
+
+
+def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    # Corrupted on purpose for the test. A lone CR does not end a line.
+    kinds = {
+        "": None,
+        f" {GOOD_LINE} ": "ok",
+        "1;2\r3": "field_count",
+        GOOD_LINE[1:].replace("70.5", "70d"): "bad_value",
+        GOOD_LINE[1:]: "no_id",
+    }
+    lines, source = list(kinds) * 400, tmp_path / "records"
+    source.write_text(MARK + "".join(line + ("\r\n", "\n")[at % 2] for at, line in enumerate([HEADER, *lines])))
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = records.load_large_record_file(spark, source, tmp_path).orderBy("line_number")
+    expected = [(at, kinds[line], None if kinds[line] == "ok" else line) for at, line in enumerate(lines, 2) if line]
+    assert found.select("line_number", "status", "raw_line").collect() == expected
+    assert len(list((tmp_path / "patients.parquet").glob("part-*"))) > 5
+    assert [row.weight for row in read_records(spark, tmp_path).collect()] == [70.5] * 400
+
+
+def test_a_large_file_must_exist_and_name_every_column(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="records.csv"):
+        records.load_large_record_file(spark, tmp_path / "records.csv")
+    (tmp_path / "records.csv").write_text(f"{HEADER.replace('gluc', 'sugar')}\n{GOOD_LINE}")
+    with pytest.raises(ValueError, match="gluc"):
+        records.load_large_record_file(spark, tmp_path / "records.csv")
+
+
 def test_ingesting_a_folder_quarantines_with_reasons(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     (inbox / "late").mkdir(parents=True)

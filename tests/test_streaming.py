@@ -11,10 +11,10 @@ from cohortkit.plans.records_sql import DERIVED, IS_CLEAN
 from cohortkit.sources import versions
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import small_table
-from cohortkit.streaming import models, monitoring, monitoring_sql, records, records_sql
+from cohortkit.streaming import feeds, models, monitoring, monitoring_sql, records, records_sql
 from tests.brute_force import logistic_fit, logistic_scores, pairwise_auc, stored_model_score
-from tests.odd_tables import GOOD_LINE, HEADER, with_saved_models
-from tests.support import assert_same_rows, jobs_with_sql, read_rows, run_sql, write_table
+from tests.odd_tables import GOOD_LINE, HEADER, with_saved_models, write_odd_folder
+from tests.support import assert_same_rows, jobs_with_sql, plan_of, read_rows, run_sql, write_table
 
 JOBS = jobs_with_sql(records, records_sql) | jobs_with_sql(monitoring, monitoring_sql)
 FEEDS = {
@@ -59,6 +59,19 @@ def test_files_arriving_in_a_folder_are_loaded_once(spark, tmp_path):
     assert sorted(reasons) == ["implausible: height_range", "wrong_field_count"]
 
 
+def test_empty_and_oddly_named_files_are_reported_once(spark, tmp_path):
+    inbox = write_odd_folder(tmp_path / "inbox")
+    assert [records.stream_ingest_files(spark, inbox, tmp_path).count() for _ in range(2)] == [3, 3]
+    refused = spark.read.parquet(str(tmp_path / "ingested_records.parquet")).where("outcome = 'quarantined'")
+    expected = [("_draft.csv", "hidden_name"), ("empty.csv", "empty")]
+    assert sorted(refused.select("file_name", "reason").collect()) == expected
+
+
+def test_resends_are_dropped_without_python(spark, odd):
+    plan = plan_of(feeds.first_arrivals(feeds.read_feed(spark, odd, "screenings"), ["screening_id"]))
+    assert "Deduplicate" in plan and "Arrow" not in plan
+
+
 def test_each_screening_is_scored_once(spark, odd, tmp_path):
     with pytest.raises(FileNotFoundError, match="r2_hist_gradient_boosting"):
         models.stream_score_screenings(spark, tmp_path)
