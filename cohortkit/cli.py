@@ -81,9 +81,10 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
 
     whole = commands.add_parser("study", help="run the study from raw records to the final comparison")
     whole.add_argument("input", help="a ;-separated file, a Parquet table or a data folder")
-    whole.add_argument("output", help="the folder that holds one subfolder per run")
+    whole.add_argument("output", help="the folder that gets the subfolder `study`")
     whole.add_argument("--skip-embedding", action="store_true")
     whole.add_argument("--skip-diagnostics", action="store_true")
+    whole.add_argument("--extra-column", action="append", default=[], help="a further feature; may be repeated")
     whole.add_argument("--resume", action="store_true", help="finish the latest run instead of starting one")
     whole.add_argument("--stage", action="append", help="run only this stage in the latest run; may be repeated")
     whole.set_defaults(command=_run_study)
@@ -107,9 +108,10 @@ def _run_job(named: Mapping[str, Job], options: argparse.Namespace) -> None:
 
 
 def _run_study(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
+    spark, extra = build_session(options.master), options.extra_column
     if options.stage:
-        study.Study.open(spark, options.input, options.output, resume=True).run(options.stage, redo=True)
+        study.Study.open(spark, options.input, options.output, extra_columns=extra).run(options.stage, redo=True)
         return
     flags = {name: getattr(options, name) for name in ("skip_embedding", "skip_diagnostics", "resume")}
-    study.run_full_study(spark, options.input, options.output, **flags).orderBy("position").show(truncate=False)
+    board = study.run_full_study(spark, options.input, options.output, extra_columns=extra, **flags)
+    board.orderBy("position").show(truncate=False)

@@ -73,18 +73,24 @@ class Preparation:
 
     def save(self, folder: OutputFolder, name: str) -> None:
         folder.write_table(scales_output(name), _scale_table(folder.spark, self.scales))
-        folder.write_table(f"{name}/categories.parquet", self.encoding.categories)
+        folder.write_table(_categories_output(name), self.encoding.categories)
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str) -> Preparation:
-        folder.require(scales_output(name))
-        return cls(load_scales(folder, name), OneHotEncoding.of(folder.read_table(f"{name}/categories.parquet")))
+        return cls(_read_scales(folder, name), OneHotEncoding.of(folder.read_table(_categories_output(name))))
 
 
 def load_scales(folder: OutputFolder, name: str) -> tuple[Scale, ...]:
-    """The numeric part of a saved preparation; empty if there is none."""
-    if not folder.has(scales_output(name)):
-        return ()
+    """The scales of a saved preparation; empty if there is none, or if they alone do not make its vectors."""
+    is_numeric = folder.has(scales_output(name)) and folder.read_table(_categories_output(name)).isEmpty()
+    return _read_scales(folder, name) if is_numeric else ()
+
+
+def _categories_output(name: str) -> str:
+    return f"{name}/categories.parquet"
+
+
+def _read_scales(folder: OutputFolder, name: str) -> tuple[Scale, ...]:
     return tuple(Scale(*values) for _, *values in sorted(folder.read_table(scales_output(name)).collect()))
 
 

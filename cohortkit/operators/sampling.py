@@ -13,7 +13,7 @@ from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.cluster import materialize, task_slots
@@ -28,6 +28,8 @@ TEST = "test"
 MAX_CLASSES = 100
 PREFIX_BITS = 10
 COPIES_PER_CHUNK = 10_000
+# A row's id is the leading bits of its draw, and then in this many bits its rank among the rows that share them.
+ROW_RANK_BITS = 36
 
 
 def allocate(class_sizes: Counts, places: int) -> dict[Hashable, int]:
@@ -155,12 +157,16 @@ def stratified_split(
 ) -> DataFrame:
     """Add `split`. The test share is rounded up, and both splits keep the class shares.
 
-    `row_id` names a further column that gets a repeatable 64-bit identity for each row.
+    `row_id` names a further column that gets a repeatable and unique 64-bit id, at the cost of a shuffle.
     """
     order = RandomOrder(rows, label, seed=seed, purpose="split", key=key)
     (is_train,) = order.leading(train_places(order.class_sizes, test_share))
     split = order.rows.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
-    return split.withColumnRenamed(DRAW, row_id) if row_id else split.drop(DRAW)
+    if row_id:
+        bucket = F.shiftright(DRAW, ROW_RANK_BITS)
+        rank = F.row_number().over(Window.partitionBy(bucket).orderBy(DRAW, *rows.columns))
+        split = split.withColumn(row_id, F.shiftleft(bucket, ROW_RANK_BITS) + rank)
+    return split.drop(DRAW)
 
 
 def stratified_samples(

@@ -15,7 +15,7 @@ from cohortkit.plans.inputs import labelled_patients, read_split
 from cohortkit.protocol import FEATURES, ID, LABEL, MEASURES, SEED
 from cohortkit.sources.feature_store import FEATURE_NAMES, FeatureStore, features_as_columns
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.tables import read_table
+from cohortkit.sources.tables import read_table, small_table
 
 TEST_SHARE = 0.2
 BASELINE_FOLDS = 5
@@ -67,21 +67,24 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_class_weights(read_split(spark, data_dir, sampling.TRAIN).select("row_id", LABEL), LABEL)
 
 
-def prepare_features(spark: SparkSession, source: str | DataFrame, output: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, source: str | DataFrame, output: str | None = None, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Clean, derive, split, fill and scale, with statistics of the train rows only.
 
     Writes a feature store, the fitted preparation and the split summary. `output` can then serve as the
-    data folder of the training and embedding jobs.
+    data folder of the training and embedding jobs. The stored vectors also hold the `extra_columns`: a numeric one
+    as a scaled feature, any other as one indicator per train value.
     """
     outputs = OutputFolder.at(spark, output)
-    records = labelled_patients(spark, source)
+    records = labelled_patients(spark, source, extra_columns)
     split = sampling.stratified_split(records, LABEL, test_share=TEST_SHARE, seed=SEED, row_id="row_id")
     rows = protocol.with_derived_features(split)
-    preparation = Preparation.fit(rows.where(F.col("split") == sampling.TRAIN), FEATURES)
+    preparation = Preparation.fit(rows.where(F.col("split") == sampling.TRAIN), [*FEATURES, *extra_columns])
     preparation.save(outputs, PREPARATION)
     names = [numeric_feature_name(scale.feature) for scale in preparation.scales]
     prepared = preparation.transform(rows).select("row_id", ID, "split", LABEL, "features")
-    stored = FeatureStore(outputs).write(prepared, names)
+    stored = FeatureStore(outputs).write(prepared, preparation.catalog())
     outputs.write_csv(SPLIT_SUMMARY, sampling.split_summary(stored, LABEL))
     return features_as_columns(stored.drop("row_id"), names, FEATURE_COLUMNS)
 
@@ -89,9 +92,10 @@ def prepare_features(spark: SparkSession, source: str | DataFrame, output: str |
 def feature_store_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feature rows by split, load each split on its own and stack them, one column per feature."""
     store = FeatureStore(OutputFolder.at(spark, output))
-    store.write(read_table(spark, data_dir, "feature_rows"), FEATURE_COLUMNS)
+    catalog = small_table(spark, enumerate(FEATURE_COLUMNS), "position int, feature string")
+    store.write(read_table(spark, data_dir, "feature_rows"), catalog)
     rows = store.load(sampling.TRAIN).unionByName(store.load(sampling.TEST))
-    names = store.names()
+    names = store.names(len(FEATURE_COLUMNS))
     return features_as_columns(rows.select("row_id", "split", LABEL, "features"), names, names)
 
 

@@ -34,7 +34,7 @@ from cohortkit.plans.features import BASELINE_FOLDS, CODED_COLUMNS, PREPARATION
 from cohortkit.plans.inputs import holdout_rows, training_set
 from cohortkit.protocol import BASELINE, FEATURES, LABEL, LOGISTIC, METRICS, SEED
 from cohortkit.sources.metric_files import baseline_metrics_file
-from cohortkit.sources.model_store import load_models, model_name, save_model
+from cohortkit.sources.model_store import model_name, reload_models, save_model
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import read_table, small_table
 
@@ -54,8 +54,17 @@ def save_with_scaling(outputs: OutputFolder, data_dir: str, phase: str, model: M
     save_model(outputs, phase, replace(model, scales=scales))
 
 
-def run_baseline(spark: SparkSession, data_dir: str, family: Family, output: str | None = None) -> DataFrame:
-    """Cross-validate a family, refit it on all train rows and test it. Saves the model and its metrics."""
+def baseline_scores_output(family: str) -> str:
+    return f"scores/{family}.parquet"
+
+
+def run_baseline(
+    spark: SparkSession, data_dir: str, family: Family, output: str | None = None, keep_scores: bool = False
+) -> DataFrame:
+    """Cross-validate a family, refit it on all train rows and test it. Saves the model and its metrics.
+
+    `keep_scores` also saves the score of every row that the metrics rest on. Test rows have no `fold`.
+    """
     outputs = OutputFolder.at(spark, output)
     with training_set(spark, data_dir, BASELINE_FOLDS) as training:
         (models,) = family.fit(training, [family.baseline], [*training.folds, NO_FOLD])
@@ -63,6 +72,8 @@ def run_baseline(spark: SparkSession, data_dir: str, family: Family, output: str
     rows = training.rows.unionByName(holdout_rows(spark, data_dir).withColumn("fold", F.lit(NO_FOLD)))
     scored = score_by_fold(spread(rows), {family.name: models})
     marked = scored.withColumns({"label": F.col(LABEL), "fold": F.nullif("fold", F.lit(NO_FOLD))})
+    if keep_scores:
+        marked = outputs.write_table(baseline_scores_output(family.name), marked.drop(LABEL))
     report = validation_report(marked, ["model"]).select("model", *METRICS)
     return outputs.write_report(baseline_metrics_file(family.name), report)
 
@@ -102,7 +113,7 @@ def train_save_reload_score(
     with training_set(spark, data_dir) as training:
         fitted = concurrently(spark, lambda family: family.fit_once(training, family.baseline), families)
     concurrently(spark, partial(save_with_scaling, outputs, data_dir, BASELINE), fitted)
-    reloaded = load_models(spark, outputs.root, (model_name(BASELINE, family.name) for family in families))
+    reloaded = reload_models(outputs, (model_name(BASELINE, family.name) for family in families))
     by_family = {model.family: model for model in reloaded.values()}
     return score(spread(holdout_rows(spark, data_dir)), by_family).select("*", prediction())
 
@@ -159,10 +170,9 @@ def train_on_mixed_columns(spark: SparkSession, data_dir: str, output: str | Non
 
 def score_mixed_columns(screenings: DataFrame, folder: str) -> DataFrame:
     """Add `score` to raw screenings, using what `train_on_mixed_columns` saved in `folder`."""
-    spark = screenings.sparkSession
-    preparation = Preparation.load(OutputFolder(spark, folder), PREPARATION)
-    prepared = preparation.transform(protocol.with_derived_features(screenings))
-    models = load_models(spark, folder, [model_name(BASELINE, LOGISTIC)])
+    saved = OutputFolder(screenings.sparkSession, folder)
+    prepared = Preparation.load(saved, PREPARATION).transform(protocol.with_derived_features(screenings))
+    models = reload_models(saved, [model_name(BASELINE, LOGISTIC)])
     return score(prepared.select(*screenings.columns, "features"), models).drop("model")
 
 

@@ -85,4 +85,4 @@ def test_a_split_loads_without_the_files_of_the_other(spark, odd, tmp_path):
 def test_feature_names_with_quotes_and_line_breaks_read_back(spark, odd, tmp_path):
     catalog = features.fitted_feature_catalog(spark, odd, tmp_path)
     names = [row.feature for row in catalog.orderBy("position").collect()]
-    assert FeatureStore(OutputFolder.at(spark, tmp_path)).names() == names
+    assert FeatureStore(OutputFolder.at(spark, tmp_path)).names(99) == names

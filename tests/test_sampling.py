@@ -101,3 +101,13 @@ def test_labels_must_be_few_and_present(spark, label):
     rows = spark.range(500).selectExpr("id", f"{label} AS label")
     with pytest.raises(ValueError, match="classes and no nulls"):
         sampling.stratified_folds(rows, "label", 3, seed=0, key="id")
+
+
+def test_row_ids_are_unique_even_where_draws_are_equal(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS label", "id div 4 AS key")
+    first, second = (
+        sampling.stratified_split(table, "label", test_share=0.2, seed=1, key="key", row_id="row_id")
+        for table in (rows, rows.repartition(3))
+    )
+    assert first.select("row_id").distinct().count() == 200
+    assert_same_rows(first, second)

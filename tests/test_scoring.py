@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 
 from cohortkit.learning import trees
+from cohortkit.learning.families import LOGISTIC_FAMILY
 from cohortkit.learning.scoring import score
 from cohortkit.plans import scoring
 from cohortkit.plans.inputs import holdout_rows
 from cohortkit.plans.records_sql import CLEAN_PATIENTS, DERIVED
+from cohortkit.plans.training import train_save_reload_score
 from cohortkit.protocol import BASELINE, TUNED
 from cohortkit.sources import model_store
 from cohortkit.sources.outputs import OutputFolder
 from tests.brute_force import pairwise_auc, stored_model_score
-from tests.support import assert_same_rows, read_rows, run_sql, write_table
+from tests.support import assert_same_rows, plan_of, read_rows, run_sql, write_table
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +52,12 @@ def test_raw_records_are_scaled_by_each_model(spark, odd, saved, tmp_path):
     assert all(sorted(found[key]) == pytest.approx(sorted(scores)) for key, scores in expected.items())
 
 
-def test_a_forest_too_large_to_hold_is_scored_and_saved_in_portions(spark, odd, tmp_path, monkeypatch):
+def test_a_forest_too_large_to_hold_is_scored_and_saved_from_its_files(spark, odd, tmp_path, monkeypatch):
     rows, name = holdout_rows(spark, odd), "r1_random_forest"
     models = model_store.load_models(spark, odd, [name])
     expected = score(rows, models).toArrow()
     monkeypatch.setattr(model_store, "NODES_PER_PART", 200)
-    monkeypatch.setattr(trees, "PORTION_BYTES", models[name].body.nbytes // 2)
+    monkeypatch.setattr(trees, "MAX_BROADCAST_BYTES", models[name].body.nbytes // 2)
     for folder in (tmp_path / "first", tmp_path / "second"):
         model_store.save_model(OutputFolder.at(spark, folder), BASELINE, models[name])
         models = model_store.load_models(spark, folder, [name])
@@ -63,15 +65,17 @@ def test_a_forest_too_large_to_hold_is_scored_and_saved_in_portions(spark, odd,
     assert_same_rows(score(rows, models), expected)
 
 
-def test_portions_may_end_in_the_middle_of_any_ensemble(spark, odd, tmp_path, monkeypatch):
+def test_several_stored_ensembles_are_scored_in_one_scan(spark, odd, tmp_path, monkeypatch):
     rows, names = holdout_rows(spark, odd), ["r1_random_forest", "r1_hist_gradient_boosting"]
     models = model_store.load_models(spark, odd, names)
     expected = score(rows, models).toArrow()
     monkeypatch.setattr(model_store, "NODES_PER_PART", 200)
-    monkeypatch.setattr(trees, "PORTION_BYTES", min(model.body.nbytes for model in models.values()) * 2 // 3)
+    monkeypatch.setattr(trees, "MAX_BROADCAST_BYTES", min(model.body.nbytes for model in models.values()) * 2 // 3)
     for model in models.values():
         model_store.save_model(OutputFolder.at(spark, tmp_path), BASELINE, model)
-    assert_same_rows(score(rows, model_store.load_models(spark, tmp_path, names)), expected)
+    scored = score(rows, model_store.load_models(spark, tmp_path, names))
+    assert "feature_rows" in plan_of(scored) and "Exchange" not in plan_of(scored)
+    assert_same_rows(scored, expected)
 
 
 def test_diagnostics_cover_all_eight_models(spark, odd, saved, tmp_path):
@@ -80,6 +84,9 @@ def test_diagnostics_cover_all_eight_models(spark, odd, saved, tmp_path):
     summary = scoring.model_diagnostics(spark, odd, tmp_path).collect()
     written = {name: read_rows(tmp_path / "diagnostics", name) for name in scoring.DIAGNOSTIC_TABLES}
     assert (len(summary), len(written["confusion_matrices"]), len(written["correlation_matrix"])) == (8, 32, 81)
+    for table, job in [("roc_curves", scoring.saved_model_roc_curves), ("pr_curves", scoring.saved_model_pr_curves)]:
+        stored = OutputFolder.at(spark, tmp_path).read_table(scoring.diagnostics_output(table))
+        assert_same_rows(job(spark, odd), stored.drop("display_name"))
     for row in summary:
         model = saved[model_store.model_name(row["round"], row.model)]
         scores = np.array([stored_model_score(model, other["features"]) for other in tested])
@@ -93,6 +100,12 @@ def test_diagnostics_cover_all_eight_models(spark, odd, saved, tmp_path):
             assert np.trapezoid([point[y] for point in own], [point[x] for point in own]) == pytest.approx(area)
 
 
+def test_a_fresh_model_is_reloaded_even_beside_a_table_of_saved_ones(spark, odd, saved, tmp_path):
+    write_table(tmp_path, "saved_models", list(saved.values()))
+    beside, alone = (train_save_reload_score(spark, odd, output, [LOGISTIC_FAMILY]) for output in (tmp_path, None))
+    assert_same_rows(beside, alone)
+
+
 def test_a_missing_model_is_named(spark, saved, tmp_path):
     write_table(tmp_path, "saved_models", [model for name, model in saved.items() if name != "r2_mlp"])
     for job in (scoring.model_diagnostics, scoring.score_raw_patients):
