@@ -77,10 +77,13 @@ class Lines:
         )
 
     def features(self) -> np.ndarray:
-        """A row per line. None depends on a language's vocabulary. Shares shrink toward zero in short lines."""
+        """A row per line. None depends on a language's vocabulary.
+
+        Each comes a second time scaled by the line's length, so that a long line is not outvoted by short neighbours.
+        """
         of_characters = np.column_stack([self.symbols, self.capitals, self.digits, self.punctuation])
         of_words = np.column_stack([self.repeat_words, self.doubled_words, self.short_words])
-        return np.column_stack(
+        plain = np.column_stack(
             [
                 np.ones(len(self.words)),
                 np.sqrt(of_characters / (self.characters[:, None] + 10)),
@@ -91,6 +94,7 @@ class Lines:
                 self.ends_sentence,
             ]
         )
+        return np.hstack([plain, plain * np.log1p(self.words)[:, None] / 3])
 
 
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:

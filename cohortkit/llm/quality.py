@@ -40,8 +40,8 @@ class QualityTraining:
 
     max_rows: int = 1_500
     excerpt_chars: int = 4_000
-    run_lines: int = 4
-    runs: int = 4
+    run_lines: int = 2
+    runs: int = 8
     batch_size: int = 64
     steps: int = 300
     learning_rate: float = 0.5

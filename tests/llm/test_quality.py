@@ -87,7 +87,9 @@ def test_lines_of_one_text_get_labels_of_their_own(spark, model, sample):
     article = sorted({line for line in lines if 400 < len(line) < 600})[:3]
     menus = [" | ".join(prose(seed, 40).split()) for seed in range(6)]
     texts = ["\n".join([menus[0], *article, "", menus[1]]), "\n".join([*menus, article[0]])]
-    framed, buried = evaluate(spark, texts, model.assess("text"))
+    texts.append("\n".join(["Back to the top.", article[0], "Back to the top."]))
+    framed, buried, signed = evaluate(spark, texts, model.assess("text"))
+    assert signed["content_lines"][1:] == [True, False] and signed["kept"]
     assert framed["content_lines"] == [False, True, True, True, False] and framed["kept"]
     assert buried["content_lines"] == [False] * 6 + [True] and not buried["kept"]
 

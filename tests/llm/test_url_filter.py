@@ -31,7 +31,8 @@ ODD_URLS = [
 def plain_verdict(url):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return (host, path, best.host + best.path, best.action) if best else (host, path, None, ALLOW)
 
