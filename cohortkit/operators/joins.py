@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.cluster import ScratchTable
 
-MAX_BROADCAST_ROWS = 4_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 4_096
