@@ -27,8 +27,8 @@ _ROWS_AT_ONCE = 1_024
 class Audit:
     """The `probes` vectors with the smallest hashes are compared with all others.
 
-    Recall is the mean share of their true links that was found, over the probes that have any. While it is below
-    `min_recall`, the search goes on with new trees, for at most `max_searches` searches in all.
+    Recall is the mean share of their true links that was found, over the probes that have any; it is null if none
+    has. While it is below `min_recall`, the search goes on with new trees, for at most `max_searches` searches in all.
     """
 
     probes: int = 1_000
@@ -68,14 +68,13 @@ def near_duplicate_vectors(
     )
 
 
-def _search(nodes: ScratchTable, descent: Descent, audit: Audit) -> tuple[DataFrame, float]:
+def _search(nodes: ScratchTable, descent: Descent, audit: Audit) -> tuple[DataFrame, float | None]:
     graph, truth = NeighborGraph(nodes, descent), materialize(_true_links(nodes, descent.threshold, audit.probes))
     for _ in range(audit.max_searches):
         graph.improve()
         found = materialize(_summarize(graph, descent))
-        shares = found.join(F.broadcast(truth), "id").agg(F.avg(F.col("n_links") / F.col("true_links")))
-        recall = shares.fillna(1.0).first()[0]
-        if recall >= audit.min_recall:
+        (recall,) = found.join(F.broadcast(truth), "id").agg(F.avg(F.col("n_links") / F.col("true_links"))).first()
+        if recall is None or recall >= audit.min_recall:
             break
     else:
         _log.warning("The audited recall is only %.3f after %d searches", recall, audit.max_searches)

@@ -67,7 +67,8 @@ class LanguageModel:
         """A struct of the most probable `language` of a whole text and its `score`, the pooled probability.
 
         A text that is null or has no letter is `und` with score 0. Of equally probable languages, the first in
-        alphabetical order wins.
+        alphabetical order wins. Every byte counts, however long the text. Nothing but the text does, so repeated
+        rows get the same result, other columns cannot clash, and an empty table stays empty.
         """
         return text_column(self._identify, text, "struct<language: string, score: double>")
 

@@ -43,7 +43,8 @@ def license_notices(
     Coverage is the share of a template's words that align, whatever their case and punctuation. The span counts
     characters from 0 and excludes its end. Where notices overlap, the one whose aligned words most outnumber its
     missing ones stays. The array has that order too; ties go to the earlier notice and then to the earlier
-    license name. A null or empty text has no notices.
+    license name. A null or empty text has no notices, and a long one is searched to its end. Nothing but the text
+    counts, so repeated rows get the same notices, other columns cannot clash, and an empty table stays empty.
     """
     return text_column(LicenseScanner(templates, min_coverage).scan_all, text, _NOTICES)
 

@@ -61,7 +61,7 @@ class NeighborGraph:
         self._nodes, self._settings = nodes, settings
         self._forests = count()
         self.table: ScratchTable | None = None
-        self.bridges = nodes.rows.limit(0).select("id", F.col("id").alias("other"))
+        self.bridges = nodes.rows.where(F.lit(False)).select("id", F.col("id").alias("other"))
 
     def improve(self) -> None:
         """Plant new trees, and descend until the links stop growing."""

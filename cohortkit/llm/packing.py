@@ -87,7 +87,7 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    ordered = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).sortWithinPartitions("id", "text")
+    ordered = docs.select(id, F.make_valid_utf8(text)).toDF("id", "text").sortWithinPartitions("id", "text")
     schema = f"id {ordered.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
     pack = partial(_pack_stream, definition, uuid.uuid4().hex, capacity, open_bins, end_id)
     streams = ordered.withColumn("stream", F.spark_partition_id())

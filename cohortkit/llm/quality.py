@@ -86,7 +86,9 @@ class QualityModel:
         - `content_lines` labels each line with a word, and `content_share` is the content's share of `word_chars`.
         - `kept` tells that the text passes the base rules and has enough content.
 
-        A null or empty text has no words and fails the base rules.
+        A null or empty text has no words and fails the base rules, and a tie between labels goes to content. Every
+        line counts, however long the text. Nothing but the text does, so repeated rows are judged alike, other
+        columns cannot clash, and an empty table stays empty.
         """
         return text_column(partial(self._assess, rules), text, _REPORT)
 

@@ -33,7 +33,11 @@ UNKNOWN_TEXT = " ⁇ "
 
 
 def encode(text: Column | str, model_path: str) -> Column:
-    """The ids of a whole text of any length. A null or empty text gives no ids."""
+    """The ids of a whole text of any length. A null or empty text gives no ids.
+
+    Of equally good segmentations, the one with the longer last piece wins. Nothing but the text counts, so repeated
+    rows get the same ids, other columns cannot clash, and an empty table stays empty.
+    """
     model, job = Path(model_path).read_bytes(), uuid.uuid4().hex
     return text_column(lambda texts: _worker_encoder(model, job).encode(texts), text, "array<int>")
 
@@ -61,7 +65,8 @@ def stream_pieces(characters: Iterable[str], model: PieceModel) -> Iterator[str]
     The window holds the best path to each of the last few boundaries, as far back as the longest piece. A path is
     its score, its last piece, a backpointer, and a bitset of the distances to its boundaries. Only paths that end
     where a piece may still be growing survive; once they all pass through one boundary, what precedes it is
-    committed and let go.
+    committed and let go. Only in a periodic stretch can rival paths stay apart, and then their backpointers are
+    kept until it ends.
     """
     path = [0.0, "", None, 1]
     window = deque([path], model.longest + 1)

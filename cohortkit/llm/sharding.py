@@ -35,7 +35,8 @@ class ShardDirectory:
     `prefix` spells the `depth` hash bits of the shard, and `shard_id` is that binary number after a leading 1.
     Rows with one key, such as repeated rows or those with a null key, cannot be told apart by any bit. If they
     exceed the limit, as one very long text does too, they get a shard to themselves that is marked `oversized`.
-    A null size counts as zero. Empty buckets are not listed, so an empty table has no shards.
+    A null size counts as zero. Empty buckets are not listed, so an empty table has no shards. A bucket exactly at
+    the limit fits. All columns of the rows are kept, except that `shard_id` replaces one of that name.
     """
 
     key: str

@@ -53,9 +53,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row its id, its `fingerprint`, and as `component_id` the smallest id that a chain of links reaches.
 
-    Texts without words, null ones included, share the fingerprint zero and so form a group. Repeated rows stay
-    repeated. A null id never names a group that has another id. Other columns are ignored, and an empty table gives
-    an empty result. `max_bucket` bounds the fingerprints that a task compares, and does not change the result.
+    Every shingle of a text counts, however long it is, and a tied bit is 0. Texts without words, null ones included,
+    share the fingerprint zero and so form a group. Repeated rows stay repeated. A null id never names a group that
+    has another id. Other columns are ignored, and an empty table gives an empty result.
+
+    `max_bucket` bounds the fingerprints that a task compares, and does not change the result.
     """
     prints = materialize(docs.select(F.col(id).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
     links = close_links(prints.select("fingerprint").distinct(), max_distance, max_bucket)

@@ -23,7 +23,10 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 def text_column(work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """A column computed from slices of whole texts. `work` sees a null text as an empty one."""
+    """A column computed from slices of whole texts.
+
+    `work` sees a null text as an empty one, and U+FFFD in place of bytes that are not UTF-8.
+    """
     ship_package(SparkSession.active())
 
     def over_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -31,7 +34,7 @@ def text_column(work: Callable[[pa.Array], pa.Array], text: Column | str, result
             for rows in slices_of(texts):
                 yield work(texts[rows].fill_null(""))
 
-    return F.arrow_udf(over_texts, result_type)(text)
+    return F.arrow_udf(over_texts, result_type)(F.make_valid_utf8(text))
 
 
 def slices_of(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:

@@ -81,7 +81,9 @@ class ToxicityModel:
         """A struct for each whole text: expected `severity`, median `grade`, `p_toxic` and `toxic`.
 
         `p_toxic` is the probability of any grade above 0, and `toxic` tells that it exceeds one half; a tie is clean.
-        A null or empty text scores like any other without a toxic term.
+        A null or empty text scores like any other without a toxic term. Every word counts, however long the text.
+        Nothing but the text does, so repeated rows score alike, other columns cannot clash, and an empty table stays
+        empty.
         """
         return text_column(self._assess, text, "struct<severity: double, grade: int, p_toxic: double, toxic: boolean>")
 

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from cohortkit.cli import jobs
 from cohortkit.llm import queries
+from tests.llm.support import documents
 from tests.support import read_rows, sample_data, write_table
 
 
@@ -25,6 +26,26 @@ def test_each_filter_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path)
     assert len(clean.intersection(firsts.values()) - packed) <= 0.01 * len(clean)
 
 
+def test_every_stage_takes_odd_rows(spark):
+    folder = sample_data("sf0.01")
+    clean = {row["doc_id"] for row in read_rows(folder, "labels") if row["quality"] and not row["toxic"]}
+    first, second, *_ = (row["text"] for row in read_rows(folder, "documents") if row["doc_id"] in clean)
+    docs = documents(spark, [(1, None), (2, ""), (3, first), (3, first), (None, second), (4, "of the " * 200_000)])
+    expected = [[None, 1, 2, 3, 3, 4], [None, 3, 3, 4], [None, 1, 3, 4]]
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for (_, stage), ids in zip(filters, expected, strict=True):
+        kept = stage(spark, docs, folder).orderBy("doc_id").toArrow()
+        assert (kept.column_names, kept["doc_id"].to_pylist()) == (docs.columns, ids)
+    firsts = pack(spark, docs, folder).where("piece = 0").orderBy("doc_id").collect()
+    assert [row.doc_id for row in firsts] == expected[0]
+
+
+def test_bytes_that_are_not_utf_8_stop_no_stage(spark, sample):
+    # Corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'746865FF20616E64') AS text")
+    assert corpus_pipeline.pack(spark, corpus_pipeline.drop_toxic(spark, docs, sample), sample).count() == 1
+
+
 @pytest.mark.parametrize("job", [*jobs([queries]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     for table in ("documents", "labels", "embeddings", "pages"):
