@@ -2,11 +2,15 @@
 
 Every stage takes (spark, docs, sf_dir). The filters return the rows of `docs` that they keep, with all their
 columns. Their models are fitted on the tables of the data folder `sf_dir`.
+
+Stages read whole texts of any length, and no column but `doc_id` and `text`, so other columns may be null or have
+any name. A null id and repeated rows are treated like any other row. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.cluster import ScratchTable
 from cohortkit.llm.language import UNDETERMINED, LanguageModel
@@ -22,25 +26,34 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
+    """Drop the documents that are more likely toxic than not. Ties stay, and so do null and empty texts."""
     model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(~model.assess("text")["toxic"])
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in no learned language: those without a letter, null ones included, and unclear ones."""
+    """Drop the documents in no learned language.
+
+    Those are the texts without a letter, null and empty ones included, and those that score below the limit.
+    """
     found = LanguageModel.fit(read_table(spark, sf_dir, "documents")).identify("text")
     return docs.where((found["language"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Null and empty texts form one group, and a null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, each with its token ids and its place in a training sequence."""
-    return pack_documents(docs, tokenizer_file(BYTE_PAIR_FILE))
+    """The pieces of all documents, each with its token ids, their checksum and its place in a training sequence.
+
+    A null or empty text is the end token alone. Of equally tight sequences, the one that has waited longest is filled.
+    """
+    return pack_documents(docs, tokenizer_file(BYTE_PAIR_FILE)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
