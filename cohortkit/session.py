@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs repeat more plans than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Over TCP, every Python task waits 40 ms for an acknowledgement. The sockets' folder must have a short path.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.unix.domain.socket.dir": "/tmp",

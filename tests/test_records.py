@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.functions.missing import nan_as_null
 from cohortkit.operators import profile
 from cohortkit.plans import records, records_sql
 from cohortkit.protocol import RECORD_COLUMNS
@@ -83,6 +84,12 @@ def test_files_with_reordered_and_further_columns_bind_by_name(spark, tmp_path):
     assert first == second and (first.weight, first.pulse, first.ward) == (70.5, 61.5, "7b")
 
 
+def test_exported_records_read_back_unchanged(spark, odd, tmp_path):
+    stored, path = read_records(spark, odd), str(tmp_path / "export.csv")
+    stored.repartition(3).write.csv(path, sep=";", header=True)
+    assert_same_rows(read_records(spark, path), nan_as_null(stored))
+
+
 def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
     inbox = write_odd_folder(tmp_path / "inbox")
     validated = records.validate_patient_files(spark, inbox).select("status", "good_lines").collect()

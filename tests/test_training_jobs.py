@@ -21,7 +21,7 @@ from cohortkit.protocol import BASELINE, FEATURES, LOGISTIC, METRICS, TUNED
 from cohortkit.sources.metric_files import baseline_metrics_file
 from cohortkit.sources.model_store import load_models, model_name
 from tests.brute_force import logistic_fit, logistic_scores, pairwise_auc, standardized
-from tests.support import SMALL_FAMILIES, run_sql, text_of
+from tests.support import SMALL_FAMILIES, run_sql, sample_data, text_of
 
 
 @pytest.fixture
@@ -135,6 +135,16 @@ def test_reloaded_models_score_equal_vectors_equally(spark, odd):
         assert pairwise_auc(labels, rows.score) > 0.65
 
 
+def test_every_family_beats_the_blood_pressure_with_its_full_settings(spark):
+    data_dir = sample_data("sf0.01")
+    features, labels = split_of(data_dir, "test")
+    floor = max(0.75, pairwise_auc(labels, features[:, FEATURES.index("ap_hi")]))
+    by_family = training.train_save_reload_score(spark, data_dir).toPandas().groupby("model")
+    assert len(by_family) == len(ALL_FAMILIES)
+    for _, rows in by_family:
+        assert floor < pairwise_auc(rows.cardio, rows.score) < 0.87 and (rows.prediction == rows.cardio).mean() >= 0.67
+
+
 def test_early_stopping_reports_mark_one_row_each(spark, sample):
     trees = training.boosting_early_stopping(spark, sample).toPandas()
     assert trees.iteration.tolist() == list(range(len(trees)))
