@@ -73,11 +73,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir)
-    ids = sentence_pieces.encode("text", model).alias("ids")
-    encoded = spread(_documents(spark, data_dir)).select("doc_id", "text", ids)
-    restored = sentence_pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", restored.alias("round_trip"))
+    found = sentence_pieces.encode_verified("text", tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir))
+    encoded = spread(_documents(spark, data_dir)).select("doc_id", found.alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").alias("n_tokens"), "found.*")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from cohortkit.arrays import offsets_of, runs_of, to_lists
 from cohortkit.cluster import ship_package
 from cohortkit.llm.piece_model import IMPOSSIBLE, Memo, PieceModel
-from cohortkit.llm.texts import SLICE_BYTES, TextBytes, text_column
+from cohortkit.llm.texts import SLICE_BYTES, TextBytes, struct_of, text_column
 from cohortkit.llm.word_cache import WordCache
 
 SPACE_MARK = "▁"
@@ -42,6 +42,20 @@ def encode(text: Column | str, model_path: str) -> Column:
     return text_column(lambda texts: _worker_encoder(model, job).encode(texts), text, "array<int>")
 
 
+def encode_verified(text: Column | str, model_path: str) -> Column:
+    """A struct of the `ids` of `encode`, and `round_trip`, which tells that they decode to the very same text.
+
+    One worker does both, so the ids do not travel to Python a second time.
+    """
+    model, job = Path(model_path).read_bytes(), uuid.uuid4().hex
+
+    def verified(texts: pa.Array) -> pa.StructArray:
+        ids = _worker_encoder(model, job).encode(texts)
+        return struct_of(ids=ids, round_trip=pc.equal(_worker_decoder(model).decode(ids), texts))
+
+    return text_column(verified, text, "struct<ids: array<int>, round_trip: boolean>")
+
+
 def decode(ids: Column | str, model_path: str) -> Column:
     """The normalized text that some ids stand for, in which the mark U+2581 has become a space.
 
