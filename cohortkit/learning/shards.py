@@ -89,7 +89,7 @@ class Shards:
         def stack(members: pa.Table) -> pa.Table:
             return pa.table(encode(members["key"][0].as_py(), _shard_of(layout, members.sort_by("keys"))))
 
-        numbered = rows.withColumn("key", F.pmod("keys", F.lit(shards)).cast("int"))
+        numbered = rows.withColumn("key", F.pmod(F.hash("keys"), F.lit(shards)))
         grouped = numbered.repartitionById(self.partitions, F.col("key")).groupBy("key")
         blocks = grouped.applyInArrow(stack, BLOCK_SCHEMA).withColumn("table", F.col("key") % tables)
         blocks.write.option("maxRecordsPerFile", 1).partitionBy("table").parquet(path)
