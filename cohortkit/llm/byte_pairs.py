@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
@@ -16,14 +17,16 @@ from cohortkit.llm.word_cache import ID_TYPE, WordCache
 
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+_LETTER = byte_class(string.ascii_letters.encode())
 _WORDS_AT_ONCE = 256
 
 
 class BytePairEncoder:
     """Gives the ids that the library gives for each whole text, without added special tokens.
 
-    The byte-level pattern always starts a token at a space that precedes anything but white space. Texts are cut
-    there, and the library sees only the words that are new to this worker.
+    The byte-level pattern always starts a token at a space or line feed that precedes anything but white space,
+    after such a line feed, and where punctuation follows a letter. Texts are cut there, and the library sees only
+    the words that are new to this worker.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,7 +34,8 @@ class BytePairEncoder:
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         added = tokenizer.get_added_tokens_decoder()
-        spaced = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        in_added = {character for token in added.values() for character in token.content}
+        spaced = in_added & set(" \n") or any(token.lstrip or token.rstrip for token in added.values())
         if tokenizer.normalizer is not None or spaced or not plain:
             raise ValueError("Expected a byte-level BPE tokenizer that leaves texts and their spaces as they are")
         tokenizer.no_truncation()
@@ -40,14 +44,17 @@ class BytePairEncoder:
         sizes = {index: len(token) for token, index in tokenizer.get_vocab().items()}
         sizes |= {index: len(token.content.encode()) for index, token in added.items()}
         self._token_bytes = np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
+        self._ends_word = byte_class("".join(set(string.punctuation) - in_added).encode())
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets of each text's."""
         texts = TextBytes.of(texts)
-        cuts = texts.data == ord(" ")
+        is_feed = texts.data == ord("\n")
+        cuts = is_feed | (texts.data == ord(" "))
         cuts[:-1] &= ~_MAY_START_SPACE.take(texts.data[1:])
         cuts[texts.offsets[texts.offsets > 0] - 1] = False
+        cuts[1:] |= (cuts & is_feed)[:-1] | (_LETTER.take(texts.data[:-1]) & self._ends_word.take(texts.data[1:]))
         return self._cache.ids(texts, cuts)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:

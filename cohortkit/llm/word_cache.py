@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Remembers what `encode` makes of words: their ids as bytes. It starts afresh when it is full."""
+    """Remembers what `encode` makes of words: their ids as bytes.
+
+    When it is full it forgets its later half, because frequent words are the first to be seen.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self._encode = encode
@@ -41,11 +44,17 @@ class WordCache:
         return of_words.data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _lookup(self, words: list[bytes]) -> pa.LargeBinaryArray:
-        if self._size > MAX_CACHE_BYTES:
-            self._known, self._size = {}, 0
         known = self._known
+        if self._size > MAX_CACHE_BYTES:
+            for _ in range(len(known) // 2):
+                known.popitem()
+            self._size = _footprint(known.keys(), known.values())
         new = [word for word in words if word not in known]
         encoded = list(self._encode(new))
         known.update(zip(new, encoded, strict=True))
-        self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        self._size += _footprint(new, encoded)
         return pa.array(list(map(known.__getitem__, words)), pa.large_binary())
+
+
+def _footprint(words: Collection[bytes], encoded: Collection[bytes]) -> int:
+    return _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, encoded))

@@ -13,11 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cohortkit.llm import queries
+from cohortkit.llm import queries, word_cache
 from cohortkit.llm.byte_pairs import BytePairEncoder
 from cohortkit.llm.packing import OpenBins, assemble_sequences, pack_documents
 from cohortkit.llm.word_cache import tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import read_rows, sample_data
 
 TOKENIZER_PATH = tokenizer_file(queries.BYTE_PAIR_FILE)
@@ -55,6 +55,12 @@ def test_cached_words_give_the_ids_of_whole_texts(texts):
     assert [[*part.tolist(), 0] for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(word_cache, "MAX_CACHE_BYTES", 1_000)
+    for text in map(prose, range(5)):
+        assert [*ENCODER.encode(pa.array([text]))[0].tolist(), 0] == plain_ids(text)
+
+
 def test_a_tokenizer_that_changes_texts_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairEncoder(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).to_str())
