@@ -74,6 +74,6 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str, job: str) -> BytePairEncoder:
-    """The encoder that all tasks of one job share in a Python worker, with the words that it has seen."""
+def worker_encoder(definition: str) -> BytePairEncoder:
+    """The encoder that all tasks of a Python worker share, with the words that it has seen."""
     return BytePairEncoder(definition)

@@ -6,7 +6,6 @@ leaves only its last few sequences underfilled.
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict, deque
 from functools import partial
 from pathlib import Path
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches, map_batches, offsets_of
 from cohortkit.llm.byte_pairs import worker_encoder
-from cohortkit.llm.texts import TextBytes, slices_of
+from cohortkit.llm.texts import TextBytes, prepare_session, slices_of
 from cohortkit.llm.word_cache import ID_TYPE
 
 SEQUENCE_TOKENS = 2_048
@@ -86,10 +85,11 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
+    prepare_session(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     ordered = docs.select(id, F.make_valid_utf8(text)).toDF("id", "text").sortWithinPartitions("id", "text")
     schema = f"id {ordered.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
-    pack = partial(_pack_stream, definition, uuid.uuid4().hex, capacity, open_bins, end_id)
+    pack = partial(_pack_stream, definition, capacity, open_bins, end_id)
     streams = ordered.withColumn("stream", F.spark_partition_id())
     return map_batches(streams, pack, f"{schema}, sequence_id bigint, offset bigint").withColumnRenamed("id", id)
 
@@ -102,13 +102,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
 
 
-def _pack_stream(
-    definition: Broadcast, job: str, capacity: int, open_bins: int, end_id: int, batches: Batches
-) -> Batches:
+def _pack_stream(definition: Broadcast, capacity: int, open_bins: int, end_id: int, batches: Batches) -> Batches:
     bins = OpenBins(capacity, open_bins)
     for batch in batches:
         for rows in slices_of(batch["text"]):
-            ids, offsets = worker_encoder(definition.value, job).encode(batch["text"][rows].fill_null(""))
+            ids, offsets = worker_encoder(definition.value).encode(batch["text"][rows].fill_null(""))
             row, piece, start, length = _cut(np.diff(offsets) + 1, capacity)
             sequence, offset = np.array([bins.place(size) for size in length.tolist()]).T
             ends = offsets_of(length) * ID_TYPE.itemsize

@@ -7,7 +7,6 @@ ids equal the library's.
 from __future__ import annotations
 
 import struct
-import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,9 +21,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortkit.arrays import offsets_of, runs_of, to_lists
-from cohortkit.cluster import ship_package
 from cohortkit.llm.piece_model import IMPOSSIBLE, Memo, PieceModel
-from cohortkit.llm.texts import SLICE_BYTES, TextBytes, struct_of, text_column
+from cohortkit.llm.texts import SLICE_BYTES, TextBytes, prepare_session, struct_of, text_column
 from cohortkit.llm.word_cache import WordCache
 
 SPACE_MARK = "▁"
@@ -38,8 +36,8 @@ def encode(text: Column | str, model_path: str) -> Column:
     Of equally good segmentations, the one with the longer last piece wins. Nothing but the text counts, so repeated
     rows get the same ids, other columns cannot clash, and an empty table stays empty.
     """
-    model, job = Path(model_path).read_bytes(), uuid.uuid4().hex
-    return text_column(lambda texts: _worker_encoder(model, job).encode(texts), text, "array<int>")
+    model = Path(model_path).read_bytes()
+    return text_column(lambda texts: _worker_encoder(model).encode(texts), text, "array<int>")
 
 
 def encode_verified(text: Column | str, model_path: str) -> Column:
@@ -47,10 +45,10 @@ def encode_verified(text: Column | str, model_path: str) -> Column:
 
     One worker does both, so the ids do not travel to Python a second time.
     """
-    model, job = Path(model_path).read_bytes(), uuid.uuid4().hex
+    model = Path(model_path).read_bytes()
 
     def verified(texts: pa.Array) -> pa.StructArray:
-        ids = _worker_encoder(model, job).encode(texts)
+        ids = _worker_encoder(model).encode(texts)
         return struct_of(ids=ids, round_trip=pc.equal(_worker_decoder(model).decode(ids), texts))
 
     return text_column(verified, text, "struct<ids: array<int>, round_trip: boolean>")
@@ -63,7 +61,7 @@ def decode(ids: Column | str, model_path: str) -> Column:
     bytes that are not UTF-8 become U+FFFD.
     """
     model = Path(model_path).read_bytes()
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def decode_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
@@ -181,8 +179,8 @@ def _text_of(library: SentencePieceProcessor, id: int) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(model: bytes, job: str) -> Encoder:
-    """The encoder that all tasks of one job share in a Python worker, with the words that it has seen."""
+def _worker_encoder(model: bytes) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the words that it has seen."""
     return Encoder(model)
 
 

@@ -15,6 +15,8 @@ from cohortkit.arrays import runs_of
 from cohortkit.cluster import ship_package
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -22,12 +24,22 @@ def byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts reach 64 MB, of which the JVM and the worker hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_column(work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column computed from slices of whole texts.
 
     `work` sees a null text as an empty one, and U+FFFD in place of bytes that are not UTF-8.
     """
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def over_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
