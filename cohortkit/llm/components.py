@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.cluster import ScratchTable
 
+# A graph is usually far smaller than the corpus that the session's shuffle partitions were sized for.
+MIN_EDGES_PER_FILE = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that it reaches, for every node but those smallest ones.
@@ -23,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = ScratchTable.write(edges.where(first != second).select(*_downward(first, second)).distinct())
     moving = graph.size
     while moving:
-        parents = ScratchTable.write(graph.rows.groupBy("node").agg(F.min("lower").alias("parent")))
-        moved = ScratchTable.write(_move_edges(graph.rows, parents.rows), moving=F.count_if("moved"))
+        files = math.ceil(graph.size / MIN_EDGES_PER_FILE)
+        parents = ScratchTable.write(graph.rows.groupBy("node").agg(F.min("lower").alias("parent")).coalesce(files))
+        moved = ScratchTable.write(_move_edges(graph.rows, parents.rows).coalesce(files), moving=F.count_if("moved"))
         graph.release()
         parents.release()
         graph, moving = moved, moved.totals["moving"]
