@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortkit.cluster import ScratchTable
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 4_096
@@ -23,6 +26,26 @@ def broadcast_if_small(table: ScratchTable) -> DataFrame:
     return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A stored table with few rows per `key` and columns of any type, which was weighed while it was written."""
+
+    rows: DataFrame
+    key: str
+    n_bytes: int
+
+    @classmethod
+    def write(cls, table: DataFrame, key: str) -> LookupTable:
+        stored = ScratchTable.write(table, n_bytes=F.sum(_row_bytes(table)))
+        return cls(stored.rows, key, stored.totals["n_bytes"] or 0)
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows` to the table: by a broadcast if it is small, else by a `lookup`, which splits hot keys."""
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return lookup(rows, self.rows, self.key, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to `table`, which has few rows per `key`, as an inner, left, semi or anti join.
 
@@ -54,3 +77,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         .join(table.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how)
         .drop(_SALT)
     )
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes for each value, and the length of its text unless it is a number."""
+    spelled = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in spelled)
+    return sum(lengths, F.lit(8 * len(table.columns)).cast("bigint"))

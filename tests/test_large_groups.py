@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.sorting import highest_first, lowest_first
 from cohortkit.operators import joins, ordering
 from cohortkit.operators.medians import count_values, median, rank_values
-from tests.support import assert_same_rows, with_settings
+from tests.support import assert_same_rows, plan_of, with_settings
 
 ROWS = 3_000
 
@@ -62,3 +62,17 @@ def test_lookup_equals_a_plain_join_and_scatters_hot_keys(spark, skewed, how, mo
     joined = joins.lookup(rows, table, "key", how)
     assert_same_rows(joined, rows.join(table, "key", how))
     assert largest_task(spark, joined) < ROWS / 4
+
+
+@pytest.mark.parametrize(("letters", "is_broadcast"), [(1, True), (100, False)])
+def test_a_lookup_table_is_broadcast_only_if_its_bytes_are_few(spark, skewed, letters, is_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5_000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
+    rows = skewed.select("key", "id").repartition(8, "id")
+    table = spark.range(100).selectExpr("id AS key", f"if(id > 0, repeat('x', {letters}), NULL) AS found")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.LookupTable.write(table, "key").attach(rows)
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert largest_task(spark, joined) < ROWS / 4
