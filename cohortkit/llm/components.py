@@ -37,6 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return graph.rows.select("node", F.col("lower").alias("component"))
 
 
+def with_roots(components: DataFrame) -> DataFrame:
+    """The result of `connected_components`, and a row for the smallest node of each component as well."""
+    return components.union(components.select("component", "component").distinct())
+
+
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add `component` to `rows`. A node without a smaller one in reach is its own component."""
     joined = rows.join(components.withColumnRenamed("node", node), node, "left")

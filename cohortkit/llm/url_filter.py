@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.cluster import materialize
-from cohortkit.llm.components import connected_components
+from cohortkit.llm.components import connected_components, with_roots
 from cohortkit.llm.urls import address_of, host_of, path_of
+from cohortkit.operators.joins import LookupTable
 from cohortkit.sources.tables import small_table
 
 ALLOW = "allow"
@@ -42,10 +42,9 @@ def judge_urls(
     A null URL or one without `://` has an empty host and path and no aliases, and is allowed. Repeated rows stay
     repeated. Other columns, and rules or aliases with a null, are ignored. Any of the tables may be empty.
     """
-    rules = _checked(rules)
-    depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
-    own = _with_rule(pages.select(F.col(id).alias("id"), F.col(url).alias("url")), rules, depth)
-    judged = own.withColumn("node", address_of("url")).join(_blocked_addresses(aliases, rules, depth), "node", "left")
+    index = _RuleIndex(rules)
+    own = index.with_rule(pages.select(F.col(id).alias("id"), F.col(url).alias("url")))
+    judged = _blocked_addresses(aliases, index).attach(own.withColumn("node", address_of("url")))
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         F.col("id").alias(id),
@@ -57,33 +56,56 @@ def judge_urls(
     )
 
 
+class _RuleIndex:
+    """Rules that are found by equality, so that a URL never meets all the rules of a popular host.
+
+    Each suffix of a URL's host is asked which path lengths it has rules for, and the path is looked up cut to those.
+    """
+
+    def __init__(self, rules: DataFrame) -> None:
+        places = _checked(rules).groupBy("suffix", "cut", "place").agg(F.max("rule").alias("rule"))
+        self._rules = LookupTable.write(places, "place")
+        cuts = self._rules.rows.groupBy("suffix").agg(F.collect_set("cut").alias("cuts"))
+        self._cuts = LookupTable.write(cuts, "suffix")
+        self._depth = self._cuts.rows.agg(F.max(_label_count("suffix"))).first()[0] or 1
+
+    def with_rule(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, with the `rule` that decides their `url` and the number of their `copies`."""
+        located = rows.withColumns({"host": host_of("url"), "path": path_of("url")})
+        counts = F.sequence(F.lit(0), F.least(_label_count("host"), F.lit(self._depth)))
+        # The suffix of no labels matches no rule, so it leaves exactly one row per copy.
+        suffix = F.when(F.col("labels") > 0, F.expr("substring_index(host, '.', -labels)"))
+        suffixes = self._cuts.attach(located.withColumn("labels", F.explode(counts)).withColumn("suffix", suffix))
+        cut = suffixes.withColumn("cut", F.explode_outer(F.filter("cuts", lambda cut: cut <= F.length("path"))))
+        places = cut.select(*rows.columns, "labels", _place("suffix", F.left("path", "cut")))
+        copies = F.count_if(F.col("labels") == 0).alias("copies")
+        return self._rules.attach(places).groupBy(*rows.columns).agg(F.max("rule").alias("rule"), copies)
+
+
 def _checked(rules: DataFrame) -> DataFrame:
-    """Rules as a host `suffix`, a path `prefix` and a `rule` that sorts by precedence."""
+    """Per rule its host `suffix`, its path's length `cut`, its `place`, and a `rule` that sorts by precedence."""
     name, action = F.concat("host", "path"), F.col("action")
     unknown = F.raise_error(F.concat(F.lit(f"A URL rule must {ALLOW} or {BLOCK}, not "), action))
     allows = F.when(action.isin(ALLOW, BLOCK), action == ALLOW).otherwise(unknown)
-    rule = F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("name"))
+    rule = F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("name")).alias("rule")
     complete = rules.dropna(subset=list(UrlRule._fields))
-    return complete.select(F.col("host").alias("suffix"), F.col("path").alias("prefix"), rule.alias("rule"))
+    return complete.select(F.col("host").alias("suffix"), F.length("path").alias("cut"), _place("host", "path"), rule)
+
+
+def _place(host: str, path: Column | str) -> Column:
+    """One key for both. Neither the host nor the path of a URL can hold the separator."""
+    return F.concat(host, F.lit("#"), path).alias("place")
 
 
-def _with_rule(rows: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """The distinct rows, with the `rule` that decides their `url` and the number of their `copies`."""
-    located = rows.withColumns({"host": host_of("url"), "path": path_of("url")})
-    # The suffix of no labels matches no rule, so it leaves exactly one row per copy.
-    counts = F.sequence(F.lit(0), F.least(F.size(F.split("host", r"\.")), F.lit(depth)))
-    suffixes = located.withColumn("labels", F.explode(counts))
-    fits = (F.expr("substring_index(host, '.', -labels)") == F.col("suffix")) & F.startswith("path", "prefix")
-    matches = suffixes.join(rules, fits & (F.col("labels") > 0), "left")
-    copies = F.count_if(F.col("labels") == 0).alias("copies")
-    return matches.groupBy(*rows.columns).agg(F.max("rule").alias("rule"), copies)
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
-def _blocked_addresses(aliases: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+def _blocked_addresses(aliases: DataFrame, index: _RuleIndex) -> LookupTable:
     """Every `node` of the alias graph whose component holds a blocked address, and the first such address."""
     linked = connected_components(aliases.select(address_of("source"), address_of("target")).toDF("source", "target"))
-    members = linked.union(linked.select("component", "component").distinct())
-    judged = _with_rule(members.withColumnRenamed("node", "url"), rules, depth)
+    members = with_roots(linked)
+    judged = index.with_rule(members.withColumnRenamed("node", "url"))
     first_blocked = F.regexp_replace(F.min("url"), "^://", "").alias("blocked_alias")
-    blocked = materialize(judged.where("NOT rule.allows").groupBy("component").agg(first_blocked))
-    return members.join(blocked, "component").drop("component")
+    blocked = LookupTable.write(judged.where("NOT rule.allows").groupBy("component").agg(first_blocked), "component")
+    return LookupTable.write(blocked.attach(members, "inner").drop("component"), "node")

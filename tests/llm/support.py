@@ -6,9 +6,11 @@ import random
 import re
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.operators import joins
 from cohortkit.sources.tables import small_table
 
 # Names that the operators use for columns of their own.
@@ -57,6 +59,13 @@ def evaluate(spark: SparkSession, texts: Iterable[str | None], column: Column) -
     return rows.toArrow().sort_by("doc_id")["result"].to_pylist()
 
 
+def split_hot_keys(monkeypatch: pytest.MonkeyPatch, broadcast_bytes: int = 0) -> None:
+    """Join tables above `broadcast_bytes` by a shuffle, in which a few dozen rows make a key hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+
+
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     groups = {node: {node} for node in nodes}
     for first, second in links:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from cohortkit.llm import queries
 from cohortkit.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, rule_table
 from cohortkit.llm.urls import declared_aliases
+from cohortkit.operators import joins
 from cohortkit.sources.tables import small_table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import split_hot_keys, with_clashing_columns
 from tests.support import read_rows, write_table
 
 ODD_URLS = [
@@ -28,12 +31,12 @@ ODD_URLS = [
 ]
 
 
-def plain_verdict(url):
+def plain_verdict(url, rules=queries.URL_RULES):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
     fitting = [rule for rule in of_host if path.startswith(rule.path)]
-    best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    best = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule.action == ALLOW), default=None)
     return (host, path, best.host + best.path, best.action) if best else (host, path, None, ALLOW)
 
 
@@ -48,6 +51,17 @@ def test_rules_match_a_plain_version(spark, sample, tmp_path):
     assert found == [(id, *plain_verdict(url)) for id, url in enumerate(urls)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_popular_host_with_many_rules(spark, monkeypatch, broadcast_bytes):
+    split_hot_keys(monkeypatch, broadcast_bytes)
+    rules = [UrlRule((ALLOW, BLOCK)[number % 2], "hot.test", f"/é{number}") for number in range(7, 900)]
+    rules += [UrlRule(BLOCK, "test", "/é3"), UrlRule(BLOCK, "w.hot.test"), UrlRule(BLOCK, "hot.test#/é1")]
+    urls = [f"http://{('hot.test', 'w.hot.test', 'cold.test')[id % 3]}/é{id * id % 2_000}" for id in range(600)]
+    pages = pages_of(spark, [(id, url, None) for id, url in enumerate(urls + ODD_URLS)])
+    found = judge_urls(pages, rule_table(spark, rules), declared_aliases(pages)).drop("blocked_alias").collect()
+    assert sorted(found) == [(id, *plain_verdict(url, rules)) for id, url in enumerate(urls + ODD_URLS)]
+
+
 def test_declared_aliases(spark):
     targets = {
         '<LINK href="/b?x=1&amp;y=2" REL="alternate Canonical"/>': "http://a.test/b?x=1&y=2",
@@ -63,7 +77,9 @@ def test_declared_aliases(spark):
     assert sorted(row.target for row in found.collect()) == sorted(filter(None, targets.values()))
 
 
-def test_blocks_reach_all_aliases_but_no_allowed_page(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_blocks_reach_all_aliases_but_no_allowed_page(spark, monkeypatch, broadcast_bytes):
+    split_hot_keys(monkeypatch, broadcast_bytes)
     rules = [UrlRule(BLOCK, "bad.test"), UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "good.test"), UrlRule(BLOCK, None)]
     rows = [
         (1, "http://a.test", "<link rel=canonical href=https://B.test/#top>"),
