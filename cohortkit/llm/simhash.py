@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches
 from cohortkit.cluster import ScratchTable, materialize
-from cohortkit.llm.components import connected_components, merge_roots, with_component
+from cohortkit.llm.components import connected_components, merge_roots, with_roots
 from cohortkit.llm.groups import map_groups
 from cohortkit.llm.texts import text_column
-from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.operators.joins import LookupTable, broadcast_if_small
 
 BITS = 64
 HASH_SEED = 42
@@ -60,10 +60,14 @@ def near_duplicate_groups(
     `max_bucket` bounds the fingerprints that a task compares, and does not change the result.
     """
     prints = materialize(docs.select(F.col(id).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
-    links = close_links(prints.select("fingerprint").distinct(), max_distance, max_bucket)
-    members = with_component(prints, "fingerprint", connected_components(links))
-    groups = members.groupBy("component").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    named = members.join(materialize(groups.where("size > 1").drop("size")), "component", "left")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    linked = with_roots(connected_components(close_links(distinct.select("fingerprint"), max_distance, max_bucket)))
+    # Only the fingerprints of duplicates go on, each once, so the documents are joined a single time.
+    marked = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    shared = marked.where("copies > 1 OR component IS NOT NULL")
+    shared = materialize(shared.select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")))
+    firsts = LookupTable.write(shared.groupBy("component").agg(F.min("id").alias("first_id")), "component")
+    named = LookupTable.write(firsts.attach(shared).select("fingerprint", "first_id"), "fingerprint").attach(prints)
     return named.select(F.col("id").alias(id), "fingerprint", F.coalesce("first_id", "id").alias("component_id"))
 
 
@@ -85,12 +89,15 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
-    """Edges that connect exactly those distinct fingerprints that a chain of close pairs connects."""
+    """Edges that connect exactly those distinct fingerprints that a chain of close pairs connects.
+
+    `fingerprints` is read several times, so it should be a stored table.
+    """
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError("max_distance must not be negative, and max_bucket must be at least 2 ** max_distance")
     blocks = max_distance + 1
     first_masks = np.array([sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)], np.uint64)
-    masked = materialize(fingerprints).withColumn("mask", F.explode(F.lit(first_masks.view(np.int64))))
+    masked = fingerprints.withColumn("mask", F.explode(F.lit(first_masks.view(np.int64))))
     settled = []
     while True:
         bucketed = masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))

@@ -12,7 +12,7 @@ import xxhash
 from cohortkit.llm import queries
 from cohortkit.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicate_groups
 from cohortkit.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, documents, evaluate, prose, smallest_reachable, words_of
+from tests.llm.support import ODD_TEXTS, documents, evaluate, prose, smallest_reachable, split_hot_keys, words_of
 from tests.support import read_rows
 
 
@@ -50,6 +50,15 @@ def test_splitting_hot_buckets_loses_no_link(spark, distance, max_bucket):
     assert smallest_reachable(prints, links) == plain_groups(prints, distance)
 
 
+def test_groups_that_hold_a_third_of_the_rows_need_no_broadcast(spark, monkeypatch):
+    split_hot_keys(monkeypatch)
+    near, exact = prose(1, 600), prose(2)
+    texts = {id: (f"{near} edit {id}", exact, prose(id + 2))[id % 3] for id in range(300)}
+    found = near_duplicate_groups(documents(spark, texts.items(), 4)).select("doc_id", "component_id")
+    expected = plain_groups({id: plain_fingerprint(text) for id, text in texts.items()})
+    assert sorted(found.collect()) == sorted(expected.items())
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, other = prose(1, 3_000), prose(2)
     rows = [(5, long), (3, long.upper() + " more"), (None, long), (8, other), (8, other), (10, None), (9, " ")]
