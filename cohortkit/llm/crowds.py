@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.arrays import Batches, map_batches, to_lists
-from cohortkit.cluster import ScratchTable, materialize
+from cohortkit.cluster import ScratchTable
 from cohortkit.llm.groups import map_groups
 from cohortkit.llm.unit_vectors import UnitVectors
+from cohortkit.operators.joins import LookupTable
 
 BLOCK_ROWS = 1_024
 # Keeps rounding from putting a vector into the core that does not belong there.
@@ -36,18 +37,17 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     units = ScratchTable.write(units)
     if not units.size:
         return units.rows.select("id", F.col("copies").alias("n_links"))
-    placed = materialize(_mark_cores(units.rows, threshold))
-    units.release()
     core = F.col("core")
-    shapes = placed.groupBy("component").agg(
+    placed = ScratchTable.write(_mark_cores(units.rows, threshold), rim=F.count_if(~core))
+    units.release()
+    shapes = placed.rows.groupBy("component").agg(
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(core) / BLOCK_ROWS).alias("core_blocks"),
         F.ceil(F.count_if(~core) / BLOCK_ROWS).alias("rim_blocks"),
     )
-    shapes = ScratchTable.write(shapes, rim_blocks=F.sum("rim_blocks"))
-    shaped = placed.join(shapes.rows, "component")
+    shaped = LookupTable.write(shapes, "component").attach(placed.rows, "inner")
     within_cores = shaped.where(core).select("id", (F.col("core_copies") - F.col("copies")).alias("n_links"))
-    return within_cores.union(_rim_counts(shaped, threshold)) if shapes.totals["rim_blocks"] else within_cores
+    return within_cores.union(_rim_counts(shaped, threshold)) if placed.totals["rim"] else within_cores
 
 
 def _mark_cores(units: DataFrame, threshold: float) -> DataFrame:
@@ -58,7 +58,7 @@ def _mark_cores(units: DataFrame, threshold: float) -> DataFrame:
     )
     product = F.reduce(F.zip_with("vector", "center", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     core = product > F.col("length") * (math.cos(math.acos(threshold) / 2) + _MARGIN)
-    return units.join(materialize(centers), "component").select(*units.columns, core.alias("core"))
+    return LookupTable.write(centers, "component").attach(units, "inner").select(*units.columns, core.alias("core"))
 
 
 def _rim_counts(shaped: DataFrame, threshold: float) -> DataFrame:

@@ -18,6 +18,7 @@ from cohortkit.llm import crowds
 from cohortkit.llm.components import connected_components, with_component
 from cohortkit.llm.nn_descent import Descent, NeighborGraph
 from cohortkit.llm.unit_vectors import UnitVectors
+from cohortkit.operators.joins import LookupTable
 
 _log = logging.getLogger(__name__)
 _ROWS_AT_ONCE = 1_024
@@ -57,9 +58,10 @@ def near_duplicate_vectors(
 
     originals = nodes.rows.where("copies > 1").select("vector", F.col("id").alias("original"))
     node = F.when(F.col("id").isNotNull(), F.coalesce("original", "id")).alias("node")
-    members = vectors.join(originals, "vector", "left").select("id", node)
+    members = LookupTable.write(originals, "vector").attach(vectors).select("id", node)
+    duplicated = found.where("copies > 1 OR n_links > 0").withColumnRenamed("id", "node")
     component = F.coalesce("component", "id")
-    return members.join(found.withColumnRenamed("id", "node"), "node", "left").select(
+    return LookupTable.write(duplicated, "node").attach(members).select(
         F.col("id").alias(id),
         F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -88,15 +90,26 @@ def _summarize(graph: NeighborGraph, descent: Descent) -> DataFrame:
     crowded = (F.col("links") >= descent.max_neighbors).alias("crowded")
     marked = graph.table.rows.select("id", "vector", "copies", crowded)
     nodes = with_component(marked, "id", components)
-    both_ways = materialize(links.union(links.select("other", "id")).distinct())
-    others = marked.select(F.col("id").alias("other"), F.col("crowded").alias("other_crowded"), "copies")
-    described = both_ways.join(marked.select("id", "crowded"), "id").join(others, "other")
-    listed = described.where("NOT (crowded AND other_crowded)").select("id", F.col("copies").alias("n_links"))
-    counts = listed.union(crowds.count_links(nodes.where("crowded"), descent.threshold))
+    counts = _listed_links(links, marked.drop("vector")).union(crowds.count_links(nodes.where("crowded"), descent.threshold))
     totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return nodes.select("id", "copies", "component").join(totals, "id", "left").fillna(0, "n_links")
 
 
+def _listed_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each end's `id`, and as `n_links` the other end's `copies`, for the links whose ends are not both `crowded`.
+
+    Any number of lists may name one hub, so the ends are looked up in a way that splits hot keys.
+    """
+    both_ways = materialize(links.union(links.select("other", "id")).distinct())
+    unusual = LookupTable.write(nodes.where("crowded OR copies > 1"), "id")
+    ends = unusual.attach(both_ways).select(
+        F.col("other").alias("id"),
+        F.coalesce("copies", F.lit(1)).alias("n_links"),
+        F.col("crowded").alias("other_crowded"),
+    )
+    return unusual.attach(ends).where("(crowded AND other_crowded) IS NOT TRUE").select("id", "n_links")
+
+
 def _true_links(nodes: ScratchTable, threshold: float, count: int) -> DataFrame:
     """The probes that have links, with their number, from one scan of all nodes."""
     draw = F.xxhash64("id") / 2.0**64 + 0.5

@@ -11,7 +11,7 @@ from cohortkit.llm import crowds
 from cohortkit.llm.embedding_dedup import near_duplicate_vectors
 from cohortkit.llm.nn_descent import Descent, NeighborGraph
 from cohortkit.sources.tables import small_table
-from tests.llm.support import smallest_reachable, with_clashing_columns
+from tests.llm.support import smallest_reachable, split_hot_keys, with_clashing_columns
 
 DIMENSION = 24
 
@@ -26,6 +26,14 @@ def linked(vectors):
     return (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
 
+def assert_equals_brute_force(spark, vectors):
+    rows = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>").repartition(3)
+    links = linked(vectors)
+    first = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    expected = [(id, count, first[id], first[id] == id, 1.0) for id, count in enumerate(links.sum(axis=1).tolist())]
+    assert sorted(near_duplicate_vectors(rows).collect()) == expected
+
+
 def test_pairs_chains_copies_and_crowds(spark, monkeypatch):
     monkeypatch.setattr(crowds, "BLOCK_ROWS", 40)
     random = np.random.default_rng(0)
@@ -39,12 +47,17 @@ def test_pairs_chains_copies_and_crowds(spark, monkeypatch):
         tight[:100] + 0.25 * plane[0],
         np.repeat(tight[:2], 30, axis=0),
     ]
-    vectors = random.permutation(np.vstack(parts))
-    rows = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>").repartition(3)
-    links = linked(vectors)
-    first = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
-    expected = [(id, count, first[id], first[id] == id, 1.0) for id, count in enumerate(links.sum(axis=1).tolist())]
-    assert sorted(near_duplicate_vectors(rows).collect()) == expected
+    assert_equals_brute_force(spark, random.permutation(np.vstack(parts)))
+
+
+def test_a_third_of_exact_copies_and_a_third_of_near_copies_need_no_broadcast(spark, monkeypatch):
+    split_hot_keys(monkeypatch)
+    random = np.random.default_rng(2)
+    copies = np.repeat(random.normal(size=(1, DIMENSION)), 100, axis=0)
+    # Both zeros are one value, so they must also get one salt.
+    copies[:, 0] = np.tile([0.0, -0.0], 50)
+    parts = [copies, 2 * copies[:1], cloud(random, 100, 0.15), random.normal(size=(100, DIMENSION))]
+    assert_equals_brute_force(spark, random.permutation(np.vstack(parts)))
 
 
 def test_the_descent_finds_what_poor_trees_miss_and_enlarges_full_lists(spark):
