@@ -1,8 +1,11 @@
-"""Exact link counts inside large groups of near-identical vectors, without listing their pairs.
+"""Exact link counts inside and between large groups of near-identical vectors, without listing their pairs.
 
 Vectors within half the threshold angle of their group's mean direction are its core. By the triangle inequality
 they all link with each other, so a tight group of any size needs no comparison at all. Only the rim around the core
 is compared with the group, in tiles of bounded size that return counts.
+
+Each group also lies in a ball around that direction. Two groups can link only if their balls come within the
+threshold angle, and only through members that come that near to the other ball. Those meet in the same kind of tiles.
 """
 
 from __future__ import annotations
@@ -10,14 +13,15 @@ from __future__ import annotations
 import math
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.arrays import Batches, map_batches, to_lists
-from cohortkit.cluster import ScratchTable
+from cohortkit.arrays import Batches, map_batches, to_lists, to_matrix
+from cohortkit.cluster import ScratchTable, materialize
 from cohortkit.llm.groups import map_groups
 from cohortkit.llm.unit_vectors import UnitVectors
 from cohortkit.operators.joins import LookupTable
@@ -25,21 +29,70 @@ from cohortkit.operators.joins import LookupTable
 BLOCK_ROWS = 1_024
 # Keeps rounding from putting a vector into the core that does not belong there.
 _MARGIN = 1e-9
-_TILE = ["component", "low", "high"]
+# Keeps rounding from ruling out a link. An angle near zero has only half the digits of its cosine.
+_ANGLE_MARGIN = 1e-5
+_TILE = ["first", "second", "low", "high"]
 
 
-def count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Rows of `id` and `n_links` that add up, per id, to the `copies` of the other members that it links with.
+class CrowdLinks(NamedTuple):
+    """`counts` has rows of `id` and `n_links` that add up, per id, to the `copies` of the members that it links with.
 
-    `members` has `id`, `vector`, `copies` and `component`. Only members of one component are compared.
+    `bridges` has one edge for each pair of components with a link between them. It is None if there is no such pair.
     """
+
+    counts: DataFrame
+    bridges: DataFrame | None = None
+
+
+def find_links(members: DataFrame, threshold: float) -> CrowdLinks:
+    """All links among `members`, which have an `id`, a `vector`, `copies` and the `component` known so far."""
     units = map_batches(members, _normalize, "id bigint, copies bigint, component bigint, vector array<double>")
     units = ScratchTable.write(units)
     if not units.size:
-        return units.rows.select("id", F.col("copies").alias("n_links"))
-    core = F.col("core")
-    placed = ScratchTable.write(_mark_cores(units.rows, threshold), rim=F.count_if(~core))
+        return CrowdLinks(units.rows.select("id", F.col("copies").alias("n_links")))
+    centers = LookupTable.write(_centers(units.rows), "component")
+    measured = centers.attach(units.rows, "inner").select(*units.rows.columns, _cosine_to_center().alias("cosine"))
+    marked = measured.withColumn("core", F.col("cosine") > math.cos(math.acos(threshold) / 2) + _MARGIN)
+    placed = ScratchTable.write(marked, rim=F.count_if(~F.col("core")), several=F.min("component") < F.max("component"))
     units.release()
+    within = _counts_within(placed, threshold)
+    if not placed.totals["several"]:
+        return CrowdLinks(within)
+
+    radii = placed.rows.groupBy("component").agg(_angle(F.min("cosine")).alias("radius"))
+    balls = ScratchTable.write(centers.attach(radii, "inner").withColumnRenamed("component", "other"))
+    reach = math.acos(threshold) + _ANGLE_MARGIN
+    near = ScratchTable.write(_near_groups(balls, reach))
+    if not near.size:
+        return CrowdLinks(within)
+    facing = LookupTable.write(near.rows.join(balls.rows, "other"), "component").attach(placed.rows, "inner")
+    facing = facing.where(_angle(_cosine_to_center()) <= F.col("radius") + reach)
+    between = ScratchTable.write(_counts_between(facing, threshold))
+    bridges = between.rows.select("first", "second").distinct() if between.size else None
+    return CrowdLinks(within.union(between.rows.select("id", "n_links")), bridges)
+
+
+def _centers(units: DataFrame) -> DataFrame:
+    """Each component's mean direction. Vectors that cancel out leave zeros, which rule no link in or out."""
+    sums = units.select("component", F.posexplode("vector")).groupBy("component", "pos").agg(F.sum("col").alias("sum"))
+    centers = sums.groupBy("component").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("center"),
+        F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"),
+    )
+    scale = F.when(F.col("length") > _MARGIN, 1 / F.col("length")).otherwise(0.0)
+    return centers.select("component", F.transform("center", lambda value: value * scale).alias("center"))
+
+
+def _cosine_to_center() -> Column:
+    return F.reduce(F.zip_with("vector", "center", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _angle(cosine: Column) -> Column:
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+
+
+def _counts_within(placed: ScratchTable, threshold: float) -> DataFrame:
+    core = F.col("core")
     shapes = placed.rows.groupBy("component").agg(
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(core) / BLOCK_ROWS).alias("core_blocks"),
@@ -50,26 +103,49 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     return within_cores.union(_rim_counts(shaped, threshold)) if placed.totals["rim"] else within_cores
 
 
-def _mark_cores(units: DataFrame, threshold: float) -> DataFrame:
-    sums = units.select("component", F.posexplode("vector")).groupBy("component", "pos").agg(F.sum("col").alias("sum"))
-    centers = sums.groupBy("component").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("center"),
-        F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"),
-    )
-    product = F.reduce(F.zip_with("vector", "center", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    core = product > F.col("length") * (math.cos(math.acos(threshold) / 2) + _MARGIN)
-    return LookupTable.write(centers, "component").attach(units, "inner").select(*units.columns, core.alias("core"))
-
-
 def _rim_counts(shaped: DataFrame, threshold: float) -> DataFrame:
     """The rim's blocks come first. Each meets itself and every later block."""
     core, rims, cores, scatter = F.col("core"), F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("id")
     block = F.when(core, rims + F.pmod(scatter, cores)).otherwise(F.pmod(scatter, rims))
     partners = F.sequence(F.lit(0), F.when(core, rims).otherwise(rims + cores) - 1)
-    sent = shaped.where(rims > 0).withColumn("block", block).withColumn("partner", F.explode(partners))
-    tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    paired = shaped.where(rims > 0).withColumns({"first": F.col("component"), "second": F.col("component")})
+    return _tile_counts(_tiles(paired, block, partners), threshold).select("id", "n_links")
+
+
+def _near_groups(balls: ScratchTable, reach: float) -> DataFrame:
+    """`component` and `other`, both ways round, for the groups whose balls are at most `reach` apart."""
+    blocks = F.lit(math.ceil(balls.size / BLOCK_ROWS))
+    sized = balls.rows.withColumn("dimension", F.size("center"))
+    tiles = _tiles(sized, F.pmod(F.xxhash64("other"), blocks), F.sequence(F.lit(0), blocks - 1))
+    return map_groups(tiles, ["dimension", "low", "high"], partial(_pair_balls, reach), "component long, other long")
+
+
+def _counts_between(facing: DataFrame, threshold: float) -> DataFrame:
+    """Of two groups, each block of the `first` meets each block of the `second`, whose numbers follow on."""
+    pair = F.struct(F.least("component", "other").alias("first"), F.greatest("component", "other").alias("second"))
+    paired = materialize(facing.select(pair.alias("pair"), "component", "id", "copies", "vector"))
+    in_first, firsts, seconds = F.col("component") == F.col("pair.first"), F.col("firsts"), F.col("seconds")
+    shapes = paired.groupBy("pair").agg(
+        F.ceil(F.count_if(in_first) / BLOCK_ROWS).alias("firsts"),
+        F.ceil(F.count_if(~in_first) / BLOCK_ROWS).alias("seconds"),
+    )
+    shaped = LookupTable.write(shapes.where((firsts > 0) & (seconds > 0)), "pair").attach(paired, "inner")
+    scatter = F.xxhash64("id")
+    block = F.when(in_first, F.pmod(scatter, firsts)).otherwise(firsts + F.pmod(scatter, seconds))
+    partners = F.when(in_first, F.sequence(firsts, firsts + seconds - 1)).otherwise(F.sequence(F.lit(0), firsts - 1))
+    return _tile_counts(_tiles(shaped.select("*", "pair.*"), block, partners), threshold)
+
+
+def _tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each row once for every tile, of a `low` and a `high` block, in which its `block` meets a partner."""
+    sent = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
+    return sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+
+def _tile_counts(tiles: DataFrame, threshold: float) -> DataFrame:
     tiles = tiles.select(*_TILE, "block", "id", "copies", "vector")
-    return map_groups(tiles, _TILE, partial(_count_tiles, threshold), "id bigint, n_links bigint")
+    schema = "first bigint, second bigint, id bigint, n_links bigint"
+    return map_groups(tiles, _TILE, partial(_count_tiles, threshold), schema)
 
 
 def _count_tiles(threshold: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
@@ -83,7 +159,19 @@ def _count_tiles(threshold: float, batch: pa.RecordBatch, offsets: np.ndarray) -
             linked = np.triu(linked, 1)
         counts[start + left] += linked @ copies[start + right]
         counts[start + right] += copies[start + left] @ linked
-    yield pa.record_batch({"id": batch["id"], "n_links": counts})
+    yield batch.select(["first", "second", "id"]).append_column("n_links", pa.array(counts)).filter(counts > 0)
+
+
+def _pair_balls(reach: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
+    block, low, high, groups, radii = (batch[name].to_numpy() for name in ("block", "low", "high", "other", "radius"))
+    for start, end in pairwise(offsets):
+        left, right = (np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
+        centers = to_matrix(batch["center"][start:end])
+        angles = np.arccos(np.clip(centers[left] @ centers[right].T, -1, 1))
+        near = angles <= radii[start + left, None] + radii[start + right] + reach
+        row, column = np.nonzero(np.triu(near, 1) if low[start] == high[start] else near)
+        ends = groups[start + left[row]], groups[start + right[column]]
+        yield pa.record_batch({"component": np.concatenate(ends), "other": np.concatenate(ends[::-1])})
 
 
 def _normalize(batches: Batches) -> Batches:

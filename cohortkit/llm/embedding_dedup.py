@@ -90,9 +90,14 @@ def _summarize(graph: NeighborGraph, descent: Descent) -> DataFrame:
     crowded = (F.col("links") >= descent.max_neighbors).alias("crowded")
     marked = graph.table.rows.select("id", "vector", "copies", crowded)
     nodes = with_component(marked, "id", components)
-    counts = _listed_links(links, marked.drop("vector")).union(crowds.count_links(nodes.where("crowded"), descent.threshold))
+    exact = crowds.find_links(nodes.where("crowded"), descent.threshold)
+    counts = _listed_links(links, marked.drop("vector")).union(exact.counts)
     totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return nodes.select("id", "copies", "component").join(totals, "id", "left").fillna(0, "n_links")
+    nodes = nodes.select("id", "copies", "component")
+    if exact.bridges is not None:
+        merged = LookupTable.write(connected_components(exact.bridges).toDF("component", "merged"), "component")
+        nodes = merged.attach(nodes).select("id", "copies", F.coalesce("merged", "component").alias("component"))
+    return nodes.join(totals, "id", "left").fillna(0, "n_links")
 
 
 def _listed_links(links: DataFrame, nodes: DataFrame) -> DataFrame:

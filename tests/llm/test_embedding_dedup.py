@@ -60,6 +60,38 @@ def test_a_third_of_exact_copies_and_a_third_of_near_copies_need_no_broadcast(sp
     assert_equals_brute_force(spark, random.permutation(np.vstack(parts)))
 
 
+def test_large_crowds_are_joined_by_a_single_pair(spark):
+    random = np.random.default_rng(3)
+    # Four crowds on an arc, each just out of the next one's reach. Only members that both lean inward can link.
+    angles = np.repeat(np.arange(4) * (math.acos(0.95) + 0.003), 600)
+    angles[[300, 901, 1501]] += 0.002
+    angles[[900, 1500]] -= 0.002
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), random.normal(0, 1e-5, (len(angles), DIMENSION - 2))])
+    between = linked(vectors).reshape(4, 600, 4, 600).sum(axis=(1, 3))
+    assert np.diagonal(between, 1).tolist() == [1, 1, 0]
+    assert_equals_brute_force(spark, np.vstack([vectors, vectors[[300, 300]]]))
+
+
+def test_links_among_crowded_nodes_are_exact_however_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_ROWS", 5)
+    split_hot_keys(monkeypatch)
+    random = np.random.default_rng(4)
+    groups = [center + random.normal(0, 0.15, (22, 3)) for center in random.normal(size=(12, 3))]
+    # Another dimension, with a group that has no mean direction.
+    groups += [np.array([[1.0, 0.0], [-1.0, 0.0]]), np.array([[-1.0, 0.1]]), np.array([[0.0, 1.0]])]
+    members = [(vector, group) for group, vectors in enumerate(groups) for vector in vectors.tolist()]
+    rows = [(id, vector, 1 + id % 3, group) for id, (vector, group) in enumerate(members)]
+    table = small_table(spark, rows, "id bigint, vector array<double>, copies bigint, component bigint")
+    found = crowds.find_links(table, 0.95)
+
+    _, vectors, copies, group = zip(*rows, strict=True)
+    links = linked(np.array([[*vector, 0, 0] if len(vector) == 3 else [0, 0, 0, *vector] for vector in vectors]))
+    counts = dict(found.counts.groupBy("id").sum("n_links").collect())
+    assert [counts.get(id, 0) for id in range(len(rows))] == (links @ np.array(copies)).tolist()
+    bridges = {(group[a], group[b]) for a, b in np.argwhere(links) if group[a] < group[b]}
+    assert sorted(found.bridges.collect()) == sorted(bridges) and (12, 13) in bridges
+
+
 def test_the_descent_finds_what_poor_trees_miss_and_enlarges_full_lists(spark):
     random = np.random.default_rng(1)
     vectors = np.vstack([cloud(random, 20, 0.1) for _ in range(10)])
