@@ -10,7 +10,7 @@ RESTRICTED = "restricted"
 
 
 class Template(NamedTuple):
-    """`required` has the words of `text` that tell it from similar licenses. Its first should be a rare word."""
+    """`required` has the words of `text` that tell it from similar licenses, if any. Its first should be rare."""
 
     license: str
     category: str
@@ -59,11 +59,11 @@ _CREATIVE_COMMONS = (
 )
 
 TEMPLATES = (
-    Template("MIT", PERMISSIVE, "sublicense", _MIT),
+    Template("MIT", PERMISSIVE, "", _MIT),
     Template("MIT", PERMISSIVE, "MIT License", "under the MIT License"),
-    Template("ISC", PERMISSIVE, "hereby fee", _ISC),
-    Template("BSD-2-Clause", PERMISSIVE, "redistribution reproduce", _BSD_2),
-    Template("BSD-3-Clause", PERMISSIVE, "redistribution endorse", _BSD_3),
+    Template("ISC", PERMISSIVE, "", _ISC),
+    Template("BSD-2-Clause", PERMISSIVE, "reproduce", _BSD_2),
+    Template("BSD-3-Clause", PERMISSIVE, "endorse", _BSD_3),
     Template("Apache-2.0", PERMISSIVE, "Apache 2", _APACHE),
     Template("Apache-2.0", PERMISSIVE, "Apache 2", "under the Apache License, Version 2.0"),
     Template("Unlicense", PERMISSIVE, "unencumbered", _UNLICENSE),

@@ -49,21 +49,41 @@ def license_notices(
     return text_column(LicenseScanner(templates, min_coverage).scan_all, text, _NOTICES)
 
 
+class _Wording(NamedTuple):
+    """`cues` has the positions in `words` of some words, at least one of which is in every notice."""
+
+    template: Template
+    words: list[str]
+    counts: Counter[str]
+    required: set[str]
+    cues: list[int]
+
+    @classmethod
+    def of(cls, template: Template, min_coverage: float) -> _Wording:
+        words, required = _words(template.text), _words(template.required)
+        if not words or not set(required) <= set(words):
+            raise ValueError(f"The template of {template.license} must have words, and may require only its own")
+        counts = Counter(words)
+        if required:
+            cues = [at for at, word in enumerate(words) if word == required[0]]
+        else:
+            rarest = sorted(range(len(words)), key=lambda at: (-len(words[at]) / counts[words[at]], at))
+            cues = [at for missing, at in enumerate(rarest) if (len(words) - missing) / len(words) >= min_coverage]
+        return cls(template, words, counts, set(required), cues)
+
+
 class LicenseScanner:
-    """Aligns a template with the surroundings of each occurrence of its first required word.
+    """Aligns a template with the surroundings of each occurrence of any of its cues.
 
-    No notice can lie elsewhere, and words that recur in a long text are still unique there.
+    The cue is its first required word. If it requires none, its rarest words are cues, one more than a notice may
+    lack. So no notice can lie elsewhere, and words that recur in a long text are still unique there.
     """
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self._min_coverage = min_coverage
-        self._by_cue = defaultdict(list)
-        for template in templates:
-            words, required = _words(template.text), _words(template.required)
-            if not required or not set(required) <= set(words):
-                raise ValueError(f"The template of {template.license} must require some of its own words")
-            self._by_cue[required[0]].append((template, words, set(required)))
-        self._cues = rf"(?i)(^|[^a-z0-9])({'|'.join(self._by_cue)})($|[^a-z0-9])"
+        self._wordings = [_Wording.of(template, min_coverage) for template in templates]
+        self._cue_words = {wording.words[at] for wording in self._wordings for at in wording.cues}
+        self._cues = rf"(?i)(^|[^a-z0-9])({'|'.join(sorted(self._cue_words))})($|[^a-z0-9])"
 
     def scan_all(self, texts: pa.Array) -> pa.ListArray:
         cued = pc.match_substring_regex(texts, self._cues).to_pylist()
@@ -83,21 +103,26 @@ class LicenseScanner:
 
     def _matches(self, words: list[str]) -> Iterator[tuple[int, int, int, Template, float]]:
         """The rank, first and last word, template and coverage of every alignment that is good enough."""
+        present, places = set(words), defaultdict(list)
         for at, word in enumerate(words):
-            for template, wanted, required in self._by_cue.get(word, ()):
-                pairs = self._align_around(words, at, wanted)
+            if word in self._cue_words:
+                places[word].append(at)
+        for template, wanted, counts, required, cues in self._wordings:
+            if not required <= present or sum(word in present for word in wanted) / len(wanted) < self._min_coverage:
+                continue
+            for origin in {at - cue for cue in cues for at in places[wanted[cue]]}:
+                pairs = self._align_from(words, origin, wanted, counts)
                 coverage = len(pairs) / len(wanted)
                 if coverage >= self._min_coverage and required <= {wanted[index] for index, _ in pairs}:
                     yield len(wanted) - 2 * len(pairs), pairs[0][1], pairs[-1][1], template, coverage
 
-    def _align_around(self, words: list[str], at: int, wanted: list[str]) -> list[Pair]:
+    def _align_from(self, words: list[str], origin: int, wanted: list[str], counts: Counter[str]) -> list[Pair]:
         """The better alignment with the template's own length of text, and with a stretched one."""
-        before = wanted.index(words[at])
         best = []
         for extra in (0, round(MAX_STRETCH * len(wanted)) + MAX_EXTRA_WORDS):
-            start = max(0, at - before - extra)
-            window = words[start : at - before + len(wanted) + extra]
-            possible = (Counter(wanted) & Counter(window)).total()
+            start = max(0, origin - extra)
+            window = words[start : origin + len(wanted) + extra]
+            possible = (counts & Counter(window)).total()
             if possible > len(best) and possible / len(wanted) >= self._min_coverage:
                 best = max(best, [(index, start + found) for index, found in align(wanted, window)], key=len)
         return best
