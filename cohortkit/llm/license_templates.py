@@ -10,22 +10,40 @@ RESTRICTED = "restricted"
 
 
 class Template(NamedTuple):
-    """`required` has the words of `text` that tell it from similar licenses, if any. Its first should be rare."""
+    """`required` has the words of `text` that tell it from similar licenses, if any. Its first should be rare.
+
+    `openings` are first parts of `text` that are enough to name the license.
+    """
 
     license: str
     category: str
     required: str
     text: str
+    openings: tuple[str, ...] = ()
+
 
+def _whole_license(license: str, required: str, grant: str, warranty: str, liability: str) -> Template:
+    return Template(license, PERMISSIVE, required, f"{grant} {warranty} {liability}", (grant, f"{grant} {warranty}"))
 
-# The standard texts, without their copyright lines.
+
+# Whole licenses without their copyright lines: a grant with its conditions, and disclaimers of warranty and liability.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
 and this permission notice shall be included in all copies or substantial portions of the Software."""
+_MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+_MIT_LIABILITY = """IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
+_ISC_LIABILITY = """IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES
+OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
@@ -33,6 +51,19 @@ list of conditions and the following disclaimer in the documentation and/or othe
 distribution."""
 _BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED."""
+_BSD_LIABILITY = """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+# Without their conditions, MIT and ISC are other licenses that share most of their words.
+_MIT_0 = _MIT.partition(", subject to")[0]
+_BSD_0 = _ISC.partition(", provided that")[0]
+
+# The notices by which a work names a license that is published elsewhere.
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 _MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
@@ -59,11 +90,14 @@ _CREATIVE_COMMONS = (
 )
 
 TEMPLATES = (
-    Template("MIT", PERMISSIVE, "", _MIT),
+    _whole_license("MIT", "", _MIT, _MIT_WARRANTY, _MIT_LIABILITY),
     Template("MIT", PERMISSIVE, "MIT License", "under the MIT License"),
-    Template("ISC", PERMISSIVE, "", _ISC),
-    Template("BSD-2-Clause", PERMISSIVE, "reproduce", _BSD_2),
-    Template("BSD-3-Clause", PERMISSIVE, "endorse", _BSD_3),
+    _whole_license("ISC", "", _ISC, _ISC_WARRANTY, _ISC_LIABILITY),
+    Template("MIT-0", PERMISSIVE, "", f"{_MIT_0}. {_MIT_WARRANTY} {_MIT_LIABILITY}"),
+    # The disclaimers alone are most of this text, so a word of the grant is required.
+    Template("0BSD", PERMISSIVE, "fee", f"{_BSD_0}. {_ISC_WARRANTY} {_ISC_LIABILITY}"),
+    _whole_license("BSD-2-Clause", "reproduce", _BSD_2, _BSD_WARRANTY, _BSD_LIABILITY),
+    _whole_license("BSD-3-Clause", "endorse", _BSD_3, _BSD_WARRANTY, _BSD_LIABILITY),
     Template("Apache-2.0", PERMISSIVE, "Apache 2", _APACHE),
     Template("Apache-2.0", PERMISSIVE, "Apache 2", "under the Apache License, Version 2.0"),
     Template("Unlicense", PERMISSIVE, "unencumbered", _UNLICENSE),

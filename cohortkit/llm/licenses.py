@@ -45,22 +45,26 @@ def license_notices(
     missing ones stays. The array has that order too; ties go to the earlier notice and then to the earlier
     license name. A null or empty text has no notices, and a long one is searched to its end. Nothing but the text
     counts, so repeated rows get the same notices, other columns cannot clash, and an empty table stays empty.
+
+    A notice must reach `min_coverage` of its template or of one of the template's openings. So a grant without its
+    disclaimers is still named, with the lower coverage that it has of the whole license.
     """
     return text_column(LicenseScanner(templates, min_coverage).scan_all, text, _NOTICES)
 
 
 class _Wording(NamedTuple):
-    """`cues` has the positions in `words` of some words, at least one of which is in every notice."""
+    """A template's text or one of its openings. Every notice has at least one of the words at the positions `cues`."""
 
     template: Template
     words: list[str]
     counts: Counter[str]
     required: set[str]
     cues: list[int]
+    whole_length: int
 
     @classmethod
-    def of(cls, template: Template, min_coverage: float) -> _Wording:
-        words, required = _words(template.text), _words(template.required)
+    def of(cls, template: Template, text: str, min_coverage: float) -> _Wording:
+        words, required = _words(text), _words(template.required)
         if not words or not set(required) <= set(words):
             raise ValueError(f"The template of {template.license} must have words, and may require only its own")
         counts = Counter(words)
@@ -69,7 +73,7 @@ class _Wording(NamedTuple):
         else:
             rarest = sorted(range(len(words)), key=lambda at: (-len(words[at]) / counts[words[at]], at))
             cues = [at for missing, at in enumerate(rarest) if (len(words) - missing) / len(words) >= min_coverage]
-        return cls(template, words, counts, set(required), cues)
+        return cls(template, words, counts, set(required), cues, len(_words(template.text)))
 
 
 class LicenseScanner:
@@ -81,7 +85,11 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self._min_coverage = min_coverage
-        self._wordings = [_Wording.of(template, min_coverage) for template in templates]
+        self._wordings = [
+            _Wording.of(template, text, min_coverage)
+            for template in templates
+            for text in (template.text, *template.openings)
+        ]
         self._cue_words = {wording.words[at] for wording in self._wordings for at in wording.cues}
         self._cues = rf"(?i)(^|[^a-z0-9])({'|'.join(sorted(self._cue_words))})($|[^a-z0-9])"
 
@@ -107,14 +115,14 @@ class LicenseScanner:
         for at, word in enumerate(words):
             if word in self._cue_words:
                 places[word].append(at)
-        for template, wanted, counts, required, cues in self._wordings:
+        for template, wanted, counts, required, cues, whole_length in self._wordings:
             if not required <= present or sum(word in present for word in wanted) / len(wanted) < self._min_coverage:
                 continue
             for origin in {at - cue for cue in cues for at in places[wanted[cue]]}:
                 pairs = self._align_from(words, origin, wanted, counts)
                 coverage = len(pairs) / len(wanted)
                 if coverage >= self._min_coverage and required <= {wanted[index] for index, _ in pairs}:
-                    yield len(wanted) - 2 * len(pairs), pairs[0][1], pairs[-1][1], template, coverage
+                    yield len(wanted) - 2 * len(pairs), pairs[0][1], pairs[-1][1], template, len(pairs) / whole_length
 
     def _align_from(self, words: list[str], origin: int, wanted: list[str], counts: Counter[str]) -> list[Pair]:
         """The better alignment with the template's own length of text, and with a stretched one."""

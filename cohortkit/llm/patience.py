@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 Pair = tuple[int, int]
@@ -14,7 +14,8 @@ def align(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
 
     Words that occur exactly once on both sides are anchors, and the longest series of anchors in the same order on
     both sides is kept. Every gap between them is aligned the same way, after its equal first and last words; words
-    that were repeated in the whole are often unique in a gap.
+    that were repeated in the whole are often unique in a gap. If none is, and the gap lies between two matches, words
+    that occur equally often on both sides are paired in their order.
     """
     pairs, gaps = [], [(range(len(left)), range(len(right)))]
     while gaps:
@@ -26,6 +27,8 @@ def align(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
                 here, there = here[rest], there[rest]
         ours, theirs = _unique_words(left, here), _unique_words(right, there)
         anchors = longest_increasing([(at, theirs[word]) for word, at in ours.items() if word in theirs])
+        if not anchors and here and there and here.start > 0 and here.stop < len(left):
+            anchors = longest_increasing(_equally_frequent(_places(left, here), _places(right, there)))
         if anchors:
             pairs += anchors
             before = [(here.start - 1, there.start - 1), *anchors]
@@ -48,6 +51,18 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return series[::-1]
 
 
+def _equally_frequent(ours: dict[str, list[int]], theirs: dict[str, list[int]]) -> list[Pair]:
+    shared = [word for word in ours if len(ours[word]) == len(theirs.get(word, ()))]
+    return sorted(pair for word in shared for pair in zip(ours[word], theirs[word], strict=True))
+
+
+def _places(words: Sequence[str], positions: range) -> dict[str, list[int]]:
+    places = defaultdict(list)
+    for at in positions:
+        places[words[at]].append(at)
+    return places
+
+
 def _unique_words(words: Sequence[str], positions: range) -> dict[str, int]:
     counts = Counter(words[at] for at in positions)
     return {words[at]: at for at in positions if counts[words[at]] == 1}
