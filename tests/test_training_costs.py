@@ -44,3 +44,15 @@ def test_a_tree_that_tries_all_features_counts_only_the_smaller_sibling(monkeypa
     counted = calls_of(monkeypatch, gini.Splitter, "_count")
     assert np.array_equal(splitter.grow(roots, rows.bins, drawn), expected)
     assert sum(len(arguments[-1].row) for arguments, _ in counted) <= 3 * len(drawn.row)
+
+
+def test_rows_pass_the_top_of_a_tree_without_a_step_per_level(monkeypatch):
+    rows, roots = binned_rows(), gini.root_nodes(1, range(1))
+    expected = gini.bootstrap(roots, np.arange(1), rows, BINS)
+    splitter = gini.Splitter(ForestSettings(1, max_depth=8, max_features=None), BINS, np.ones(2))
+    nodes = splitter.grow(roots, rows.bins, expected)
+    for _ in range(8):
+        expected = gini.step_down(nodes, rows.bins, expected, BINS)
+    steps = calls_of(monkeypatch, gini, "step_down")
+    assert np.array_equal(gini.bootstrap(nodes, np.arange(1), rows, BINS), expected)
+    assert len(steps) == 2
