@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from cohortkit.learning import gini
+from cohortkit.learning import gini, gradient_sums
 from cohortkit.learning.binning import Bins
-from cohortkit.learning.settings import ForestSettings
+from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
+from cohortkit.learning.settings import BoostingSettings, ForestSettings
 
 WIDTHS = (20, 2, 3, 2)
 BINS = Bins([np.arange(width - 1) + 0.5 for width in WIDTHS])
@@ -56,3 +57,14 @@ def test_rows_pass_the_top_of_a_tree_without_a_step_per_level(monkeypatch):
     steps = calls_of(monkeypatch, gini, "step_down")
     assert np.array_equal(gini.bootstrap(nodes, np.arange(1), rows, BINS), expected)
     assert len(steps) == 2
+
+
+def test_boosting_counts_narrow_features_in_one_sweep(monkeypatch):
+    bins, labels, _ = binned_rows()
+    outlines = stack_outlines([GrowingTree(BoostingSettings(), BINS.widths).outline])
+    pending = gradient_sums.PendingTrees(CellLayout.of(BINS), outlines, 0)
+    sweeps = calls_of(monkeypatch, gradient_sums, "unbundled")
+    _, found = gradient_sums.BoostedRows(bins, labels, len(labels)).summarize(np.zeros(len(labels)), pending)
+    terms = 0.5 - labels, np.full(len(labels), 0.25), None
+    expected = [np.concatenate([np.bincount(column, weights) for column in bins]) for weights in terms]
+    assert np.array_equal(np.asarray(found)[:, 0], expected) and len(sweeps) == 1
