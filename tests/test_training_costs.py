@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from cohortkit.learning import gini, gradient_sums
+from cohortkit.learning import forest, gini, gradient_sums, shards
 from cohortkit.learning.binning import Bins
 from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
+from cohortkit.learning.families import FOREST_FAMILY
 from cohortkit.learning.settings import BoostingSettings, ForestSettings
+from tests.test_learners import rows_of, scores, training_set, uneven_classes
 
 WIDTHS = (20, 2, 3, 2)
 BINS = Bins([np.arange(width - 1) + 0.5 for width in WIDTHS])
 
 
+@pytest.fixture(scope="module")
+def training(spark):
+    with training_set(spark, *uneven_classes()) as prepared:
+        yield prepared
+
+
 def binned_rows(size=20_000):
     random = np.random.default_rng(0)
     bins = np.array([random.integers(0, width, size) for width in WIDTHS], np.uint8)
@@ -68,3 +77,14 @@ def test_boosting_counts_narrow_features_in_one_sweep(monkeypatch):
     terms = 0.5 - labels, np.full(len(labels), 0.25), None
     expected = [np.concatenate([np.bincount(column, weights) for column in bins]) for weights in terms]
     assert np.array_equal(np.asarray(found)[:, 0], expected) and len(sweeps) == 1
+
+
+def test_a_forest_on_a_large_table_fetches_cuts_instead_of_histograms(training, monkeypatch):
+    settings, features = ForestSettings(20, max_depth=2, max_features=None), rows_of(training).features
+    expected = scores(FOREST_FAMILY.fit_once(training, settings), features)
+    monkeypatch.setattr(shards, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(forest, "_USUAL_BYTES_PER_CELL", 1e-6)
+    fetched = calls_of(monkeypatch, type(training.rows), "toArrow")
+    np.testing.assert_array_equal(scores(FOREST_FAMILY.fit_once(training, settings), features), expected)
+    levels = [table.nbytes for _, table in fetched[1:-1]]
+    assert len(levels) == 2 and sum(levels) < 20 * 3 * 50
