@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from cohortkit.learning import forest, gini, gradient_sums, shards
 from cohortkit.learning.binning import Bins
 from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
-from cohortkit.learning.families import FOREST_FAMILY
+from cohortkit.learning.families import BOOSTING_FAMILY, FOREST_FAMILY
 from cohortkit.learning.settings import BoostingSettings, ForestSettings
 from tests.test_learners import rows_of, scores, training_set, uneven_classes
 
@@ -88,3 +91,13 @@ def test_a_forest_on_a_large_table_fetches_cuts_instead_of_histograms(training,
     np.testing.assert_array_equal(scores(FOREST_FAMILY.fit_once(training, settings), features), expected)
     levels = [table.nbytes for _, table in fetched[1:-1]]
     assert len(levels) == 2 and sum(levels) < 20 * 3 * 50
+
+
+def test_boosting_fetches_trees_instead_of_histograms(training, monkeypatch):
+    settings, features = BoostingSettings(max_iter=5, max_depth=4), rows_of(training).features
+    expected = scores(BOOSTING_FAMILY.fit_once(training, settings), features)
+    monkeypatch.setattr(shards, "SMALL_TABLE_ROWS", 0)
+    fetched = calls_of(monkeypatch, RDD, "collect")
+    model = BOOSTING_FAMILY.fit_once(training, settings)
+    np.testing.assert_array_equal(scores(model, features), expected)
+    assert sum(len(pickle.dumps(result)) for _, result in fetched) < 5 * 3_000 and model.body.tree_count == 5
