@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from cohortkit.learning import forest, gini, gradient_sums, shards
+from cohortkit.learning import forest, gini, gradient_sums, network, shards
 from cohortkit.learning.binning import Bins
 from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
-from cohortkit.learning.families import BOOSTING_FAMILY, FOREST_FAMILY
-from cohortkit.learning.settings import BoostingSettings, ForestSettings
+from cohortkit.learning.families import BOOSTING_FAMILY, FOREST_FAMILY, NETWORK_FAMILY
+from cohortkit.learning.settings import BoostingSettings, ForestSettings, NetworkSettings
 from tests.test_learners import rows_of, scores, training_set, uneven_classes
 
 WIDTHS = (20, 2, 3, 2)
@@ -101,3 +101,14 @@ def test_boosting_fetches_trees_instead_of_histograms(training, monkeypatch):
     model = BOOSTING_FAMILY.fit_once(training, settings)
     np.testing.assert_array_equal(scores(model, features), expected)
     assert sum(len(pickle.dumps(result)) for _, result in fetched) < 5 * 3_000 and model.body.tree_count == 5
+
+
+def test_a_network_on_a_large_table_fetches_one_average_per_leg(training, monkeypatch):
+    settings, features = NetworkSettings((64,), max_iter=1), rows_of(training).features
+    expected = scores(NETWORK_FAMILY.fit_once(training, settings), features)
+    monkeypatch.setattr(shards, "SMALL_TABLE_ROWS", 0)
+    fetched = calls_of(monkeypatch, type(training.rows), "toArrow")
+    model = NETWORK_FAMILY.fit_once(training, settings)
+    np.testing.assert_array_equal(scores(model, features), expected)
+    parameters = sum(weights.size + bias.size for weights, bias in model.body.layers)
+    assert max(table.nbytes for _, table in fetched) < 3 * 4 * parameters + 1_000
