@@ -13,6 +13,7 @@ from cohortkit.learning.binning import Bins
 from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
 from cohortkit.learning.families import BOOSTING_FAMILY, FOREST_FAMILY, NETWORK_FAMILY
 from cohortkit.learning.settings import BoostingSettings, ForestSettings, NetworkSettings
+from cohortkit.learning.training_set import NO_FOLD, Fit, Subset
 from tests.test_learners import rows_of, scores, training_set, uneven_classes
 
 WIDTHS = (20, 2, 3, 2)
@@ -112,3 +113,12 @@ def test_a_network_on_a_large_table_fetches_one_average_per_leg(training, monkey
     np.testing.assert_array_equal(scores(model, features), expected)
     parameters = sum(weights.size + bias.size for weights, bias in model.body.layers)
     assert max(table.nbytes for _, table in fetched) < 3 * 4 * parameters + 1_000
+
+
+def test_long_training_leaves_no_subnormal_weights():
+    bins, labels, _ = binned_rows()
+    features = np.column_stack((bins.T / 10, np.zeros(len(labels)))).astype(np.float32)
+    settings = NetworkSettings((8,), alpha=0.01, learning_rate_init=0.005, batch_size=8)
+    start = network._Run(Fit(settings, Subset(NO_FOLD, (1, 1), (0, 0), features.shape[1]))).start
+    state, *_ = network._descend(start, features, labels.astype(np.float32))
+    assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
