@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import threading
 import uuid
@@ -25,6 +26,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 500_000
 
 _setup_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
@@ -91,6 +93,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks should sort or group so many rows, or None if one can hold them all.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times those in memory.
+    """
+    return max(task_slots(spark), math.ceil(rows / ROWS_PER_TASK)) if rows > ROWS_PER_TASK else None
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every task slot a share of a stream, or of a scan with few partitions, ahead of costly per-row work."""
     slots = task_slots(scan.sparkSession)

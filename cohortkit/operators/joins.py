@@ -46,13 +46,21 @@ class LookupTable:
         return lookup(rows, self.rows, self.key, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", partitions: int | None = None) -> DataFrame:
     """Join `rows` to `table`, which has few rows per `key`, as an inner, left, semi or anti join.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, as lookup tables
     usually are. So a sample finds the most frequent keys, null included; their rows are scattered over
     salts in proportion to their number, and only their `table` rows are repeated.
+
+    With `partitions`, that many tasks share the join, however few bytes the rows take.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if partitions:
+            left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
+        return left.join(right, keys, how)
+
     fingerprint = F.xxhash64(key)
     hot = (
         rows.select(fingerprint.alias("fingerprint"))
@@ -65,18 +73,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         .collect()
     )
     if not hot:
-        return rows.join(table, key, how)
+        return join(rows, table, [key])
     salts_by_key = {row.fingerprint: min(MAX_SALTS, math.ceil(row.size / HOT_KEY_ROWS)) for row in hot}
     salts = F.expr(f"map({', '.join(f'{found}L, {count}' for found, count in salts_by_key.items())})")
     is_hot = fingerprint.isin(list(salts_by_key))
     # The partition number separates exact copies, which no hash of their values can.
     scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts[fingerprint])
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts[fingerprint] - 1).otherwise(0))
-    return (
-        rows.withColumn(_SALT, F.when(is_hot, scatter.cast("int")).otherwise(0))
-        .join(table.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how)
-        .drop(_SALT)
-    )
+    scattered = rows.withColumn(_SALT, F.when(is_hot, scatter.cast("int")).otherwise(0))
+    return join(scattered, table.withColumn(_SALT, F.explode(every_salt)), [key, _SALT]).drop(_SALT)
 
 
 def _row_bytes(table: DataFrame) -> Column:

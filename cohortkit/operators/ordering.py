@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortkit.cluster import materialize, task_slots
+from cohortkit.cluster import materialize, partitions_for, task_slots
 from cohortkit.functions.sorting import sort_key
 
 MIN_SLICE_ROWS = 50_000
@@ -35,12 +35,14 @@ class SlicedGroups:
     """The groups of a table in ascending `order`. Steps can be chained and share one shuffle.
 
     `is_cut` holds for the rows of groups with several slices, and is None if there is no such group.
+    `partitions` is the width of that shuffle, or None if it is done or left to Spark.
     """
 
     rows: DataFrame
     keys: list[str]
     order: list[Column]
     is_cut: Column | None
+    partitions: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> SlicedGroups:
@@ -48,12 +50,14 @@ class SlicedGroups:
         rows = materialize(rows)
         place = sort_key([*map(F.col, keys), *order])
         group = F.xxhash64(F.lit(0), *keys)
-        cuts = _sample_cuts(rows.select(place.alias("place"), group.alias("group")))
+        size = rows.count()
+        cuts = _sample_cuts(rows.select(place.alias("place"), group.alias("group")), size)
+        partitions = partitions_for(rows.sparkSession, size)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), list(keys), list(order), None)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), list(keys), list(order), None, partitions)
         is_cut = group.isin({cut.group for cut in cuts})
         sliced = _with_slice(rows, F.when(is_cut, place), [cut.place for cut in cuts])
-        return cls(sliced, list(keys), list(order), is_cut)
+        return cls(sliced, list(keys), list(order), is_cut, partitions)
 
     def with_totals(self, amounts: Mapping[str, Column]) -> SlicedGroups:
         """Add three columns for each never-null amount. Spark computes only those that are used.
@@ -68,10 +72,13 @@ class SlicedGroups:
             total = F.sum(f"_{name}")
             local[f"{name}_running"], local[f"{name}_total"] = total.over(so_far), total.over(whole_slice)
             local[f"{name}_next"] = F.lead(f"_{name}").over(in_slice)
-        totals = rows.withColumns(local)
+        # Partitioning by a constant slice as well would make the window shuffle again.
+        address = self.keys if self.is_cut is None else [*self.keys, _SLICE]
+        placed = rows.repartition(self.partitions, *address) if self.partitions and address else rows
+        totals = placed.withColumns(local)
         if self.is_cut is not None:
             totals = self._add_other_slices(totals, rows.where(self.is_cut), list(amounts))
-        return replace(self, rows=totals.select(*dict.fromkeys([*self.rows.columns, *local])))
+        return replace(self, rows=totals.select(*dict.fromkeys([*self.rows.columns, *local])), partitions=None)
 
     def where(self, condition: Column) -> SlicedGroups:
         return replace(self, rows=self.rows.where(condition))
@@ -131,9 +138,8 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
 
 
-def _sample_cuts(places: DataFrame) -> list[Row]:
+def _sample_cuts(places: DataFrame, size: int) -> list[Row]:
     """Ascending places inside the groups that exceed one slice, as JSON, each with the hash of its group."""
-    size = places.count()
     to_fill_cluster = min(SLICES_PER_SLOT * task_slots(places.sparkSession), size // MIN_SLICE_ROWS)
     slices = min(MAX_SLICES, max(math.ceil(size / TARGET_SLICE_ROWS), to_fill_cluster))
     if slices <= 1:

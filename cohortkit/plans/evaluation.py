@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.cluster import partitions_for
 from cohortkit.functions.missing import nan_as_null
 from cohortkit.functions.sorting import highest_first
 from cohortkit.operators import comparison, curves, metrics
@@ -104,7 +105,8 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scores = usable_predictions(spark, data_dir).select("run_id", "patient_id", "label", "score")
     keys = ["run_id", "gender", "age_decade"]
-    figures = metrics.classification_metrics(lookup(scores, subgroups, "patient_id", "inner"), keys)
+    partitions = partitions_for(spark, read_table(spark, data_dir, "predictions").count())
+    figures = metrics.classification_metrics(lookup(scores, subgroups, "patient_id", "inner", partitions), keys)
     return figures.select(*keys, "row_count", "accuracy", "f1", "auc")
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortkit import cluster
 from cohortkit.functions.sorting import highest_first, lowest_first
 from cohortkit.operators import joins, ordering
 from cohortkit.operators.medians import count_values, median, rank_values
+from cohortkit.plans.evaluation import subgroup_metrics
 from tests.support import assert_same_rows, plan_of, with_settings
 
 ROWS = 3_000
@@ -76,3 +78,18 @@ def test_a_lookup_table_is_broadcast_only_if_its_bytes_are_few(spark, skewed, le
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, rows.join(table, "key", "left"))
     assert largest_task(spark, joined) < ROWS / 4
+
+
+def test_many_small_groups_are_windowed_in_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "ROWS_PER_TASK", 200)
+    rows = spark.range(ROWS).selectExpr("id", "id % 1000 AS key")
+    totals = ordering.running_totals(rows, ["key"], [F.col("id")], {"a": F.lit(1)})
+    found = totals.select("*", F.spark_partition_id().alias("task")).toPandas()
+    assert found.task.value_counts().max() < 400 and (found.a_running == found.id // 1000 + 1).all()
+    assert plan_of(totals).count(") Exchange") == 1
+
+
+def test_subgroup_metrics_are_the_same_in_tasks_of_bounded_rows(spark, odd, monkeypatch):
+    expected = subgroup_metrics(spark, odd).toArrow()
+    monkeypatch.setattr(cluster, "ROWS_PER_TASK", sum(expected["row_count"].to_pylist()) // 4)
+    assert_same_rows(subgroup_metrics(spark, odd), expected)
