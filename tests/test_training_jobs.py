@@ -6,7 +6,7 @@ import json
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from cohortkit.learning import per_group
@@ -76,7 +76,9 @@ def test_the_forest_ranks_test_rows_as_well_as_mllib_and_its_saved_copy_alike(sp
     assert reloaded == pytest.approx((report.test_acc, report.test_f1, report.test_auc))
     leaf = FOREST_FAMILY.baseline.min_samples_leaf
     other = RandomForestClassifier(numTrees=100, maxDepth=10, minInstancesPerNode=leaf, seed=1)
-    scored = other.fit(for_mllib(spark, sample, "train")).transform(for_mllib(spark, sample, "test"))
+    # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed a query.
+    other.fit(for_mllib(spark, sample, "train")).save(str(tmp_path / "mllib"))
+    scored = RandomForestClassificationModel.load(str(tmp_path / "mllib")).transform(for_mllib(spark, sample, "test"))
     labels, scores = zip(*scored.select("label", vector_to_array("probability")[1]).collect(), strict=True)
     assert report.test_auc == pytest.approx(pairwise_auc(labels, scores), abs=0.03)
 
