@@ -122,3 +122,15 @@ def test_long_training_leaves_no_subnormal_weights():
     start = network._Run(Fit(settings, Subset(NO_FOLD, (1, 1), (0, 0), features.shape[1]))).start
     state, *_ = network._descend(start, features, labels.astype(np.float32))
     assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
+
+
+@pytest.mark.parametrize("max_features", ["sqrt", None])
+def test_a_tally_needs_no_copy_of_the_sample_without_the_rows_at_other_nodes(max_features):
+    rows, roots = binned_rows(), gini.root_nodes(1, range(1))
+    splitter = gini.Splitter(ForestSettings(1, max_depth=4, max_features=max_features), BINS, np.ones(2))
+    nodes = splitter.grow(roots, rows.bins, gini.bootstrap(roots, np.arange(1), rows, BINS))
+    sample, leaves = gini.bootstrap(nodes, np.arange(1), rows, BINS), np.flatnonzero(nodes["low"] < 0)
+    due = np.delete(leaves, nodes["counts"][leaves, 0].argmin())
+    expected = splitter.tally(nodes, due, rows.bins, sample.where(np.isin(sample.node, due)))
+    assert all(map(np.array_equal, splitter.tally(nodes, due, rows.bins, sample), expected))
+    assert sample.mostly_at(np.isin(np.arange(len(nodes)), due)) is sample
