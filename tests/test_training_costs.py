@@ -134,3 +134,31 @@ def test_a_tally_needs_no_copy_of_the_sample_without_the_rows_at_other_nodes(max
     expected = splitter.tally(nodes, due, rows.bins, sample.where(np.isin(sample.node, due)))
     assert all(map(np.array_equal, splitter.tally(nodes, due, rows.bins, sample), expected))
     assert sample.mostly_at(np.isin(np.arange(len(nodes)), due)) is sample
+
+
+def test_below_the_root_boosting_replays_finished_trees_for_the_counted_rows_only(monkeypatch):
+    bins, labels, _ = binned_rows()
+    rows, margins = gradient_sums.BoostedRows(bins, labels, len(labels)), np.zeros(len(labels))
+    stump, growing = (GrowingTree(BoostingSettings(max_depth=depth), BINS.widths) for depth in (1, 2))
+
+    def histograms(*trees):
+        outlines = stack_outlines([tree.outline for tree in trees])
+        pending = gradient_sums.PendingTrees(CellLayout.of(BINS), outlines, len(trees) - 1)
+        return np.asarray(rows.summarize(margins, pending)[1])
+
+    stump.learn(histograms(stump))
+    growing.learn(histograms(stump, growing))
+    walks = calls_of(monkeypatch, gradient_sums, "leaves_reached")
+    counted = histograms(stump, growing)[2, :, : WIDTHS[0]].sum()
+    assert sum(leaves.size for _, leaves in walks) == len(labels) + counted <= 1.5 * len(labels)
+
+
+@pytest.mark.parametrize("spread", [1, 8, 500])
+def test_boosting_sums_the_losses_of_mild_and_extreme_margins(spread):
+    bins, labels, _ = binned_rows(1_003)
+    margins = np.random.default_rng(0).normal(0, spread, len(labels))
+    outlines = stack_outlines([GrowingTree(BoostingSettings(), BINS.widths).outline])
+    pending = gradient_sums.PendingTrees(CellLayout.of(BINS), outlines, 0, wants_losses=True)
+    losses, _ = gradient_sums.BoostedRows(bins, labels, 900).summarize(margins, pending)
+    each = np.logaddexp(0, margins) - labels * margins
+    np.testing.assert_allclose(losses, [each[:900].sum(), each[900:].sum()], rtol=1e-13)
