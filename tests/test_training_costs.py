@@ -162,3 +162,12 @@ def test_boosting_sums_the_losses_of_mild_and_extreme_margins(spread):
     losses, _ = gradient_sums.BoostedRows(bins, labels, 900).summarize(margins, pending)
     each = np.logaddexp(0, margins) - labels * margins
     np.testing.assert_allclose(losses, [each[:900].sum(), each[900:].sum()], rtol=1e-13)
+
+
+def test_a_boosting_search_swaps_histograms_among_as_few_partitions_as_its_rows_need(training, monkeypatch):
+    monkeypatch.setattr(training.shards, "partitions", 7)
+    monkeypatch.setattr(training.shards, "side_by_side", lambda _, fits, partitions: partitions)
+    fit = Fit(BoostingSettings(), training.subsets[NO_FOLD])
+    assert [BOOSTING_FAMILY.train(training.shards, [fit] * fits) for fits in (1, 6, 42)] == [6, 4, 2]
+    monkeypatch.setattr(shards, "TARGET_PARTITION_ROWS", training.shards.size // 5)
+    assert BOOSTING_FAMILY.train(training.shards, [fit] * 42) == 5
