@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from cohortkit import blocks
 from cohortkit.learning import forest, gini, gradient_sums, network, shards
 from cohortkit.learning.binning import Bins
 from cohortkit.learning.boosted_tree import CellLayout, GrowingTree, stack_outlines
@@ -115,6 +116,18 @@ def test_a_network_on_a_large_table_fetches_one_average_per_leg(training, monkey
     assert max(table.nbytes for _, table in fetched) < 3 * 4 * parameters + 1_000
 
 
+def test_a_network_averages_its_lanes_without_idle_tasks(training, monkeypatch):
+    monkeypatch.setattr(network, "LEG_ROWS", 100)
+    settings, features = NetworkSettings((8,), max_iter=1), rows_of(training).features
+    expected = NETWORK_FAMILY.fit_once(training, settings)
+    monkeypatch.setattr(shards, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 12)
+    merges = calls_of(monkeypatch, blocks, "group_blocks")
+    model = NETWORK_FAMILY.fit_once(training, settings)
+    np.testing.assert_array_equal(scores(model, features), scores(expected, features))
+    assert {averages.rdd.getNumPartitions() for _, averages in merges} == {1}
+
+
 def test_long_training_leaves_no_subnormal_weights():
     bins, labels, _ = binned_rows()
     features = np.column_stack((bins.T / 10, np.zeros(len(labels)))).astype(np.float32)
